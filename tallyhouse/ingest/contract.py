@@ -1,11 +1,16 @@
-"""What an order line must look like to be stored: which columns, and which values in them."""
+"""What an order line must look like to be stored: which columns, and which values in them.
+
+The larger expressions are cached, because building one takes thousands of calls into the JVM.
+"""
 
 from collections.abc import Iterable
 from decimal import Decimal
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
+from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from tallyhouse.functions.parsing import EXACT_NUMBER, empty_to_null, parse_number, parse_time
 from tallyhouse.schema import LINE_COLUMNS, MEASURE_COLUMNS, ORDER_LINE, TEXT_LENGTHS, TIME_COLUMNS
@@ -40,16 +45,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     Numbers are not yet rounded or narrowed. Fields that are typed already are taken as they are.
     """
     require_line_columns(records)
-
-    def parsed(name: str) -> Column:
-        field, is_text = F.col(name), isinstance(records.schema[name].dataType, StringType)
-        if name in TEXT_LENGTHS:
-            return empty_to_null(field.cast("string"))
-        if name in TIME_COLUMNS:
-            return parse_time(field) if is_text else field.cast("timestamp_ntz")
-        return parse_number(field) if is_text else field.try_cast(EXACT_NUMBER)
-
-    return records.withColumns({name: parsed(name) for name in LINE_COLUMNS})
+    types = dict(records.dtypes)
+    return records.withColumns({name: _parsed(name, types[name] == "string") for name in LINE_COLUMNS})
 
 
 def to_stored_types(parsed: DataFrame) -> DataFrame:
@@ -59,43 +56,76 @@ def to_stored_types(parsed: DataFrame) -> DataFrame:
     )
 
 
-def broken_rule(name: str, if_null: Column | str = "missing or unreadable") -> Column:
-    """The first rule that the parsed column ``name`` breaks; null if it can be stored."""
-    value, stored_type = F.col(name), ORDER_LINE[name].dataType
-    rule = F.when(value.isNull(), if_null)
-    if stored_type in _INTEGER_BITS:
-        rule = rule.when(value != F.floor(value), "not_whole")
-    if name in MEASURE_COLUMNS:
-        rule = rule.when(value <= 0, "not_positive")
-    if stored_type in _INTEGER_BITS:
-        limit = 2 ** (_INTEGER_BITS[stored_type] - 1)
-        rule = rule.when(~value.between(Decimal(-limit), Decimal(limit - 1)), "out_of_range")
-    if isinstance(stored_type, DecimalType):
-        rule = rule.when(value.try_cast(stored_type).isNull(), "out_of_range")
-    if name in TEXT_LENGTHS:
-        rule = rule.when(F.length(value) > TEXT_LENGTHS[name], "too_long")
-    return rule
+@cache
+def is_unfit(*names: str) -> Column:
+    """Whether any of the named parsed columns, by default all, cannot be stored. Never null."""
+    faults = (
+        fault
+        for name in names or LINE_COLUMNS
+        for fault in (F.col(name).isNull(), *_faults(name).values())
+    )
+    return reduce(or_, faults)
 
 
+@cache
 def line_errors() -> Column:
     """A parsed line's broken rules as text, such as ``quantity not_whole``; null if it is valid."""
-    errors = (F.concat(F.lit(f"{name} "), broken_rule(name)) for name in LINE_COLUMNS)
-    return empty_to_null(F.concat_ws(", ", *errors))
+    absent = F.lit("missing or unreadable")
+    errors = (F.concat(F.lit(f"{name} "), _broken_rule(name, absent)) for name in LINE_COLUMNS)
+    # Spark interprets array_compact, which keeps this rare branch out of the generated code. With
+    # it inside, that code grows beyond the size that the JVM compiles.
+    return F.when(is_unfit(), F.array_join(F.array_compact(F.array(*errors)), ", "))
 
 
-def contract_violations(records: DataFrame, record_id: str = "record_id") -> DataFrame:
-    """One row per delivered record and failing ``column_name``, with the first ``rule`` broken."""
+def contract_violations(records: DataFrame) -> DataFrame:
+    """One row per ``record_id`` and failing ``column_name``, with the first ``rule`` broken."""
     require_line_columns(records)
-    blanks = {f"{name}_blank": empty_to_null(F.col(name).cast("string")).isNull() for name in LINE_COLUMNS}
-    findings = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            broken_rule(name, F.when(F.col(f"{name}_blank"), "missing").otherwise("unreadable")).alias("rule"),
-        )
-        for name in LINE_COLUMNS
-    )
+
+    def finding(name: str) -> Column:
+        is_blank = empty_to_null(F.col(f"delivered.{name}").cast("string")).isNull()
+        rule = _broken_rule(name, F.when(is_blank, "missing").otherwise("unreadable"))
+        return F.struct(F.lit(name).alias("column_name"), rule.alias("rule"))
+
+    broken = F.filter(F.array(*map(finding, LINE_COLUMNS)), lambda found: found["rule"].isNotNull())
     return (
-        parse_records(records.withColumns(blanks))
-        .select(record_id, F.inline(F.array(*findings)))
+        parse_records(records.withColumn("delivered", F.struct(*LINE_COLUMNS)))
+        .select("record_id", F.when(is_unfit(), broken).alias("broken"))
+        .select("record_id", F.inline_outer("broken"))
         .where(F.col("rule").isNotNull())
     )
+
+
+@cache
+def _parsed(name: str, is_text: bool) -> Column:
+    field = F.col(name)
+    if name in TEXT_LENGTHS:
+        return empty_to_null(field.cast("string"))
+    if name in TIME_COLUMNS:
+        return parse_time(field) if is_text else field.cast("timestamp_ntz")
+    return parse_number(field) if is_text else field.try_cast(EXACT_NUMBER)
+
+
+@cache
+def _faults(name: str) -> dict[str, Column]:
+    """The rules for a non-null parsed value, in the order they apply, each with what breaks it."""
+    value, stored_type = F.col(name), ORDER_LINE[name].dataType
+    faults = {}
+    if stored_type in _INTEGER_BITS:
+        faults["not_whole"] = value != F.floor(value)
+    if name in MEASURE_COLUMNS:
+        faults["not_positive"] = value <= 0
+    if stored_type in _INTEGER_BITS:
+        limit = Decimal(2 ** (_INTEGER_BITS[stored_type] - 1))
+        faults["out_of_range"] = (value < -limit) | (value >= limit)
+    if isinstance(stored_type, DecimalType):
+        faults["out_of_range"] = value.try_cast(stored_type).isNull()
+    if name in TEXT_LENGTHS:
+        faults["too_long"] = F.length(value) > TEXT_LENGTHS[name]
+    return faults
+
+
+def _broken_rule(name: str, if_null: Column) -> Column:
+    rule = F.when(F.col(name).isNull(), if_null)
+    for rule_name, is_broken in _faults(name).items():
+        rule = rule.when(is_broken, rule_name)
+    return rule

@@ -24,8 +24,7 @@ def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived exports and read their fields as text, each by its file's own header."""
     folder = new_folder(spark, "exports")
     _unpack_archive(spark, data_dir, folder)
-    records = read_csv_files(spark, folder, LINE_COLUMNS).records
-    return records.select(_file_id("file"), *LINE_COLUMNS)
+    return read_csv_files(spark, folder, LINE_COLUMNS, file_id=_file_id("file")).records
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = _unpack_archive(spark, data_dir, folder)
     warehouse = Warehouse.sandbox(spark)
     ingest(warehouse, Deliveries.from_files(spark, folder, date.today(), listing))
-    return RawTable(warehouse).read().select(_file_id("source"), *LINE_COLUMNS)
+    return RawTable(warehouse).read().select(_file_id("source").alias("file_id"), *LINE_COLUMNS)
 
 
 def ingest_nightly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +145,4 @@ def _unpack_archive(spark: SparkSession, data_dir: str, folder: str) -> DataFram
 
 
 def _file_id(path: str) -> Column:
-    return F.regexp_extract(path, r"([^/]+)\.csv$", 1).cast("bigint").alias("file_id")
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1).cast("bigint")

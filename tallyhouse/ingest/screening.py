@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import csv_text
 from tallyhouse.functions.lines import any_null
 from tallyhouse.functions.parsing import TimeFormat, parse_time_in, time_form
-from tallyhouse.ingest.contract import broken_rule, missing_columns, parse_records, to_stored_types
+from tallyhouse.ingest.contract import is_unfit, missing_columns, parse_records, to_stored_types
 from tallyhouse.operators.joins import join_around_hot_keys
 from tallyhouse.schema import LINE_COLUMNS, LINE_KEY, TIME_COLUMNS, VERSION_KEY
 from tallyhouse.scratch import materialize
@@ -73,7 +73,7 @@ def compare_with_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     It is ``new``, ``newer``, ``same`` or ``older``, or ``unreadable`` if the record does not say
     which version of which line it is.
     """
-    fit_values = {name: F.when(broken_rule(name).isNull(), F.col(name)) for name in VERSION_KEY}
+    fit_values = {name: F.when(~is_unfit(name), F.col(name)) for name in VERSION_KEY}
     versions = materialize(
         to_stored_types(parse_records(records).withColumns(fit_values)).select("record_id", *VERSION_KEY)
     )

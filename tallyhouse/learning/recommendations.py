@@ -29,11 +29,15 @@ def recommend(purchases: DataFrame, count: int = 10, groups: int = 64, sweeps: i
     customers = _taste_groups(owned, groups, sweeps)
     charts = _charts(customers.join_to(owned))
 
-    # Skipping owned products can push a customer no further down a chart than they own products.
-    places = customers.rows.select(
-        "customer_id",
-        F.explode(F.array("taste", F.lit(_EVERYONE))).alias("chart"),
-        F.explode(F.sequence(F.lit(1), F.col("products") + count)).alias("place"),
+    # Skipping owned products pushes a customer no further down a chart than they own products. The
+    # overall chart is needed only where the group's is shorter than that.
+    depth = F.col("products") + count
+    lengths = charts.rows.groupBy(F.col("chart").alias("taste")).agg(F.max("place").alias("length"))
+    overall = F.when(~(F.col("length") >= depth).eqNullSafe(True), _EVERYONE)
+    places = (
+        customers.rows.join(F.broadcast(lengths), "taste", "left")
+        .withColumn("chart", F.explode(F.array_compact(F.array("taste", overall))))
+        .select("customer_id", "chart", F.explode(F.sequence(F.lit(1), depth)).alias("place"))
     )
     candidates = (
         charts.join_to(places)

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.scratch import materialize, materialize_and_measure
+from tallyhouse.scratch import materialize_and_measure
 
 
 def product_sets(completed: DataFrame, min_support: float = 0.001, min_baskets: int = 3) -> DataFrame:
     """Every set of two or more products found in ``min_baskets`` and ``min_support`` of the orders.
 
-    Baskets are assembled from frequent products only, since no other product can be in a frequent
-    set. That bounds a basket by the number of frequent products however large the order is.
+    A product on fewer lines than that cannot be in such a set and is left out of the baskets. This
+    bounds a basket, however large its order, by the mean lines per order over ``min_support``.
     """
-    items = materialize(completed.select("order_id", "product_id").dropna().distinct())
+    items = completed.select("order_id", "product_id").dropna()
     all_baskets = items.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
 
@@ -26,7 +26,7 @@ def product_sets(completed: DataFrame, min_support: float = 0.001, min_baskets:
         Lookup.of(frequent, ["product_id"])
         .join_to(items, "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
+        .agg(F.collect_set("product_id").alias("items"))
         .where(F.size("items") >= 2)
         .select("items"),
         baskets=F.count("*"),

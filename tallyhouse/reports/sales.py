@@ -1,6 +1,6 @@
 """Sales totals for dashboards. Revenue is never added across currencies here."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount, money_total, or_zero
@@ -8,6 +8,8 @@ from tallyhouse.functions.times import month_of
 from tallyhouse.operators.coverage import coverage_changes
 from tallyhouse.operators.ranking import first_per_group
 
+_CELL = ("sales_month", "country")
+_ROLLUP_LEVELS = {"month_country": _CELL, "month": ("sales_month",), "country": ("country",), "total": ()}
 _WEEK_DAYS = 7
 _ACTIVE_DAYS = 28
 
@@ -15,30 +17,42 @@ _ACTIVE_DAYS = 28
 def monthly_rollup(sales: DataFrame) -> DataFrame:
     """Orders, customers and revenue per currency by month and country, with all subtotals.
 
-    Every ``rollup_level`` counts its own distinct orders and customers exactly.
+    Every ``rollup_level`` counts its own distinct orders and customers exactly. Grouping sets would
+    shuffle each id once per level. Instead each id is shuffled once, to find the cells of month
+    and country it occurs in, and only the few distinct sets of cells are expanded into levels.
     """
-    # Lines of an order are merged first, because the grouping sets multiply every row.
-    orders = sales.groupBy(
-        "order_id", "customer_id", "currency", month_of("sales_date").alias("sales_month"), "country"
-    ).agg(money_total(amount()).alias("revenue"))
-    by_month, by_country = F.grouping("sales_month") == 0, F.grouping("country") == 0
-    level = (
-        F.when(by_month & by_country, "month_country")
-        .when(by_month, "month")
-        .when(by_country, "country")
-        .otherwise("total")
-    )
-    levels = [["sales_month", "country"], ["sales_month"], ["country"], []]
-    totals = orders.groupingSets(
-        [["currency", *columns] for columns in levels], "currency", "sales_month", "country"
-    ).agg(
-        level.alias("rollup_level"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        or_zero(money_total("revenue")).alias("revenue"),
-    )
-    return totals.select(
-        "currency", "rollup_level", "sales_month", "country", "orders", "customers", "revenue"
+    cell = F.struct(month_of("sales_date").alias("sales_month"), "country")
+    located = sales.withColumn("cell", cell)
+
+    def ids_by_cells(column: str, total: str) -> DataFrame:
+        return (
+            located.dropna(subset=column)
+            .groupBy(column, "currency")
+            .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+            .groupBy("currency", "cells")
+            .agg(F.count("*").alias(total))
+        )
+
+    def levels_of(cell: Column) -> Column:
+        return F.array(
+            *(
+                F.struct(
+                    F.lit(level).alias("rollup_level"),
+                    *(F.when(F.lit(name in kept), cell[name]).alias(name) for name in _CELL),
+                )
+                for level, kept in _ROLLUP_LEVELS.items()
+            )
+        )
+
+    return (
+        located.groupBy("currency", "cell.sales_month", "country")
+        .agg(money_total(amount()).alias("revenue"))
+        .select("currency", F.array(F.struct(*_CELL)).alias("cells"), "revenue")
+        .unionByName(ids_by_cells("order_id", "orders"), allowMissingColumns=True)
+        .unionByName(ids_by_cells("customer_id", "customers"), allowMissingColumns=True)
+        .select("*", F.inline(F.array_distinct(F.flatten(F.transform("cells", levels_of)))))
+        .groupBy("currency", "rollup_level", *_CELL)
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("orders", "customers", "revenue")))
     )
 
 
