@@ -13,8 +13,9 @@ from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.times import from_epoch_seconds
 
-# Wide enough for every readable number, so that values compare before any rounding.
-EXACT_NUMBER = DecimalType(38, 18)
+# Just wide enough for every readable number. With a digit more, Spark would round away the last
+# decimal place to compare a value with its floor.
+EXACT_NUMBER = DecimalType(37, 18)
 
 _NUMBER = r"[+-]?\d{1,19}(?:\.\d{1,18})?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"

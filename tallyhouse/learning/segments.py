@@ -34,10 +34,13 @@ def segment_customers(sales: DataFrame, segments: int = 5) -> DataFrame:
         return customers.withColumn("segment", F.lit(0))
 
     point = _standardized_point(customers)
-    k_means = KMeans(k=segments, weightCol="copies", predictionCol="segment", initSteps=segments)
+    points = profiles.withColumn("features", point)
+    # Only the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(k=segments, solver="row", initSteps=segments, maxIter=100, tol=0.01)
+    k_means.setParams(weightCol="copies", predictionCol="segment")
     # A centre can lose all of its customers on the way; another start then finds a use for it.
     for seed in _SEEDS:
-        model = k_means.setParams(seed=seed, maxIter=100, tol=0.01).fit(profiles.withColumn("features", point))
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
             break
     return model.transform(customers.withColumn("features", point)).drop("features")

@@ -91,18 +91,14 @@ def heavy_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    merged = partial.groupBy(F.lit(column).alias("column_name")).agg(
         F.call_function("approx_top_k_combine", "sketch", size).alias("sketch"),
         F.sum("total").alias("total"),
     )
     cut = 0.75 * share
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / cut)))
     return (
-        merged.select("total", F.inline(top))
+        merged.select("column_name", "total", F.inline(top))
         .where(F.col("count") >= cut * F.col("total"))
-        .select(
-            F.lit(column).alias("column_name"),
-            F.col("item").alias("key_value"),
-            F.col("count").alias("approx_lines"),
-        )
+        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_lines"))
     )

@@ -28,6 +28,10 @@ _SCHEMA = StructType(
         StructField("load_id", StringType()),
     ]
 )
+_LOG_SCHEMA = (
+    "load_date date, source string, source_rows bigint, kept_rows bigint, "
+    "missing_columns array<string>, errors array<string>, outcome string, load_id string"
+)
 _DEFAULTS = {"updated_at": "localtimestamp()", "load_date": "current_date()"}
 
 
@@ -60,10 +64,14 @@ class RawTable:
         columns = [_value(column, supplied) for column in self.read().drop("load_id").schema]
         self.table.put_partition(supplied.select(*columns), "load_id", load_id)
 
-    def log(self) -> DataFrame | None:
-        """The log entries of finished appends; ``None`` if nothing was ever logged."""
-        if not self._log.exists():
-            return None
+    def has_log(self) -> bool:
+        """Whether any batch was ever logged."""
+        return self._log.exists() and bool(self._log.partition_values())
+
+    def log(self) -> DataFrame:
+        """The log entries of the appends that finished."""
+        self.create()
+        self._log.create_partitioned(StructType.fromDDL(_LOG_SCHEMA), "load_id")
         unfinished = set(self._log.partition_values()) - set(self.table.partition_values())
         return self._log.read().where(~F.col("load_id").isin(sorted(unfinished)))
 
