@@ -8,18 +8,35 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
+from tallyhouse import paths
+from tallyhouse.functions.parsing import TIME_FORMATS
 from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.ingest.loading import ingest, open_source
 from tallyhouse.models.daily_sales import LOOKBACK_DAYS, latest_days
-from tallyhouse.models.relations import DAILY_SALES, MODELS, STAGED_LINES
+from tallyhouse.models.relations import DAILY_SALES
 from tallyhouse.plans.build import build_models
 from tallyhouse.plans.sales_run import RunSettings, check_warehouse, run_sales
 from tallyhouse.quality import fact_gate
-from tallyhouse.sources.raw_table import RAW_ORDERS
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.customers import CustomerHistoryStream
+from tallyhouse.streaming.ingest import IngestStream, LoadMonitorStream
+from tallyhouse.streaming.landing import CsvLanding, LineLanding
+from tallyhouse.streaming.sales import DailySalesStream, LateLineStream, NetSalesStream
 
 logger = logging.getLogger(__name__)
 
+_STREAM_JOBS = {
+    job.name: job
+    for job in (
+        IngestStream,
+        LoadMonitorStream,
+        DailySalesStream,
+        NetSalesStream,
+        LateLineStream,
+        CustomerHistoryStream,
+    )
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a batch was refused or a check failed."""
@@ -71,21 +88,32 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    job = _STREAM_JOBS[options.job](warehouse)
+    landing_type = CsvLanding if isinstance(job, IngestStream) else LineLanding
+    landing = landing_type(warehouse.spark, options.landing, options.files_per_batch)
+    job.start(landing.stream(), options.every).awaitTermination()
+    return True
+
+
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> bool:
-    for table in map(warehouse.table, (RAW_ORDERS, *MODELS)):
-        if table.relation != STAGED_LINES and table.exists():
-            for folder in table.unused_folders():
-                print(folder)
+    for table in warehouse.stored_tables():
+        for folder in table.unused_folders():
+            print(folder)
     return True
 
 
 def _deliveries(warehouse: Warehouse, options: argparse.Namespace) -> Deliveries:
-    if options.batch_per == "file":
-        return Deliveries.from_files(warehouse.spark, options.source, options.today)
-    if options.batch_per == "night":
-        return Deliveries.from_nightly_folders(warehouse.spark, options.source)
-    now = datetime.combine(options.today, datetime.now().time())
-    return open_source(warehouse, options.source, options.allow_synthetic, options.synthetic_rows, now)
+    spark, path = warehouse.spark, options.source
+    if options.batch_per == "source" or not paths.exists(spark, path):
+        now = datetime.combine(options.today, datetime.now().time())
+        deliveries = open_source(spark, path, options.allow_synthetic, options.synthetic_rows, now)
+    elif options.batch_per == "file":
+        deliveries = Deliveries.from_files(spark, path, options.today)
+    else:
+        deliveries = Deliveries.from_nightly_folders(spark, path)
+    formats = [form for form in TIME_FORMATS if form.name in options.time_format]
+    return deliveries.with_spellings(formats, options.null_value)
 
 
 def _settings(options: argparse.Namespace) -> RunSettings:
@@ -110,6 +138,14 @@ def _parser() -> argparse.ArgumentParser:
         default="source",
         help="what loads wholly or not at all; a night is a load_date=YYYY-MM-DD subfolder",
     )
+    add(
+        "--time-format",
+        action="append",
+        default=[],
+        choices=[form.name for form in TIME_FORMATS],
+        help="a spelling of times to accept besides ISO 8601; repeatable",
+    )
+    add("--null-value", action="append", default=[], help="text that means null; repeatable")
     add("--allow-synthetic", action="store_true", help="invent lines if the source is absent")
     add("--synthetic-rows", type=int, default=5000, help="how many lines to invent")
 
@@ -132,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         ("build", _build, [models], "bring the models up to date"),
         ("check", _check, [checks], "test the stored models"),
         ("report", _report, [], "show the latest days of the fact"),
+        ("stream", _stream, [], "run a streaming job on the files that arrive in a folder"),
         ("unused", _unused, [], "list the folders that no table points at any more"),
     ):
         commands.add_parser(name, parents=[common, *parents], help=purpose).set_defaults(command=command)
@@ -139,4 +176,9 @@ def _parser() -> argparse.ArgumentParser:
         "--reload", action="store_true", help="also append batches that were loaded before"
     )
     commands.choices["report"].add_argument("--days", type=int, default=10, help="how many to show")
+    add = commands.choices["stream"].add_argument
+    add("job", choices=_STREAM_JOBS)
+    add("landing", help="the folder to watch: CSV files for ingest, Parquet lines for the others")
+    add("--every", help='an interval such as "5 minutes"; without it, stop once caught up')
+    add("--files-per-batch", type=int, help="the most files to take at a time")
     return parser

@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time."""
+"""Keeping the cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,12 +8,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def usual_task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where Spark cannot size a stage by its bytes."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once, so that one's last tasks do not leave the cluster idle.
 
     Returns their results in order. All of them end before the first failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # One wrapper per thread, because each holds its own copy of the job group and properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -73,6 +73,7 @@ MONTH_FIRST = TimeFormat.rearranging(
     "month_first", r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)", "$3-$1-$2 $4:00"
 )
 EPOCH = TimeFormat("epoch", r"\d{10}", lambda text: from_epoch_seconds(text.try_cast("bigint")))
+TIME_FORMATS = (DAY_FIRST, MONTH_FIRST, EPOCH)
 
 
 def parse_time_in(text: Column, formats: Sequence[TimeFormat]) -> Column:

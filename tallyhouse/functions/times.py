@@ -1,6 +1,7 @@
 """Calendar arithmetic on wall-clock times that never consults the session's time zone."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def month_of(name: str) -> Column:
     return F.trunc(day_of(name), "month")
 
 
+def is_among(day: Column, days: Iterable[date | str]) -> Column:
+    """Whether ``day`` is one of ``days``, as a filter that can prune partitions and files."""
+    return day.isin([F.expr(f"DATE '{one}'") for one in days])
+
+
 def first_midnight_from(name: str) -> Column:
     """The first day whose 00:00:00 is at or after a time column."""
     day = day_of(name)

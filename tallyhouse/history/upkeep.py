@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import any_null
-from tallyhouse.functions.money import or_zero
 from tallyhouse.models.customers import ATTRIBUTES, customer_dimension
 from tallyhouse.operators.dedup import greatest_per_key
 from tallyhouse.operators.periods import chain_periods, is_proper_period, merge_periods
@@ -26,37 +25,30 @@ def audit_history(history: DataFrame) -> DataFrame:
     ordered by start, then end, and each is compared with the next one only.
     """
     is_open, is_proper = F.col("valid_to").isNull(), is_proper_period()
-    counts = history.groupBy("customer_id").agg(
+    starts = history.groupBy("customer_id", "valid_from").agg(
         F.count("*").alias("versions"),
-        F.count_if(is_open).alias("open_versions"),
-        F.count_if(~is_proper).alias("bad_periods"),
-    )
-
-    # Periods that start together overlap in turn, and the longest one meets the next start.
-    proper = history.where(is_proper)
-    starts = proper.groupBy("customer_id", "valid_from").agg(
-        (F.count("*") - 1).alias("ties"),
+        F.count_if(is_open).alias("open"),
+        F.count_if(is_proper).alias("proper"),
         F.when(~F.bool_or(is_open), F.max("valid_to")).alias("valid_to"),
     )
-    followed = SlicedWindow.fit(proper, ["customer_id"], "valid_from").following(
-        starts, next_start=(F.min, F.col("valid_from"))
-    )
-    end, next_start = F.col("valid_to"), F.col("next_start")
-    runs_into_next = next_start.isNotNull() & (is_open | (end > next_start))
-    faults = followed.select(
-        "customer_id",
-        (end < next_start).cast("bigint").alias("gaps"),
-        (F.col("ties") + runs_into_next.cast("bigint")).alias("overlapping"),
-    )
+    proper_start = F.when(F.col("proper") > 0, F.col("valid_from"))
+    window = SlicedWindow.fit(history, ["customer_id"], "valid_from")
+    followed = window.following(starts, next_start=(F.min, proper_start))
 
-    tallies = ("versions", "open_versions", "bad_periods", "gaps", "overlapping")
-    no_faults = F.col("bad_periods") + F.col("gaps") + F.col("overlapping") == 0
-    return (
-        counts.unionByName(faults, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in tallies))
-        .withColumn("sound", (F.col("open_versions") == 1) & no_faults)
+    # Periods that start together overlap in turn, and the longest of them meets the next start.
+    ties = F.greatest(F.col("proper") - 1, F.lit(0))
+    end, next_start = F.col("valid_to"), F.col("next_start")
+    is_followed = proper_start.isNotNull() & next_start.isNotNull()
+    runs_into_next = is_followed & (is_open | (end > next_start))
+    audited = followed.groupBy("customer_id").agg(
+        F.sum("versions").alias("versions"),
+        F.sum("open").alias("open_versions"),
+        (F.sum("versions") - F.sum("proper")).alias("bad_periods"),
+        F.count_if(is_followed & (end < next_start)).alias("gaps"),
+        (F.sum(ties) + F.count_if(runs_into_next)).alias("overlapping"),
     )
+    no_faults = F.greatest("bad_periods", "gaps", "overlapping") == 0
+    return audited.withColumn("sound", (F.col("open_versions") == 1) & no_faults)
 
 
 def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -126,6 +126,19 @@ QUALIFY row_number() OVER same > 1
 
 LINES_LOADED_FROM_FILES = f"WITH {_FILE_CLEANING} SELECT batch AS file_id, {STORED_FIELDS} FROM loaded"
 
+# The wording of errors is left open; this gives their number.
+FILE_OUTCOMES = f"""
+WITH {_FILE_CLEANING},
+counted AS (
+    SELECT *, (SELECT count(*) FROM parsed WHERE batch = file_id) AS source_rows,
+        (SELECT count(*) FROM kept WHERE batch = file_id) AS kept_rows,
+        (SELECT count(*) FROM kept WHERE batch = file_id AND NOT valid) AS broken
+    FROM ({HEADER_DRIFT}))
+SELECT file_id, if(accepted AND broken = 0, 'loaded', 'refused') AS outcome, source_rows, kept_rows,
+    missing_columns, least(broken, 5)::INT AS errors
+FROM counted
+"""
+
 RAW_TABLE_AFTER_NIGHTLY_LOADS = f"""
 WITH {NIGHTLY_CLEANING}
 SELECT * FROM raw_orders UNION ALL SELECT {STORED_FIELDS}, batch FROM loaded

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.parsing import DAY_FIRST, EPOCH, MONTH_FIRST
+from tallyhouse.functions.parsing import TIME_FORMATS
 from tallyhouse.ingest import cleaning, screening
 from tallyhouse.ingest.contract import contract_violations
 from tallyhouse.ingest.deliveries import Deliveries
@@ -29,11 +29,21 @@ def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived exports, ingest each file as a batch and return the raw table."""
-    folder = new_folder(spark, "exports")
-    listing = _unpack_archive(spark, data_dir, folder)
-    warehouse = Warehouse.sandbox(spark)
-    ingest(warehouse, Deliveries.from_files(spark, folder, date.today(), listing))
-    return RawTable(warehouse).read().select(_file_id("source").alias("file_id"), *LINE_COLUMNS)
+    raw = _ingest_archive(spark, data_dir)
+    return raw.read().select(_file_id("source").alias("file_id"), *LINE_COLUMNS)
+
+
+def file_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the archived exports and return what the load log can tell each file's sender."""
+    log = _ingest_archive(spark, data_dir).log()
+    return log.select(
+        _file_id("source").alias("file_id"),
+        "outcome",
+        "source_rows",
+        "kept_rows",
+        F.array_join("missing_columns", ",").alias("missing_columns"),
+        F.array_join("errors", "; ").alias("errors"),
+    )
 
 
 def ingest_nightly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +136,7 @@ def validation_sample(spark: SparkSession, data_dir: str, size: int = 200) -> Da
 def coerce_timestamp_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's times, also read from day-first, month-first and epoch spellings."""
     feed = read_input(spark, data_dir, "order_feed")
-    return screening.coerce_times(feed, [DAY_FIRST, MONTH_FIRST, EPOCH]).select(
+    return screening.coerce_times(feed, TIME_FORMATS).select(
         "record_id", "order_ts", "order_ts_form", "updated_at", "updated_at_form"
     )
 
@@ -144,5 +154,13 @@ def _unpack_archive(spark: SparkSession, data_dir: str, folder: str) -> DataFram
     return unpack_files(read_input(spark, data_dir, "order_files").withColumn("name", name), folder)
 
 
+def _ingest_archive(spark: SparkSession, data_dir: str) -> RawTable:
+    folder = new_folder(spark, "exports")
+    listing = _unpack_archive(spark, data_dir, folder)
+    warehouse = Warehouse.sandbox(spark)
+    ingest(warehouse, Deliveries.from_files(spark, folder, date.today(), listing))
+    return RawTable(warehouse)
+
+
 def _file_id(path: str) -> Column:
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1).cast("bigint")

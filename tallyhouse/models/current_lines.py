@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import any_null
-from tallyhouse.functions.times import week_of
+from tallyhouse.functions.times import is_among, week_of
 from tallyhouse.models.lines import latest_versions
 from tallyhouse.schema import LINE_KEY, VERSION_KEY
 from tallyhouse.sources.warehouse import Table
@@ -42,7 +42,7 @@ def merge_lines(table: Table, batch: DataFrame, newer_by: Sequence[str] = ("upda
 
     incoming = latest_versions(batch.where(usable))
     if table.exists():
-        stored = table.read().where(F.col("order_week").isin(weeks)).select(*batch.columns)
+        stored = table.read().where(is_among(F.col("order_week"), weeks)).select(*batch.columns)
     else:
         stored = incoming.limit(0)
     changes = Observation()

@@ -11,7 +11,7 @@ from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.scratch import materialize_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 

@@ -15,14 +15,22 @@ def is_proper_period() -> Column:
     return start.isNotNull() & (end.isNull() | (end > start))
 
 
-def chain_periods(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def chain_periods(
+    starts: DataFrame, keys: Sequence[str], chained: DataFrame | None = None
+) -> DataFrame:
     """Turn rows with a ``valid_from`` into an unbroken chain of periods per key.
 
     Of rows that start together the greatest remains. Each ends where the key's next one starts.
+    ``chained`` holds earlier results to weave in, which need no shuffle to remove their ties.
     """
     distinct = greatest_per_key(starts, [*keys, "valid_from"], order=())
+    if chained is not None:
+        earlier = chained.select(*starts.columns)
+        starts, distinct = earlier.unionByName(starts), earlier.unionByName(distinct)
+    details = [F.col(name) for name in starts.columns if name not in {*keys, "valid_from"}]
     window = SlicedWindow.fit(starts, keys, "valid_from")
-    return window.following(distinct, valid_to=(F.min, F.col("valid_from")))
+    periods = window.following(distinct, details, valid_to=(F.min, F.col("valid_from")))
+    return periods.where(is_proper_period())
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import usual_task_count
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.windows import SlicedWindow
@@ -64,7 +65,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     spread = (
         groups.where(is_large)
         .withColumn("_first", F.explode(chunk_starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_first")
+        .repartition(usual_task_count(rows.sparkSession), *rows.columns, "_first")
     )
     chunks = groups.where(~is_large).withColumn("_first", F.lit(1)).unionByName(spread)
     last = F.least("_copies", F.col("_first") + (_COPIES_PER_CHUNK - 1))

@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import usual_task_count
+
 SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
 _DEFAULT_SLICE_ROWS = 20_000
 
-# Together these bound the sample at about 160,000 pairs of numbers for a table of any size.
+# The sample is sized by the cluster and not by the table: at most about 160,000 pairs of numbers.
+_SLICES_PER_TASK = 20
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 10
 
@@ -55,9 +58,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column | None
 
     This reads the key columns twice, so pass a stored table rather than the result of a shuffle.
     """
-    total = rows.count()
-    smallest_slice = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    slice_rows = max(smallest_slice, total // _MAX_SLICES)
+    spark, total = rows.sparkSession, rows.count()
+    slices = min(_SLICES_PER_TASK * usual_task_count(spark), _MAX_SLICES)
+    smallest_slice = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    slice_rows = max(smallest_slice, total // slices)
     if total <= slice_rows:
         return HotKeys(tuple(keys))
 

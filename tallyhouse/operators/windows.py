@@ -27,7 +27,7 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """Rows grouped by key and ordered by one non-null time or number column."""
+    """Rows grouped by key and ordered by one time or number column, in which null is lowest."""
 
     hot: HotKeys
     order: str
@@ -46,19 +46,21 @@ class SlicedWindow:
         """Add aggregates over the key's rows strictly before each row; null if there are none."""
         return self._accumulate(rows, F.asc, then_by, aggregates)
 
-    def following(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
+    def following(
+        self, rows: DataFrame, then_by: Sequence[Column] = (), **aggregates: Running
+    ) -> DataFrame:
         """Add aggregates over the key's rows strictly after each row; null if there are none."""
-        return self._accumulate(rows, F.desc, (), aggregates)
+        return self._accumulate(rows, F.desc, then_by, aggregates)
 
     def _accumulate(
         self,
         rows: DataFrame,
-        direction: Callable[[str], Column],
+        direction: Callable[[Column | str], Column],
         then_by: Sequence[Column],
         aggregates: Mapping[str, Running],
     ) -> DataFrame:
         keys = self.hot.keys
-        ordering = [direction(self.order), *then_by]
+        ordering = [direction(term) for term in (self.order, *then_by)]
         inputs = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
 
         def accumulated(window: WindowSpec) -> dict[str, Column]:

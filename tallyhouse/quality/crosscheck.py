@@ -84,6 +84,16 @@ FROM raw_orders LEFT JOIN (
 GROUP BY ALL
 """
 
+CUSTOMER_COVERAGE = """
+SELECT load_date, count(DISTINCT customer_id) AS customers,
+    count(DISTINCT customer_id) FILTER (NOT known) AS unknown_customers, count(*) AS lines,
+    count(*) FILTER (NOT known) AS unmatched_lines
+FROM (
+    SELECT *, EXISTS (FROM customer_versions WHERE customer_id = raw_orders.customer_id) AS known
+    FROM raw_orders)
+GROUP BY load_date
+"""
+
 KEY_UNIQUENESS = " UNION ALL ".join(
     f"""
 SELECT '{key_name}' AS key_name,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import market_currency
+from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.ranking import lower_medians
 from tallyhouse.quality.fact_gate import RECENT_DAYS
@@ -69,6 +70,24 @@ def freshness_by_country(sales: DataFrame, today: date, recent_days: int = RECEN
     )
 
 
+def dimension_coverage(lines: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per load, the customers and lines that an inner join with the dimension would lose."""
+    known = dimension.select("customer_id", F.lit(True).alias("known")).distinct()
+    unknown = F.col("known").isNull()
+    return (
+        lines.groupBy("customer_id", "load_date")
+        .agg(F.count("*").alias("lines"))
+        .join(known, "customer_id", "left")
+        .groupBy("load_date")
+        .agg(
+            F.count("customer_id").alias("customers"),
+            F.count(F.when(unknown, F.col("customer_id"))).alias("unknown_customers"),
+            F.sum("lines").alias("lines"),
+            or_zero(F.sum(F.when(unknown, F.col("lines")))).alias("unmatched_lines"),
+        )
+    )
+
+
 def unusual_prices(lines: DataFrame, factor: int = 5, smallest_group: int = 10) -> DataFrame:
     """Lines priced over ``factor`` times above or below their product's median in that currency."""
     group = ["product_id", "currency"]

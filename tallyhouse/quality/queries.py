@@ -76,6 +76,13 @@ def check_currency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_checks.currency_agreement(read_input(spark, data_dir, "raw_orders"))
 
 
+def check_customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each load's customers and lines the inherited history knows nothing about."""
+    return line_checks.dimension_coverage(
+        read_input(spark, data_dir, "raw_orders"), read_input(spark, data_dir, "customer_versions")
+    )
+
+
 def check_line_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any of three ever finer keys identifies a stored row."""
     candidates = {

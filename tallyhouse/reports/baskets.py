@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import usual_task_count
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.scratch import materialize_and_measure
 
@@ -36,7 +37,7 @@ def product_sets(completed: DataFrame, min_support: float = 0.001, min_baskets:
     else:
         # FPGrowth rounds its share up to a count, so aim between two counts.
         share = (needed - 0.5) / measured["baskets"]
-        tasks = completed.sparkSession.sparkContext.defaultParallelism
+        tasks = usual_task_count(completed.sparkSession)
         found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
     return found.where(F.size("items") >= 2).select(
         F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("product_ids"),

@@ -85,6 +85,19 @@ SELECT from_status, to_status, count(*) AS transitions, avg(microseconds) / 3600
 FROM moves WHERE from_status IS NOT NULL GROUP BY ALL
 """
 
+_FIRST_AND_CURRENT = f"""
+    SELECT list(raw_orders ORDER BY {BEST_VERSION_FIRST}) AS versions, versions[-1] AS old, versions[1] AS new
+    FROM raw_orders WHERE {IDENTIFIED} GROUP BY order_id, order_line_id, order_ts"""
+
+CORRECTED_COLUMNS = f"WITH ends AS ({_FIRST_AND_CURRENT})" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, count(*) AS changed_lines, count(*) FILTER (
+    old.quantity * old.unit_price IS DISTINCT FROM new.quantity * new.unit_price) AS repriced_lines
+FROM ends WHERE old.{name} IS DISTINCT FROM new.{name} HAVING count(*) > 0
+"""
+    for name in ("customer_id", "product_id", "quantity", "unit_price", "currency", "country", "status")
+)
+
 PENDING_AFTER_EACH_LOAD = f"""
 WITH nights AS (SELECT DISTINCT load_date AS night FROM raw_orders),
 known AS (
@@ -166,6 +179,15 @@ WHERE load_date <= computed_on
 GROUP BY ALL
 """
 
+STALE_DAYS = f"""
+SELECT sales_date, rebuilt.orders - coalesce(fact.orders, 0) AS missing_orders,
+    coalesce(rebuilt.units_sold, 0) - coalesce(fact.units_sold, 0) AS missing_units_sold,
+    coalesce(rebuilt.gross_revenue, 0) - coalesce(fact.gross_revenue, 0) AS missing_gross_revenue
+FROM (SELECT sales_date, {FACT_MEASURES} FROM {SALES} GROUP BY ALL) AS rebuilt
+LEFT JOIN ({FACT_AFTER_SCHEDULE}) AS fact USING (sales_date)
+WHERE missing_orders <> 0 OR missing_units_sold <> 0 OR missing_gross_revenue <> 0
+"""
+
 FREQUENT_PRODUCT_SETS = f"""
 WITH RECURSIVE items AS (
     SELECT DISTINCT order_id, product_id FROM {COMPLETED}

@@ -84,6 +84,19 @@ def replay_schedule(sales: DataFrame, runs: DataFrame) -> DataFrame:
     return daily_sales(seen, "computed_on").select("sales_date", *MEASURES, "computed_on")
 
 
+def stale_days(fact: DataFrame, sales: DataFrame) -> DataFrame:
+    """The days on which a fact differs from a full rebuild, and what a full refresh would add."""
+    signed = daily_sales(sales).unionByName(
+        fact.select("sales_date", *((-F.col(name)).alias(name) for name in MEASURES))
+    )
+    gaps = {f"missing_{name}": or_zero(F.sum(name)) for name in MEASURES}
+    return (
+        signed.groupBy("sales_date")
+        .agg(*(gap.alias(name) for name, gap in gaps.items()))
+        .where(F.greatest(*(F.col(name) != 0 for name in gaps)))
+    )
+
+
 def _run_windows(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     """Each ``run_date`` with the ``cutoff`` from which it recomputes days; null if it does all.
 

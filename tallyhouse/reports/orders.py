@@ -76,6 +76,30 @@ def status_moves(lines: DataFrame) -> DataFrame:
     )
 
 
+def corrected_columns(lines: DataFrame) -> DataFrame:
+    """How many lines have had each column changed between their first and their current version.
+
+    ``repriced_lines`` counts those among them whose amount changed with it.
+    """
+    version = F.struct(*VERSION_ORDER, amount().alias("amount"))
+    ends = (
+        lines.dropna(subset=list(VERSION_KEY))
+        .groupBy(*LINE_KEY)
+        .agg(F.min(version).alias("first"), F.max(version).alias("current"))
+    )
+
+    def changed(name: str) -> Column:
+        return ~F.col("first")[name].eqNullSafe(F.col("current")[name])
+
+    names = F.array(*(F.when(changed(name), name) for name in LINE_COLUMNS if name not in VERSION_KEY))
+    return (
+        ends.select(F.explode(names).alias("column_name"), changed("amount").alias("repriced"))
+        .dropna()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("changed_lines"), F.count_if("repriced").alias("repriced_lines"))
+    )
+
+
 def pending_after_each_load(lines: DataFrame) -> DataFrame:
     """The lines and units that were pending as far as was known after each night's load.
 

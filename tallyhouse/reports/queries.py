@@ -45,6 +45,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.status_moves(_lines(spark, data_dir))
 
 
+def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns shops correct after first sending a line, and how often that moves its amount."""
+    return orders.corrected_columns(_lines(spark, data_dir))
+
+
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending lines as they were known after each load."""
     return orders.pending_after_each_load(_lines(spark, data_dir))
@@ -77,6 +82,11 @@ def daily_sales_schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame
     return late_data.replay_schedule(_sales(spark, data_dir), runs)
 
 
+def stale_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the calendar of nightly runs has missed on each day, to tell if a full refresh is due."""
+    return late_data.stale_days(daily_sales_schedule_replay(spark, data_dir), _sales(spark, data_dir))
+
+
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often bought in one order."""
     return baskets.product_sets(_lines(spark, data_dir).where(is_completed()))

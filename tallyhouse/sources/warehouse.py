@@ -70,6 +70,17 @@ class Warehouse:
         """A handle on a relation, which need not exist yet."""
         return Table(self, relation)
 
+    def stored_tables(self) -> list["Table"]:
+        """Every published table in any layer. Views store nothing and are left out."""
+        catalog = self.spark.catalog
+        return [
+            self.table(Relation(layer, entry.name, entry.description))
+            for layer in LAYERS
+            if catalog.databaseExists(self.database(layer))
+            for entry in catalog.listTables(self.database(layer))
+            if entry.tableType == "EXTERNAL"
+        ]
+
     def write_files(self, table: "Table", rows: DataFrame, *partition_by: str) -> str:
         """Write rows to a new folder of ``table`` that no reader sees yet, and return it."""
         folder = f"{table.folder}/{new_write_id()}"
@@ -100,7 +111,7 @@ class Table:
         return self.warehouse.folder(self.relation.layer, self.relation.name)
 
     def exists(self) -> bool:
-        """Whether the relation has been published."""
+        """Whether the relation is published, after finishing a schema change that was cut short."""
         self._finish_schema_change()
         return self.spark.catalog.tableExists(self.name)
 
@@ -169,10 +180,17 @@ class Table:
         return [partition.split("=", 1)[1] for (partition,) in listed]
 
     def unused_folders(self) -> list[str]:
-        """Writes that were replaced or never published, for a retention job to remove."""
-        in_use = {part for path in self.read().inputFiles() for part in path.split("/")[-3:-1]}
-        written = subfolders(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in written if name not in in_use]
+        """Writes, or partitions of them, that were replaced or never published.
+
+        A retention job may remove them once no reader or writer that began earlier is running.
+        """
+        files = (path.split("/") for path in self.read().inputFiles())
+        in_use = {"/".join(file[-depth:-1]) for file in files for depth in (2, 3)}
+        root, unused = self.folder, []
+        for write in subfolders(self.spark, root):
+            partitions = [f"{write}/{name}" for name in subfolders(self.spark, f"{root}/{write}")]
+            unused += [f"{root}/{part}" for part in partitions or [write] if part not in in_use]
+        return unused
 
     @property
     def _successor(self) -> str:

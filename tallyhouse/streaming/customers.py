@@ -35,12 +35,11 @@ class CustomerHistoryStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.warehouse.table(LIVE_CUSTOMERS)
-        starts = batch
+        affected = None
         if table.exists():
             first_week = batch.agg(F.min(week_of("valid_from"))).first()[0]
             affected = table.read().where(F.col("closing_week") >= F.lit(first_week))
-            starts = affected.select(*batch.columns).unionByName(batch)
-        versions = chain_periods(starts, ["customer_id"])
+        versions = chain_periods(batch, ["customer_id"], affected)
         closing_week = F.coalesce(week_of("valid_to"), F.lit(date.max))
         table.replace_partitions(versions.withColumn("closing_week", closing_week), "closing_week")
 

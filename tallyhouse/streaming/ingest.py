@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.lines import any_null
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, is_among
 from tallyhouse.ingest.cleaning import filter_reason
 from tallyhouse.ingest.contract import line_errors, parse_records, to_stored_types
 from tallyhouse.operators.incremental import delete_and_insert
@@ -20,6 +21,8 @@ STREAM_QUARANTINE = Relation(
 )
 LOAD_VERDICTS = Relation("marts", "load_verdicts", "Failed row checks per nightly load")
 
+_MONITOR_STATE_STORES = 2
+
 
 class IngestStream(StreamJob):
     """Appends each distinct valid line to the raw table once and quarantines invalid records."""
@@ -38,8 +41,7 @@ class IngestStream(StreamJob):
         )
         raw = RawTable(self.warehouse)
         raw.create()
-        days = [F.lit(day).cast("date") for day in measured["days"]]
-        stored = raw.read().where(F.col("order_date").isin(days))
+        stored = raw.read().where(is_among(F.col("order_date"), measured["days"]))
         # Stored lines include those of a repeated batch, which leaves nothing to append again.
         unseen = (
             records.where(is_valid)
@@ -69,6 +71,16 @@ class LoadMonitorStream(StreamJob):
     name = "load_monitor"
     output_mode = "update"
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query keeps the number of state stores it started with, and commits all in every batch.
+        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, _MONITOR_STATE_STORES)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(name, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         faults = {
             "null_rows": any_null([*LINE_KEY, "quantity"]),

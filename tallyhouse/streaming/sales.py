@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import amount, money_total, or_zero
-from tallyhouse.functions.times import week_of
+from tallyhouse.functions.times import is_among, week_of
 from tallyhouse.models.current_lines import merge_lines
 from tallyhouse.models.daily_sales import LOOKBACK_DAYS, MEASURES
 from tallyhouse.models.lines import dated_sales
@@ -40,7 +40,7 @@ class DailySalesStream(StreamJob):
         orders = batch.select("sales_date", "order_id").dropna().distinct()
         if counted.exists():
             days = batch.agg(F.collect_set("sales_date")).first()[0]
-            earlier = counted.read().where(F.col("sales_date").isin(days) & (F.col("batch_id") < batch_id))
+            earlier = counted.read().where(is_among(F.col("sales_date"), days) & (F.col("batch_id") < batch_id))
             orders = orders.join(earlier, orders.columns, "left_anti")
         counted.put_partition(orders, "batch_id", batch_id)
 
@@ -76,7 +76,7 @@ class NetSalesStream(StreamJob):
         lines, totals = self.warehouse.table(LIVE_LINES), self.warehouse.table(LIVE_NET_SALES)
         weeks = merge_lines(lines, batch, newer_by=VERSION_ORDER).weeks
         rows = (
-            dated_sales(lines.read().where(F.col("order_week").isin(*weeks)))
+            dated_sales(lines.read().where(is_among(F.col("order_week"), weeks)))
             .groupBy("sales_date", "currency")
             .agg(
                 F.count("*").alias("lines"),
@@ -85,7 +85,7 @@ class NetSalesStream(StreamJob):
             )
         )
         if totals.exists():
-            rows = rows.unionByName(totals.read().where(~week_of("sales_date").isin(*weeks)))
+            rows = rows.unionByName(totals.read().where(~is_among(week_of("sales_date"), weeks)))
         totals.replace(rows)
 
     def result(self) -> DataFrame:

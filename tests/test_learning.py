@@ -151,8 +151,10 @@ def test_everyone_gets_ten_new_products_or_all_there_are(spark, request, as_if_l
     data_dir = request.getfixturevalue(tables)
     database = connect(data_dir).execute(PURCHASES)
     recommended = queries.product_recommendations(spark, data_dir)
-    assert bag(recommended.drop("product_id")) == bag(database.sql("SELECT customer_id, place FROM popular").fetchall())
-    assert bag(recommended.drop("product_rank")) <= bag(database.sql("SELECT customer_id, product_id FROM eligible").fetchall())
+    ranks = database.sql("SELECT customer_id, place FROM popular").fetchall()
+    eligible = database.sql("SELECT customer_id, product_id FROM eligible").fetchall()
+    assert bag(recommended.drop("product_id")) == bag(ranks)
+    assert bag(recommended.drop("product_rank")) <= bag(eligible)
 
 
 def test_planted_odd_loads_are_found_and_no_others(spark):

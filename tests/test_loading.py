@@ -4,15 +4,19 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import MONTH_FIRST
+from tallyhouse.ingest.crosscheck import FILE_OUTCOMES
 from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.ingest.loading import DeliveryRefusedError, ingest, ingest_source
+from tallyhouse.ingest.queries import file_load_log
 from tallyhouse.schema import LINE_COLUMNS
 from tallyhouse.sources.queries import ensure_raw_table
 from tallyhouse.sources.raw_table import RAW_ORDERS, RawTable
 from tallyhouse.sources.tables import read_input
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import HEADER, bag, csv_record, failing_midway, lines, march
+from tests.support import HEADER, assert_matches_sql, bag, csv_record, failing_midway, lines, march
 
 NIGHT = date(2024, 3, 2)
 
@@ -38,6 +42,19 @@ def test_bad_files_are_refused_whole_and_reported_while_good_ones_load(spark, wa
     assert (RawTable(warehouse).read().count(), RawTable(warehouse).log().count()) == (1, 4)
 
 
+def test_the_load_log_accounts_for_every_file(spark, awkward_dir):
+    counted = file_load_log(spark, awkward_dir).withColumn("errors", F.regexp_count("errors", F.lit("line ")))
+    assert_matches_sql(counted, FILE_OUTCOMES, awkward_dir)
+
+
+def test_other_spellings_of_times_and_nulls_can_be_allowed(spark, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_record(order_ts='03/05/2024 00:00')}")
+    (tmp_path / "b.csv").write_text(f"{HEADER}\n{csv_record(country='NA')}")
+    deliveries = Deliveries.from_files(spark, str(tmp_path), NIGHT)
+    assert ingest(warehouse, deliveries.with_spellings([MONTH_FIRST], ["NA"])).refused_batches == 1
+    assert bag(RawTable(warehouse).read().select("order_ts")) == bag([(march(5),)])
+
+
 def test_a_loaded_batch_is_skipped_unless_a_reload_is_asked_for(spark, warehouse):
     deliveries = Deliveries.from_records(lines(spark, {}), "feed")
     ingest(warehouse, deliveries)

@@ -29,9 +29,8 @@ def fact(spark, warehouse):
 def completed(spark):
     """The lines at the next run: late ones for March 7 and 8, none for March 9."""
     sales = [(1, 7, 8, 1), (2, 7, 23, 5), (3, 8, 8, 1), (4, 8, 0, 2), (6, 10, 8, 1), (6, 10, 9, 1), (7, 11, 8, 4)]
-    return lines(
-        spark, *({"order_id": order, "order_ts": march(day, hour), "quantity": units} for order, day, hour, units in sales)
-    )
+    rows = ({"order_id": order, "order_ts": march(day, hour), "quantity": units} for order, day, hour, units in sales)
+    return lines(spark, *rows)
 
 
 def by_day(table):

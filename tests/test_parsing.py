@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import parsing
 from tests.support import frame
 
-FORMATS = [parsing.DAY_FIRST, parsing.MONTH_FIRST, parsing.EPOCH]
 # Clocks in the session's zone skip this time.
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
 
@@ -46,8 +45,8 @@ def test_other_times_are_null(spark):
 
 def test_explicit_formats_are_read_and_named(spark):
     def with_form(text):
-        value = parsing.parse_time_in(text, FORMATS)
-        return F.struct(value, parsing.time_form(text, value, FORMATS))
+        value = parsing.parse_time_in(text, parsing.TIME_FORMATS)
+        return F.struct(value, parsing.time_form(text, value, parsing.TIME_FORMATS))
 
     expected = {
         "2024-03-10 02:30:00": (SKIPPED_TIME, "iso"),

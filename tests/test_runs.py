@@ -26,6 +26,15 @@ def test_a_stopped_build_leaves_the_old_fact_and_a_restart_doubles_nothing(spark
     assert (fact.read().count(), history.read().count()) == (2, 2)
 
 
+def test_the_stream_command_catches_up_and_stops(warehouse, tmp_path, capsys):
+    location = ["--warehouse", warehouse.root, "--namespace", warehouse.namespace]
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\n{csv_record()}")
+    assert main(["stream", "ingest", str(tmp_path), *location]) == 0
+    assert RawTable(warehouse).read().count() == 1
+    assert main(["unused", *location]) == 0
+    assert capsys.readouterr().out == ""
+
+
 def test_a_line_too_late_for_the_window_fails_the_run_until_a_full_refresh(warehouse, tmp_path, capsys):
     def command(*words, today):
         return main([*words, "--warehouse", warehouse.root, "--namespace", warehouse.namespace, "--today", today])

@@ -59,7 +59,8 @@ def test_only_the_partitions_with_new_rows_are_replaced(spark, warehouse):
     table.replace_partitions(frame(spark, schema, [(1, first), (2, second)]), "day")
     table.replace_partitions(frame(spark, schema, [(20, second), (30, third)]), "day")
     assert bag(table.read()) == bag([(1, first), (20, second), (30, third)])
-    assert table.unused_folders() == []
+    (unused,) = table.unused_folders()
+    assert bag(spark.read.parquet(unused)) == bag([(2,)])
 
 
 def test_a_namespace_cannot_smuggle_in_sql(spark):
