@@ -22,8 +22,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived exports and read their fields as text, each by its file's own header."""
-    folder = new_folder(spark, "exports")
-    _unpack_archive(spark, data_dir, folder)
+    folder, _ = _unpack_archive(spark, data_dir)
     return read_csv_files(spark, folder, LINE_COLUMNS, file_id=_file_id("file")).records
 
 
@@ -148,15 +147,14 @@ def feed_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _unpack_archive(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _unpack_archive(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     """Write each archived export as ``<file_id>.csv``, since the senders' names can repeat."""
     name = F.concat(F.col("file_id").cast("string"), F.lit(".csv"))
-    return unpack_files(read_input(spark, data_dir, "order_files").withColumn("name", name), folder)
+    return unpack_files(read_input(spark, data_dir, "order_files").withColumn("name", name))
 
 
 def _ingest_archive(spark: SparkSession, data_dir: str) -> RawTable:
-    folder = new_folder(spark, "exports")
-    listing = _unpack_archive(spark, data_dir, folder)
+    folder, listing = _unpack_archive(spark, data_dir)
     warehouse = Warehouse.sandbox(spark)
     ingest(warehouse, Deliveries.from_files(spark, folder, date.today(), listing))
     return RawTable(warehouse)

@@ -14,22 +14,21 @@ from tallyhouse.paths import qualified
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder. Only a single-machine session may leave it unset."""
+    """The shared folder. Where none is set, one is chosen that all executors are sure to reach."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not runs_in_one_process(spark):
+    tables = spark.conf.get("spark.sql.warehouse.dir")
+    if context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    elif not tables.startswith("file:"):
+        context.setCheckpointDir(f"{tables}/checkpoints")
+    else:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session's tasks run inside its own JVM rather than on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return qualified(spark, f"{shared_root(spark)}/tallyhouse/{purpose}-{uuid.uuid4().hex}")

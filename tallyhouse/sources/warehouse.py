@@ -112,8 +112,12 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the relation is published, after finishing a schema change that was cut short."""
-        self._finish_schema_change()
-        return self.spark.catalog.tableExists(self.name)
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        has_successor = self.spark.catalog.tableExists(self._successor)
+        if has_successor:
+            self._rename_successor()
+        return has_successor
 
     def read(self) -> DataFrame:
         """The published rows."""
@@ -135,26 +139,32 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table and change its schema."""
+        stored = self.spark.catalog.getTable(self.name) if self.exists() else None
+        if stored and stored.tableType == "MANAGED":
+            raise RuntimeError(f"{self.name} is a managed table; replacing it could delete its files.")
         self.warehouse.create_layers(self.relation.layer)
         folder = self.warehouse.write_files(self, rows)
-        if not self.exists():
+        if stored is None:
             self._create(self.name, rows.schema, folder)
-        elif self._is_declared_as(rows.schema):
+        elif stored.description == self.relation.description and self._has_columns(rows.schema):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
         else:
             # Parquet tables cannot drop or retype columns, so a successor takes over the name.
             self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
             self._create(self._successor, rows.schema, folder)
             self.spark.sql(f"DROP TABLE {self.name}")
-            self._finish_schema_change()
+            self._rename_successor()
 
     def create_partitioned(
         self, schema: StructType, column: str, defaults: Mapping[str, str] | None = None
     ) -> None:
         """Create the table, partitioned by ``column``, unless it exists. Defaults are SQL text."""
-        if not self.exists():
-            self.warehouse.create_layers(self.relation.layer)
-            self._create(self.name, schema, self.folder, f"PARTITIONED BY ({column})", defaults)
+        if self.exists():
+            return
+        if subfolders(self.spark, self.folder):
+            raise RuntimeError(f"{self.name} has files but is not in the catalog; use its metastore.")
+        self.warehouse.create_layers(self.relation.layer)
+        self._create(self.name, schema, self.folder, f"PARTITIONED BY ({column})", defaults)
 
     def put_partition(self, rows: DataFrame, column: str, value: int | str) -> None:
         """Publish ``rows``, all at once, as the partition with this value of ``column``."""
@@ -165,7 +175,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions, by the non-null date ``column``, in which ``rows`` fall.
 
-        Partitions switch one at a time, earliest first, after all of them have been written.
+        All are written first. New partitions then appear, and the others switch earliest first.
         """
         self.create_partitioned(rows.schema, column)
         folder = self.warehouse.write_files(self, rows, column)
@@ -196,18 +206,13 @@ class Table:
     def _successor(self) -> str:
         return f"{self.name}__next"
 
-    def _finish_schema_change(self) -> None:
-        catalog = self.spark.catalog
-        if catalog.tableExists(self._successor) and not catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
+    def _rename_successor(self) -> None:
+        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
 
-    def _is_declared_as(self, schema: StructType) -> bool:
+    def _has_columns(self, schema: StructType) -> bool:
         described = {name: self.relation.column_descriptions.get(name) for name in schema.names}
-        return (
-            self.read().schema.simpleString() == schema.simpleString()
-            and self.column_descriptions() == described
-            and self.description() == self.relation.description
-        )
+        same_types = self.read().schema.simpleString() == schema.simpleString()
+        return same_types and self.column_descriptions() == described
 
     def _create(
         self,
@@ -231,10 +236,17 @@ class Table:
 
     def _publish_partitions(self, column: str, locations: Mapping[str, str]) -> None:
         published = set(self.partition_values())
+        additions, moves = [], []
         for value, location in sorted(locations.items()):
             partition = f"PARTITION ({column} = {_literal(value)})"
-            change = f"{partition} SET" if value in published else f"ADD {partition}"
-            self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {_literal(location)}")
+            if value in published:
+                moves.append(f"{partition} SET LOCATION {_literal(location)}")
+            else:
+                additions.append(f"{partition} LOCATION {_literal(location)}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
+        for move in moves:
+            self.spark.sql(f"ALTER TABLE {self.name} {move}")
 
 
 def new_write_id() -> str:

@@ -24,7 +24,7 @@ class CustomerHistoryStream(StreamJob):
 
     Versions that closed before a batch's earliest change cannot be affected by it. The table is
     partitioned by closing week so that they are neither read nor written. A version only ever moves
-    to an earlier partition and those are published first, so a stop between partitions loses none.
+    to an earlier partition, which is published before the one it left, so a stop loses none.
     """
 
     name = "customer_history"

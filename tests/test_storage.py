@@ -12,6 +12,7 @@ from tallyhouse.schema import LINE_COLUMNS, LOADED_LINE
 from tallyhouse.scratch import materialize, shared_root
 from tallyhouse.sources.date_layout import DateLayout
 from tallyhouse.sources.jdbc import embedded_database
+from tallyhouse.sources.raw_table import RawTable
 from tallyhouse.sources.warehouse import Relation, Warehouse
 from tests.support import bag, failing_midway, frame, lines, march
 
@@ -63,6 +64,23 @@ def test_only_the_partitions_with_new_rows_are_replaced(spark, warehouse):
     assert bag(spark.read.parquet(unused)) == bag([(2,)])
 
 
+def test_a_managed_table_is_not_dropped_for_a_schema_change(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    warehouse.create_layers()
+    spark.range(3).write.saveAsTable(table.name)
+    with pytest.raises(RuntimeError, match="managed"):
+        table.replace(frame(spark, "name string", [("five",)]))
+    assert table.read().count() == 3
+
+
+def test_a_catalog_that_has_forgotten_the_raw_table_does_not_start_it_afresh(spark, warehouse):
+    raw = RawTable(warehouse)
+    raw.append(lines(spark, {}))
+    spark.sql(f"DROP TABLE {raw.table.name}")
+    with pytest.raises(RuntimeError, match="metastore"):
+        raw.create()
+
+
 def test_a_namespace_cannot_smuggle_in_sql(spark):
     with pytest.raises(ValueError, match="namespace"):
         Warehouse(spark, "anywhere", "x; DROP")
@@ -108,10 +126,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert {file.startswith(folder) for file in materialize(spark.range(3)).inputFiles()} == {True}
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = master
+def cluster_session(warehouse_dir):
+    session = Mock(conf={"spark.sql.warehouse.dir": warehouse_dir})
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
+    session = cluster_session("hdfs:/tables")
+    shared_root(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:/tables/checkpoints")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(session)
+        shared_root(cluster_session("file:/tables"))
