@@ -84,7 +84,20 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    latest_days(warehouse.table(DAILY_SALES).read(), options.days).show(options.days)
+    fact = warehouse.table(DAILY_SALES)
+    if not fact.exists():
+        logger.error("%s has not been built yet", fact.name)
+        return False
+    latest_days(fact.read(), options.days).show(options.days)
+    return True
+
+
+def _describe(warehouse: Warehouse, _: argparse.Namespace) -> bool:
+    for table in warehouse.stored_tables():
+        print(f"{table.name}: {table.relation.description or ''}")
+        descriptions = table.column_descriptions()
+        for column, data_type in table.read().dtypes:
+            print(f"  {column:<16} {data_type:<14} {descriptions[column] or ''}".rstrip())
     return True
 
 
@@ -168,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         ("build", _build, [models], "bring the models up to date"),
         ("check", _check, [checks], "test the stored models"),
         ("report", _report, [], "show the latest days of the fact"),
+        ("describe", _describe, [], "show the stored tables with their columns and descriptions"),
         ("stream", _stream, [], "run a streaming job on the files that arrive in a folder"),
         ("unused", _unused, [], "list the folders that no table points at any more"),
     ):

@@ -4,19 +4,16 @@ The larger expressions are cached, because building one takes thousands of calls
 """
 
 from collections.abc import Iterable
-from decimal import Decimal
 from functools import cache, reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.parsing import EXACT_NUMBER, empty_to_null, parse_number, parse_time
 from tallyhouse.schema import LINE_COLUMNS, MEASURE_COLUMNS, ORDER_LINE, TEXT_LENGTHS, TIME_COLUMNS
 
-_INTEGER_BITS = {IntegerType(): 32, LongType(): 64}
-
 
 class MissingColumnsError(ValueError):
     """The input lacks some of the order line's columns."""
@@ -59,12 +56,7 @@ def to_stored_types(parsed: DataFrame) -> DataFrame:
 @cache
 def is_unfit(*names: str) -> Column:
     """Whether any of the named parsed columns, by default all, cannot be stored. Never null."""
-    faults = (
-        fault
-        for name in names or LINE_COLUMNS
-        for fault in (F.col(name).isNull(), *_faults(name).values())
-    )
-    return reduce(or_, faults)
+    return ~reduce(and_, map(_fits, names or LINE_COLUMNS)).eqNullSafe(True)
 
 
 @cache
@@ -105,27 +97,22 @@ def _parsed(name: str, is_text: bool) -> Column:
     return parse_number(field) if is_text else field.try_cast(EXACT_NUMBER)
 
 
-@cache
-def _faults(name: str) -> dict[str, Column]:
-    """The rules for a non-null parsed value, in the order they apply, each with what breaks it."""
+def _fits(name: str) -> Column:
+    """True if the parsed value can be stored; otherwise false or null."""
     value, stored_type = F.col(name), ORDER_LINE[name].dataType
-    faults = {}
-    if stored_type in _INTEGER_BITS:
-        faults["not_whole"] = value != F.floor(value)
-    if name in MEASURE_COLUMNS:
-        faults["not_positive"] = value <= 0
-    if stored_type in _INTEGER_BITS:
-        limit = Decimal(2 ** (_INTEGER_BITS[stored_type] - 1))
-        faults["out_of_range"] = (value < -limit) | (value >= limit)
-    if isinstance(stored_type, DecimalType):
-        faults["out_of_range"] = value.try_cast(stored_type).isNull()
     if name in TEXT_LENGTHS:
-        faults["too_long"] = F.length(value) > TEXT_LENGTHS[name]
-    return faults
+        return F.length(value) <= TEXT_LENGTHS[name]
+    stored = value.try_cast(stored_type)
+    survives = stored == value if isinstance(stored_type, IntegralType) else stored.isNotNull()
+    return survives & (value > 0) if name in MEASURE_COLUMNS else survives
 
 
 def _broken_rule(name: str, if_null: Column) -> Column:
-    rule = F.when(F.col(name).isNull(), if_null)
-    for rule_name, is_broken in _faults(name).items():
-        rule = rule.when(is_broken, rule_name)
-    return rule
+    """Why the parsed value cannot be stored; null if it can."""
+    value = F.col(name)
+    rule = F.when(value.isNull(), if_null)
+    if isinstance(ORDER_LINE[name].dataType, IntegralType):
+        rule = rule.when(value != F.floor(value), "not_whole")
+    if name in MEASURE_COLUMNS:
+        rule = rule.when(value <= 0, "not_positive")
+    return rule.when(is_unfit(name), "too_long" if name in TEXT_LENGTHS else "out_of_range")

@@ -9,7 +9,7 @@ from tallyhouse.functions import csv_text
 from tallyhouse.functions.lines import any_null
 from tallyhouse.functions.parsing import TimeFormat, parse_time_in, time_form
 from tallyhouse.ingest.contract import is_unfit, missing_columns, parse_records, to_stored_types
-from tallyhouse.operators.joins import join_around_hot_keys
+from tallyhouse.operators.joins import join_around_hot_keys, on_same_days
 from tallyhouse.schema import LINE_COLUMNS, LINE_KEY, TIME_COLUMNS, VERSION_KEY
 from tallyhouse.scratch import materialize
 
@@ -77,7 +77,8 @@ def compare_with_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     versions = materialize(
         to_stored_types(parse_records(records).withColumns(fit_values)).select("record_id", *VERSION_KEY)
     )
-    latest = stored.groupBy(*LINE_KEY).agg(F.max("updated_at").alias("latest"))
+    nearby = on_same_days(stored, versions, "order_ts")
+    latest = nearby.groupBy(*LINE_KEY).agg(F.max("updated_at").alias("latest"))
     unreadable = any_null(VERSION_KEY)
     verdict = (
         F.when(unreadable, "unreadable")

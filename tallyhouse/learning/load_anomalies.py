@@ -19,7 +19,7 @@ _SMALLEST_DEVIATION = 0.01
 _STRAY_ROWS = 3
 
 
-def judge_loads(lines: DataFrame, runs: DataFrame, threshold: float = 5.0) -> DataFrame:
+def assess_loads(lines: DataFrame, runs: DataFrame, threshold: float = 5.0) -> DataFrame:
     """A ``finding`` for each night that had a run or a load.
 
     ``signal`` is the trait that lies farthest from normal and ``score`` is how far, in deviations.

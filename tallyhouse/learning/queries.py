@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.demand import forecast_units
-from tallyhouse.learning.load_anomalies import judge_loads
+from tallyhouse.learning.load_anomalies import assess_loads
 from tallyhouse.learning.propensities import cancellation_risks, repeat_propensities
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.learning.segments import segment_customers
@@ -49,5 +49,5 @@ def product_recommendations(
 
 
 def unusual_load_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every nightly load, judged against what the others look like."""
-    return judge_loads(read_input(spark, data_dir, "raw_orders"), read_input(spark, data_dir, "load_runs"))
+    """Every nightly load, assessed against what the others look like."""
+    return assess_loads(read_input(spark, data_dir, "raw_orders"), read_input(spark, data_dir, "load_runs"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import amount, money_total
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.incremental import SchemaChange, delete_and_insert, late_data_cutoff
+from tallyhouse.operators.joins import on_same_days
 from tallyhouse.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)
@@ -68,10 +69,8 @@ def refresh_touched_days(fact: Table, completed: DataFrame, arrivals: DataFrame)
 
     ``completed`` holds all completed lines, the arrivals included.
     """
-    # One row per calendar day, whatever the number of lines.
-    touched = F.broadcast(arrivals.select(day_of("order_ts").alias("touched_day")).distinct())
-    their_lines = completed.join(touched, day_of("order_ts") == F.col("touched_day"), "left_semi")
-    recomputed = daily_sales(their_lines).withColumn("refreshed", F.lit(True))
+    touched = on_same_days(completed, arrivals, "order_ts")
+    recomputed = daily_sales(touched).withColumn("refreshed", F.lit(True))
     stored = fact.read().withColumn("refreshed", F.lit(False))
     fact.replace(delete_and_insert(stored, recomputed, ["sales_date"]))
 

@@ -1,4 +1,4 @@
-"""Joins against a table with one row per key that hold up when a few keys own most rows."""
+"""Joins against a table with one row per key, which hold up when a few keys own most rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.scratch import materialize_and_measure
 
@@ -16,6 +17,13 @@ _DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
+def on_same_days(rows: DataFrame, others: DataFrame, time: str) -> DataFrame:
+    """The rows whose ``time`` falls on a day on which that of one of ``others`` falls."""
+    # One row per calendar day, however many others there are.
+    days = F.broadcast(others.select(day_of(time).alias("_day")).distinct())
+    return rows.join(days, day_of(time) == F.col("_day"), "left_semi")
+
+
 def join_around_hot_keys(
     rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import usual_task_count
 
 SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
-_DEFAULT_SLICE_ROWS = 20_000
+_DEFAULT_SLICE_ROWS = 1_000
 
 # The sample is sized by the cluster and not by the table: at most about 160,000 pairs of numbers.
 _SLICES_PER_TASK = 20

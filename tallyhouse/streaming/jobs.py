@@ -7,6 +7,7 @@ it touches. After a stop Spark delivers the last batch again, and every job appl
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -54,20 +55,31 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's increments to a table of sums, unless they are in it already.
+@dataclass(frozen=True)
+class RunningTotals:
+    """A table of sums by key whose rows are published together with the last batch they include.
 
-    Rows record the last batch that changed them, and are published together with that record.
+    A job adds to it as the last step of a batch, so it also tells whether that batch is done.
     """
-    sums = [
-        F.sum(column.name).cast(column.dataType).alias(column.name)
-        for column in increments.schema
-        if column.name not in keys
-    ]
-    rows = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if table.exists():
-        stored = table.read()
-        if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
-            return
-        rows = stored.unionByName(rows)
-    table.replace(rows.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id")))
+
+    table: Table
+    keys: Sequence[str]
+
+    def includes(self, batch_id: int) -> bool:
+        """Whether this batch has been added already."""
+        last = self.table.read().agg(F.max("batch_id")).first()[0] if self.table.exists() else None
+        if last is not None and last > batch_id:
+            raise RuntimeError(f"{self.table.name} is ahead of the stream, whose checkpoint was lost.")
+        return last == batch_id
+
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Add a batch's increments to the stored sums."""
+        sums = [
+            F.sum(column.name).cast(column.dataType).alias(column.name)
+            for column in increments.schema
+            if column.name not in self.keys
+        ]
+        rows = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if self.table.exists():
+            rows = self.table.read().unionByName(rows)
+        self.table.replace(rows.groupBy(*self.keys).agg(*sums, F.max("batch_id").alias("batch_id")))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import amount, money_total, or_zero
 from tallyhouse.functions.times import is_among, week_of
 from tallyhouse.models.current_lines import merge_lines
@@ -12,7 +11,7 @@ from tallyhouse.models.lines import dated_sales
 from tallyhouse.reports.late_data import marks_before_loads
 from tallyhouse.schema import LINE_COLUMNS, VERSION_ORDER
 from tallyhouse.sources.warehouse import Relation, Warehouse
-from tallyhouse.streaming.jobs import StreamJob, add_to_totals
+from tallyhouse.streaming.jobs import RunningTotals, StreamJob
 
 LIVE_DAILY_SALES = Relation("marts", "live_daily_sales", "Completed sales per day, from the stream")
 COUNTED_ORDERS = Relation(
@@ -36,18 +35,12 @@ class DailySalesStream(StreamJob):
         return dated_sales(stream).select("sales_date", "order_id", "quantity", "unit_price")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self.warehouse.table(COUNTED_ORDERS)
-        orders = batch.select("sales_date", "order_id").dropna().distinct()
-        if counted.exists():
-            days = batch.agg(F.collect_set("sales_date")).first()[0]
-            earlier = counted.read().where(is_among(F.col("sales_date"), days) & (F.col("batch_id") < batch_id))
-            orders = orders.join(earlier, orders.columns, "left_anti")
-        counted.put_partition(orders, "batch_id", batch_id)
-
-        new_orders = counted.read().where(F.col("batch_id") == batch_id)
+        totals = RunningTotals(self.warehouse.table(LIVE_DAILY_SALES), ["sales_date"])
+        if totals.includes(batch_id):
+            return
         increments = (
             batch.drop("order_id")
-            .unionByName(new_orders, allowMissingColumns=True)
+            .unionByName(self._record_new_orders(batch, batch_id), allowMissingColumns=True)
             .groupBy("sales_date")
             .agg(
                 F.count("order_id").alias("orders"),
@@ -55,11 +48,22 @@ class DailySalesStream(StreamJob):
                 money_total(amount()).alias("gross_revenue"),
             )
         )
-        add_to_totals(self.warehouse.table(LIVE_DAILY_SALES), increments, ["sales_date"], batch_id)
+        totals.add(increments, batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(LIVE_DAILY_SALES).read().select("sales_date", *MEASURES)
 
+    def _record_new_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the pairs of day and order that no earlier batch has counted."""
+        counted = self.warehouse.table(COUNTED_ORDERS)
+        orders = batch.select("sales_date", "order_id").dropna().distinct()
+        if counted.exists():
+            days = batch.agg(F.collect_set("sales_date")).first()[0]
+            earlier = counted.read().where(is_among(F.col("sales_date"), days) & (F.col("batch_id") < batch_id))
+            orders = orders.join(earlier, orders.columns, "left_anti")
+        counted.put_partition(orders, "batch_id", batch_id)
+        return counted.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+
 
 class NetSalesStream(StreamJob):
     """Net sales per day and currency, in which a better version withdraws what an earlier one added.
@@ -109,22 +113,21 @@ class LateLineStream(StreamJob):
         return dated_sales(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        totals = RunningTotals(self.warehouse.table(TIMELINESS), ["sales_date"])
+        if totals.includes(batch_id):
+            return
         # One row per nightly load.
         marks = F.broadcast(marks_before_loads(self._record_loads(batch, batch_id)))
         is_late = (F.datediff("mark", "sales_date") > self.lookback_days).eqNullSafe(True)
-        judged = batch.join(marks, "load_date")
-        increments = judged.groupBy("sales_date").agg(
+        assessed = batch.join(marks, "load_date")
+        increments = assessed.groupBy("sales_date").agg(
             F.count_if(~is_late).alias("on_time_lines"),
             or_zero(money_total(F.when(~is_late, amount()))).alias("on_time_revenue"),
             F.count_if(is_late).alias("late_lines"),
             or_zero(money_total(F.when(is_late, amount()))).alias("late_revenue"),
         )
-        diverted, totals = self.warehouse.table(LATE_LINES), self.warehouse.table(TIMELINESS)
-        side_by_side(
-            self.warehouse.spark,
-            lambda: diverted.put_partition(judged.where(is_late), "batch_id", batch_id),
-            lambda: add_to_totals(totals, increments, ["sales_date"], batch_id),
-        )
+        self.warehouse.table(LATE_LINES).put_partition(assessed.where(is_late), "batch_id", batch_id)
+        totals.add(increments, batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(TIMELINESS).read().drop("batch_id")

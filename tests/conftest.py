@@ -7,11 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
-from tallyhouse.operators.skew import SLICE_ROWS_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, write_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder / "default"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .getOrCreate()
@@ -68,6 +68,5 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make a few rows take the paths of many: keys are hot and no lookup is small."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: "10", BROADCAST_BYTES_SETTING: "0"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
+from tallyhouse.operators.skew import SLICE_ROWS_SETTING
 from tallyhouse.schema import LINE_COLUMNS, LOADED_LINE
 from tallyhouse.sources.tables import SCHEMAS
 
+# Settings under which a few rows take the paths of many: keys are hot and no lookup is small.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "10", BROADCAST_BYTES_SETTING: "0"}
+
 HEADER = ",".join(LINE_COLUMNS)
 PLAIN_LINE = {
     "order_id": 1,

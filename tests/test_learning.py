@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.learning import queries
 from tallyhouse.learning.demand import forecast_units
-from tallyhouse.learning.load_anomalies import judge_loads
+from tallyhouse.learning.load_anomalies import assess_loads
 from tallyhouse.learning.propensities import cancellation_risks, repeat_propensities
 from tallyhouse.learning.segments import segment_customers
 from tallyhouse.models.crosscheck import SALES
@@ -157,6 +157,14 @@ def test_everyone_gets_ten_new_products_or_all_there_are(spark, request, as_if_l
     assert bag(recommended.drop("product_rank")) <= bag(eligible)
 
 
+def test_the_night_that_was_loaded_twice_stands_out(spark, medium_dir):
+    doubled = "SELECT load_date FROM raw_orders GROUP BY ALL HAVING count(*) > 1.5 * count(DISTINCT raw_orders)"
+    loads = queries.unusual_load_detection(spark, medium_dir).collect()
+    found = [(load.load_date,) for load in loads if load.finding == "doubled"]
+    assert found and bag(found) == bag(connect(medium_dir).sql(doubled).fetchall())
+    assert sum(load.unusual for load in loads) < len(loads) / 10
+
+
 def test_planted_odd_loads_are_found_and_no_others(spark):
     def on(day: int):
         return F.col("load_date") == date(2024, 3, day)
@@ -169,8 +177,8 @@ def test_planted_odd_loads_are_found_and_no_others(spark):
         .withColumn("unit_price", F.col("unit_price") * F.when(on(20), 100).otherwise(1))
         .withColumn("load_date", F.when(on(24), date(2024, 3, 25)).otherwise(F.col("load_date")))
     )
-    judged = judge_loads(planted, runs.where(F.col("run_date") != date(2024, 3, 24)))
-    assert {load.load_date: load.finding for load in judged.where("unusual").collect()} == {
+    assessed = assess_loads(planted, runs.where(F.col("run_date") != date(2024, 3, 24)))
+    assert {load.load_date: load.finding for load in assessed.where("unusual").collect()} == {
         date(2024, 3, 5): "doubled",
         date(2024, 3, 8): "missing",
         date(2024, 3, 12): "partial",

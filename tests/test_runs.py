@@ -33,6 +33,9 @@ def test_the_stream_command_catches_up_and_stops(warehouse, tmp_path, capsys):
     assert RawTable(warehouse).read().count() == 1
     assert main(["unused", *location]) == 0
     assert capsys.readouterr().out == ""
+    assert main(["describe", *location]) == 0
+    assert "The write that appended the line" in capsys.readouterr().out
+    assert main(["report", *location]) == 1
 
 
 def test_a_line_too_late_for_the_window_fails_the_run_until_a_full_refresh(warehouse, tmp_path, capsys):

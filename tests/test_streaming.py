@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema import LINE_COLUMNS
 from tallyhouse.sources.tables import read_input
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import crosscheck
 from tallyhouse.streaming.customers import CustomerHistoryStream
 from tallyhouse.streaming.ingest import STREAM_QUARANTINE, IngestStream, LoadMonitorStream
+from tallyhouse.streaming.jobs import RunningTotals
 from tallyhouse.streaming.landing import CsvLanding, LineLanding
 from tallyhouse.streaming.sales import LATE_LINES, DailySalesStream, LateLineStream, NetSalesStream
 from tests.support import HEADER, assert_matches_sql, bag, csv_record, lines, march
@@ -80,6 +81,22 @@ def test_a_load_that_spans_batches_does_not_make_its_own_lines_late(spark, wareh
         job.catch_up(landing.stream())
 
 
+@pytest.mark.parametrize("job_type", [DailySalesStream, LateLineStream])
+def test_a_stop_before_the_totals_and_a_lost_checkpoint(spark, warehouse, monkeypatch, job_type):
+    job = job_type(warehouse)
+    first, second = (job.prepare(lines(spark, {"order_id": 1}, {"order_id": order})) for order in (2, 3))
+    unbroken = job_type(Warehouse.sandbox(spark))
+    for batch_id, batch in enumerate([first, second]):
+        unbroken.apply(batch, batch_id)
+        with monkeypatch.context() as patch:
+            patch.setattr(RunningTotals, "add", lambda *_: None)
+            job.apply(batch, batch_id)
+        job.apply(batch, batch_id)
+    assert bag(job.result()) == bag(unbroken.result())
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        job.apply(first, 0)
+
+
 def test_a_stop_between_partitions_loses_no_customer_version(spark, warehouse, monkeypatch):
     def changes(*days):
         return job.prepare(lines(spark, *({"updated_at": march(day)} for day in days)))
