@@ -1,9 +1,7 @@
 """A table with one row per order line, kept by merging loads into it instead of appending them."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,34 +17,32 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What became of a batch's rows, and the order weeks that were rewritten for them."""
+    """What became of a batch's rows."""
 
     inserted: int
     replaced: int
     ignored: int
     set_aside: int
-    weeks: tuple[date, ...]
 
 
-def merge_lines(table: Table, batch: DataFrame, newer_by: Sequence[str] = ("updated_at",)) -> MergeReport:
-    """Insert a batch's new lines and replace stored ones that it exceeds in ``newer_by``.
+def merge_lines(table: Table, batch: DataFrame) -> MergeReport:
+    """Insert a batch's new lines and replace those stored with an earlier ``updated_at``.
 
     Rows without a full line key or ``updated_at`` are set aside. The table is partitioned by
     ``order_week``, which a line never leaves, so weeks that the batch does not touch are neither
     read nor written. Merging a batch again changes nothing, and completes a merge that stopped.
     """
     usable = ~any_null(VERSION_KEY)
-    offered, set_aside, weeks = batch.agg(
-        F.count_if(usable), F.count_if(~usable), F.collect_set(F.when(usable, week_of("order_ts")))
-    ).first()
+    rows_per_week = dict(batch.groupBy(F.when(usable, week_of("order_ts"))).count().collect())
+    set_aside = rows_per_week.pop(None, 0)
 
     incoming = latest_versions(batch.where(usable))
     if table.exists():
-        stored = table.read().where(is_among(F.col("order_week"), weeks)).select(*batch.columns)
+        stored = table.read().where(is_among(F.col("order_week"), rows_per_week)).select(*batch.columns)
     else:
         stored = incoming.limit(0)
     changes = Observation()
-    merged = _prefer_newer(stored, incoming, newer_by).observe(
+    merged = _prefer_newer(stored, incoming).observe(
         changes, F.count_if("inserted").alias("inserted"), F.count_if("replaced").alias("replaced")
     )
     table.replace_partitions(
@@ -54,29 +50,18 @@ def merge_lines(table: Table, batch: DataFrame, newer_by: Sequence[str] = ("upda
     )
 
     inserted, replaced = changes.get["inserted"], changes.get["replaced"]
-    ignored = offered - inserted - replaced
-    logger.info(
-        "Merged into %s: %d rows inserted, %d replaced, %d ignored, %d set aside",
-        *(table.name, inserted, replaced, ignored, set_aside),
-    )
-    return MergeReport(inserted, replaced, ignored, set_aside, tuple(sorted(weeks)))
+    ignored = sum(rows_per_week.values()) - inserted - replaced
+    report = MergeReport(inserted, replaced, ignored, set_aside)
+    logger.info("Merged into %s: %s", table.name, report)
+    return report
 
 
-def _prefer_newer(stored: DataFrame, incoming: DataFrame, newer_by: Sequence[str]) -> DataFrame:
+def _prefer_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     values = [name for name in incoming.columns if name not in LINE_KEY]
     paired = stored.select(*LINE_KEY, F.struct(*values).alias("old")).join(
         incoming.select(*LINE_KEY, F.struct(*values).alias("new")), list(LINE_KEY), "full"
     )
-    old, new = F.col("old"), F.col("new")
-    inserted = old.isNull()
-    replaced = ~inserted & (
-        F.struct(*(new[name].alias(name) for name in newer_by))
-        > F.struct(*(old[name].alias(name) for name in newer_by))
-    )
-    return paired.withColumns(
-        {
-            "inserted": inserted,
-            "replaced": replaced,
-            "winner": F.when(inserted | replaced, new).otherwise(old),
-        }
-    ).select(*LINE_KEY, "winner.*", "inserted", "replaced")
+    inserted, replaced = F.col("old").isNull(), F.col("new.updated_at") > F.col("old.updated_at")
+    winner = F.when(inserted | replaced, F.col("new")).otherwise(F.col("old"))
+    outcome = {"inserted": inserted, "replaced": replaced, "winner": winner}
+    return paired.withColumns(outcome).select(*LINE_KEY, "winner.*", "inserted", "replaced")

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import is_among
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
@@ -55,6 +56,27 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
+@dataclass(frozen=True)
+class BatchLedger:
+    """One batch's view of a table to which every batch adds a partition of rows with a ``sales_date``."""
+
+    table: Table
+    batch_id: int
+
+    def earlier_on_days_of(self, rows: DataFrame, day: Column) -> DataFrame:
+        """What earlier batches recorded for any ``day`` of ``rows``, in the columns of ``rows``."""
+        if not self.table.exists():
+            return rows.limit(0)
+        days = [value for (value,) in rows.select(day).distinct().collect()]
+        earlier = self.table.read().where(F.col("batch_id") < self.batch_id)
+        return earlier.where(is_among(F.col("sales_date"), days)).select(*rows.columns)
+
+    def record(self, rows: DataFrame) -> DataFrame:
+        """Store this batch's rows in place of any from an earlier attempt, and return them as stored."""
+        self.table.put_partition(rows, "batch_id", self.batch_id)
+        return self.table.read().where(F.col("batch_id") == self.batch_id).drop("batch_id")
+
+
 @dataclass(frozen=True)
 class RunningTotals:
     """A table of sums by key whose rows are published together with the last batch they include.

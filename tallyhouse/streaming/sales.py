@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lines import is_completed
 from tallyhouse.functions.money import amount, money_total, or_zero
-from tallyhouse.functions.times import is_among, week_of
-from tallyhouse.models.current_lines import merge_lines
+from tallyhouse.functions.times import day_of
 from tallyhouse.models.daily_sales import LOOKBACK_DAYS, MEASURES
 from tallyhouse.models.lines import dated_sales
 from tallyhouse.reports.late_data import marks_before_loads
-from tallyhouse.schema import LINE_COLUMNS, VERSION_ORDER
+from tallyhouse.schema import LINE_KEY, VERSION_KEY, VERSION_ORDER
 from tallyhouse.sources.warehouse import Relation, Warehouse
-from tallyhouse.streaming.jobs import RunningTotals, StreamJob
+from tallyhouse.streaming.jobs import BatchLedger, RunningTotals, StreamJob
 
 LIVE_DAILY_SALES = Relation("marts", "live_daily_sales", "Completed sales per day, from the stream")
 COUNTED_ORDERS = Relation(
@@ -20,7 +20,9 @@ COUNTED_ORDERS = Relation(
 LIVE_NET_SALES = Relation(
     "marts", "live_net_sales", "Sales per day and currency from the current version of each line"
 )
-LIVE_LINES = Relation("intermediate", "live_lines", "The best version so far of every streamed line")
+LEADING_VERSIONS = Relation(
+    "intermediate", "leading_versions", "Each line version that was the best so far when it arrived"
+)
 TIMELINESS = Relation("marts", "sales_timeliness", "Lines and revenue per day, on time and late")
 LATE_LINES = Relation("intermediate", "late_lines", "Lines that missed the late-data window")
 LOAD_MARKS = Relation("intermediate", "load_marks", "The newest sales day of every load")
@@ -55,45 +57,60 @@ class DailySalesStream(StreamJob):
 
     def _record_new_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the pairs of day and order that no earlier batch has counted."""
-        counted = self.warehouse.table(COUNTED_ORDERS)
-        orders = batch.select("sales_date", "order_id").dropna().distinct()
-        if counted.exists():
-            days = batch.agg(F.collect_set("sales_date")).first()[0]
-            earlier = counted.read().where(is_among(F.col("sales_date"), days) & (F.col("batch_id") < batch_id))
-            orders = orders.join(earlier, orders.columns, "left_anti")
-        counted.put_partition(orders, "batch_id", batch_id)
-        return counted.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        ledger = BatchLedger(self.warehouse.table(COUNTED_ORDERS), batch_id)
+        orders = batch.select("sales_date", "order_id").dropna()
+        counted = ledger.earlier_on_days_of(orders, F.col("sales_date"))
+        return ledger.record(orders.distinct().join(counted, orders.columns, "left_anti"))
 
 
 class NetSalesStream(StreamJob):
     """Net sales per day and currency, in which a better version withdraws what an earlier one added.
 
-    The weeks that a batch touches are totalled afresh from their current lines.
+    Versions that take the lead are only ever appended, so no stored line is written twice.
     """
 
     name = "net_sales"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*LINE_COLUMNS)
+        version = F.struct(*VERSION_ORDER).alias("version")
+        return stream.dropna(subset=list(VERSION_KEY)).select(*LINE_KEY, version)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines, totals = self.warehouse.table(LIVE_LINES), self.warehouse.table(LIVE_NET_SALES)
-        weeks = merge_lines(lines, batch, newer_by=VERSION_ORDER).weeks
-        rows = (
-            dated_sales(lines.read().where(is_among(F.col("order_week"), weeks)))
-            .groupBy("sales_date", "currency")
+        totals = RunningTotals(self.warehouse.table(LIVE_NET_SALES), ["sales_date", "currency"])
+        if totals.includes(batch_id):
+            return
+        signed = F.create_map(F.lit(1), "version", F.lit(-1), "displaced")
+        sign = F.col("sign")
+        increments = (
+            self._record_leading_versions(batch, batch_id)
+            .select("sales_date", F.explode(signed).alias("sign", "line"))
+            .select("sales_date", "sign", "line.*")
+            .where(is_completed())
+            .groupBy(*totals.keys)
             .agg(
-                F.count("*").alias("lines"),
-                or_zero(F.sum("quantity")).alias("units_sold"),
-                or_zero(money_total(amount())).alias("net_revenue"),
+                F.sum(sign).alias("lines"),
+                or_zero(F.sum(sign * F.col("quantity").cast("bigint"))).alias("units_sold"),
+                or_zero(money_total(sign * amount())).alias("net_revenue"),
             )
         )
-        if totals.exists():
-            rows = rows.unionByName(totals.read().where(~is_among(week_of("sales_date"), weeks)))
-        totals.replace(rows)
+        totals.add(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LIVE_NET_SALES).read()
+        return self.warehouse.table(LIVE_NET_SALES).read().where(F.col("lines") > 0).drop("batch_id")
+
+    def _record_leading_versions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return each ``version`` that beats all before it, with the one it ``displaced``."""
+        ledger = BatchLedger(self.warehouse.table(LEADING_VERSIONS), batch_id)
+        best = batch.groupBy(*LINE_KEY).agg(F.max("version").alias("version"))
+        rivals = ledger.earlier_on_days_of(batch, day_of("order_ts")).withColumnRenamed("version", "rival")
+        displaced = F.col("displaced")
+        return ledger.record(
+            best.join(rivals, list(LINE_KEY), "left")
+            .groupBy(*LINE_KEY)
+            .agg(F.max("version").alias("version"), F.max("rival").alias("displaced"))
+            .where(displaced.isNull() | (F.col("version") > displaced))
+            .withColumn("sales_date", day_of("order_ts"))
+        )
 
 
 class LateLineStream(StreamJob):

@@ -125,8 +125,7 @@ def test_a_merge_accounts_for_every_row_and_leaves_other_weeks_alone(spark, ware
         {"order_id": 3},
         {"order_id": None},
     )
-    week = (date(2024, 2, 26),)
-    assert merge_lines(table, batch) == MergeReport(inserted=1, replaced=1, ignored=2, set_aside=1, weeks=week)
-    assert merge_lines(table, batch) == MergeReport(inserted=0, replaced=0, ignored=4, set_aside=1, weeks=week)
+    assert merge_lines(table, batch) == MergeReport(inserted=1, replaced=1, ignored=2, set_aside=1)
+    assert merge_lines(table, batch) == MergeReport(inserted=0, replaced=0, ignored=4, set_aside=1)
     assert bag(table.read().select("order_id", "country")) == bag([(1, None), (2, "US"), (3, "US"), (9, "US")])
     assert other_week and other_week <= set(table.read().inputFiles())

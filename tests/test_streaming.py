@@ -81,7 +81,7 @@ def test_a_load_that_spans_batches_does_not_make_its_own_lines_late(spark, wareh
         job.catch_up(landing.stream())
 
 
-@pytest.mark.parametrize("job_type", [DailySalesStream, LateLineStream])
+@pytest.mark.parametrize("job_type", [DailySalesStream, NetSalesStream, LateLineStream])
 def test_a_stop_before_the_totals_and_a_lost_checkpoint(spark, warehouse, monkeypatch, job_type):
     job = job_type(warehouse)
     first, second = (job.prepare(lines(spark, {"order_id": 1}, {"order_id": order})) for order in (2, 3))
