@@ -1,47 +1,93 @@
-"""Products that are often bought together."""
+"""Products that are often bought together.
+
+Sets grow one product at a time by count distribution (Agrawal and Shafer, "Parallel Mining of
+Association Rules", 1996): every task counts, in its own baskets, the extensions of the frequent
+sets found so far, and only those counts are shuffled. MLlib's FP-growth is not used, because a
+single basket with a few hundred frequent products overflows its stack.
+"""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from itertools import islice
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import usual_task_count
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.scratch import materialize_and_measure
+from tallyhouse.scratch import materialize
+
+# The counters that a task holds at once, 32 MB. More sets than fit are extended in further passes.
+_COUNTERS_PER_PASS = 4_000_000
 
 
 def product_sets(completed: DataFrame, min_support: float = 0.001, min_baskets: int = 3) -> DataFrame:
     """Every set of two or more products found in ``min_baskets`` and ``min_support`` of the orders.
 
-    A product on fewer lines than that cannot be in such a set and is left out of the baskets. This
-    bounds a basket, however large its order, by the mean lines per order over ``min_support``.
+    A product on fewer lines than that cannot be in such a set and is left out of the baskets. At
+    most the mean lines per order over ``min_support`` remain, however many orders there are.
     """
     items = completed.select("order_id", "product_id").dropna()
     all_baskets = items.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
 
-    frequent = items.groupBy("product_id").count().where(F.col("count") >= needed).drop("count")
-    baskets, measured = materialize_and_measure(
-        Lookup.of(frequent, ["product_id"])
-        .join_to(items, "left_semi")
+    common = Lookup.of(items.groupBy("product_id").count().where(F.col("count") >= needed), ["product_id"])
+    products = np.sort(common.rows.toArrow()["product_id"].to_numpy())
+    baskets = materialize(
+        common.join_to(items, "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items"),
-        baskets=F.count("*"),
+        .agg(F.collect_set("product_id").alias("products"))
+        .where(F.size("products") >= 2)
+        .select("products")
     )
-    if measured["baskets"] < needed:
-        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # FPGrowth rounds its share up to a count, so aim between two counts.
-        share = (needed - 0.5) / measured["baskets"]
-        tasks = usual_task_count(completed.sparkSession)
-        found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return found.where(F.size("items") >= 2).select(
-        F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("product_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+
+    found = [common.rows.select(F.array("product_id").alias("products"), F.col("count").alias("baskets"))]
+    to_extend = list(found)
+    while to_extend:
+        for sets in _in_portions(to_extend.pop(), _COUNTERS_PER_PASS // (len(products) + 1) + 1):
+            extended = materialize(_count_extensions(baskets, sets, products).where(F.col("baskets") >= needed))
+            found.append(extended)
+            to_extend.append(extended)
+
+    return (
+        reduce(DataFrame.unionByName, found)
+        .where(F.size("products") >= 2)
+        .select(
+            F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
+            F.size("products").alias("set_size"),
+            "baskets",
+            (F.col("baskets") / all_baskets).alias("support"),
+        )
     )
+
+
+def _in_portions(sets: DataFrame, size: int) -> Iterator[np.ndarray]:
+    """Equally long sets as matrices of at most ``size`` rows."""
+    remaining = (row.products for row in sets.toLocalIterator())
+    while portion := list(islice(remaining, size)):
+        yield np.array(portion)
+
+
+def _count_extensions(baskets: DataFrame, sets: np.ndarray, products: np.ndarray) -> DataFrame:
+    """The baskets that hold each of the ascending ``sets`` together with a higher one of ``products``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(sets), len(products)), np.int64)
+        for batch in batches:
+            contents = batch["products"]
+            holds = np.zeros((len(contents), len(products)), bool)
+            holds[contents.value_parent_indices(), products.searchsorted(contents.flatten())] = True
+            held_by = holds.T.copy()
+            for set_counts, members in zip(counts, products.searchsorted(sets)):
+                higher = slice(members[-1] + 1, None)
+                set_counts[higher] += holds[held_by[members].all(axis=0), higher].sum(axis=0)
+        of_set, added = counts.nonzero()
+        extended = np.column_stack([sets[of_set], products[added]])
+        as_lists = pa.FixedSizeListArray.from_arrays(extended.ravel(), extended.shape[1])
+        yield pa.record_batch({"products": as_lists.cast(pa.list_(pa.int64())), "baskets": counts[of_set, added]})
+
+    counted = baskets.mapInArrow(count, "products array<bigint>, baskets bigint")
+    return counted.groupBy("products").agg(F.sum("baskets").alias("baskets"))
