@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tallyhouse.learning import queries
 from tallyhouse.learning.demand import forecast_units
 from tallyhouse.learning.load_anomalies import assess_loads
+from tallyhouse.learning.logistic import learn_probability
 from tallyhouse.learning.propensities import cancellation_risks, repeat_propensities
 from tallyhouse.learning.segments import segment_customers
 from tallyhouse.models.crosscheck import SALES
 from tallyhouse.models.lines import dated_sales
 from tallyhouse.sources.synthetic import synthetic_lines
 from tallyhouse.sources.tables import read_input
-from tests.support import bag, connect, lines, march
+from tests.support import bag, connect, frame, lines, march
 
 MARCH = date(2024, 3, 1)
 PURCHASES = f"""
@@ -84,6 +85,23 @@ def test_awkward_rows_all_get_their_outcome_and_a_probability(spark, awkward_dir
     assert scored and all(0 <= probability <= 1 for _, _, probability in scored)
 
 
+@pytest.mark.parametrize(
+    "examples",
+    [
+        [(0, False), (1, True)],
+        [(0, False)] * 5000 + [(1, True)] * 5000,
+        [(0, False), (0, True), (1, False), (1, True)],
+        [(0, False), (None, False), (1, False)],
+    ],
+    ids=["two rows", "separable", "no signal", "one outcome"],
+)
+def test_degenerate_examples_still_give_probabilities(spark, examples):
+    rows = frame(spark, "x int, hit boolean", examples)
+    probability = learn_probability(rows, {"x": F.col("x"), "same_x": F.col("x"), "constant": F.lit(1)}, "hit")
+    low, high = rows.agg(F.min(probability), F.max(probability)).first()
+    assert 0 < low <= high < 1
+
+
 def test_the_forecast_beats_last_week_and_a_flat_level(spark, medium_dir):
     database = connect(medium_dir)
     database.register("forecast", queries.product_demand_forecast(spark, medium_dir).toArrow())
