@@ -1,9 +1,5 @@
 """Expressions over the columns of an order line."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +15,3 @@ def market_currency(country: Column) -> Column:
     """The currency that a country sells in; null for a country that is not a market."""
     entries = (F.lit(text) for market in MARKET_CURRENCIES.items() for text in market)
     return F.try_element_at(F.create_map(*entries), country)
-
-
-def any_null(names: Iterable[str]) -> Column:
-    """Whether at least one of the named columns is null."""
-    return reduce(or_, (F.col(name).isNull() for name in names))

@@ -17,11 +17,6 @@ def money_total(value: Column | str) -> Column:
     return F.sum(value).cast(MONEY)
 
 
-def or_zero(total: Column) -> Column:
-    """Zero in place of the null that a sum over no values gives."""
-    return F.coalesce(total, F.lit(0))
-
-
 def strict_cast(value: Column, data_type: DataType, name: str) -> Column:
     """A cast that fails the job on overflow, also where the session would give null."""
     problem = F.concat(F.lit(f"{name} does not fit {data_type.simpleString()}: "), value.cast("string"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tallyhouse.functions.nulls import empty_to_null
 from tallyhouse.functions.times import from_epoch_seconds
 
 # Just wide enough for every readable number. With a digit more, Spark would round away the last
@@ -28,11 +29,6 @@ def _whole_field(pattern: str) -> str:
     return rf"\A *{pattern} *\z"
 
 
-def empty_to_null(text: Column) -> Column:
-    """Null for the empty string; any other text, ``NA`` included, is a value."""
-    return F.nullif(text, F.lit(""))
-
-
 def parse_number(text: Column) -> Column:
     """The exact value of a plain decimal numeral: ``3``, ``+3``, ``03`` and ``3.0`` are equal."""
     return F.when(text.rlike(_whole_field(_NUMBER)), text.try_cast(EXACT_NUMBER))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amount, money_total, or_zero
+from tallyhouse.functions.money import amount, money_total
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.times import first_midnight_from, month_of
 from tallyhouse.models.customers import ATTRIBUTES
 from tallyhouse.operators.coverage import coverage_changes

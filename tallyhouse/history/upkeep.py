@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lines import any_null
+from tallyhouse.functions.nulls import any_null
 from tallyhouse.models.customers import ATTRIBUTES, customer_dimension
 from tallyhouse.operators.dedup import greatest_per_key
 from tallyhouse.operators.periods import chain_periods, is_proper_period, merge_periods

@@ -1,17 +1,16 @@
-"""What an order line must look like to be stored: which columns, and which values in them.
-
-The larger expressions are cached, because building one takes thousands of calls into the JVM.
-"""
+"""What an order line must look like to be stored: which columns, and which values in them."""
 
 from collections.abc import Iterable
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.functions.parsing import EXACT_NUMBER, empty_to_null, parse_number, parse_time
+from tallyhouse.functions.caching import cached_expression
+from tallyhouse.functions.nulls import empty_to_null
+from tallyhouse.functions.parsing import EXACT_NUMBER, parse_number, parse_time
 from tallyhouse.schema import LINE_COLUMNS, MEASURE_COLUMNS, ORDER_LINE, TEXT_LENGTHS, TIME_COLUMNS
 
 
@@ -53,13 +52,13 @@ def to_stored_types(parsed: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@cached_expression
 def is_unfit(*names: str) -> Column:
     """Whether any of the named parsed columns, by default all, cannot be stored. Never null."""
     return ~reduce(and_, map(_fits, names or LINE_COLUMNS)).eqNullSafe(True)
 
 
-@cache
+@cached_expression
 def line_errors() -> Column:
     """A parsed line's broken rules as text, such as ``quantity not_whole``; null if it is valid."""
     absent = F.lit("missing or unreadable")
@@ -87,7 +86,7 @@ def contract_violations(records: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@cached_expression
 def _parsed(name: str, is_text: bool) -> Column:
     field = F.col(name)
     if name in TEXT_LENGTHS:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
-from tallyhouse.functions.lines import any_null
+from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.parsing import TimeFormat, parse_time_in, time_form
 from tallyhouse.ingest.contract import is_unfit, missing_columns, parse_records, to_stored_types
 from tallyhouse.operators.joins import join_around_hot_keys, on_same_days

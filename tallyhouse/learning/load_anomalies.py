@@ -7,8 +7,7 @@ medians, which the odd loads cannot drag along. From there on the rows are bound
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lines import any_null
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.nulls import any_null, or_zero
 from tallyhouse.schema import LINE_COLUMNS, MARKET_CURRENCIES, STATUSES
 from tallyhouse.scratch import materialize
 

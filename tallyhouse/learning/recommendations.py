@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.windows import SlicedWindow
@@ -32,10 +32,10 @@ def recommend(purchases: DataFrame, count: int = 10, groups: int = 64, sweeps: i
     # Skipping owned products pushes a customer no further down a chart than they own products. The
     # overall chart is needed only where the group's is shorter than that.
     depth = F.col("products") + count
-    lengths = charts.rows.groupBy(F.col("chart").alias("taste")).agg(F.max("place").alias("length"))
+    one_per_group = charts.rows.groupBy(F.col("chart").alias("taste")).agg(F.max("place").alias("length"))
     overall = F.when(~(F.col("length") >= depth).eqNullSafe(True), _EVERYONE)
     places = (
-        customers.rows.join(F.broadcast(lengths), "taste", "left")
+        customers.rows.join(F.broadcast(one_per_group), "taste", "left")
         .withColumn("chart", F.explode(F.array_compact(F.array("taste", overall))))
         .select("customer_id", "chart", F.explode(F.sequence(F.lit(1), depth)).alias("place"))
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lines import any_null
+from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.times import is_among, week_of
 from tallyhouse.models.lines import latest_versions
 from tallyhouse.schema import LINE_KEY, VERSION_KEY

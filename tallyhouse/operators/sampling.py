@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import usual_task_count
 from tallyhouse.functions.draws import Draws
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.operators.windows import SlicedWindow
 from tallyhouse.scratch import materialize_and_measure
 

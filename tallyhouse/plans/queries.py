@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.ingest.loading import ingest
 from tallyhouse.models.relations import DAILY_SALES

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import market_currency
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.ranking import lower_medians
 from tallyhouse.quality.fact_gate import RECENT_DAYS

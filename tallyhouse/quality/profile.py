@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from tallyhouse.functions.lines import any_null
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.nulls import any_null, or_zero
 from tallyhouse.operators.dedup import collapse_copies
 from tallyhouse.sources.warehouse import Table
 

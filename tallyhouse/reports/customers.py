@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amount, money_total, or_zero
+from tallyhouse.functions.money import amount, money_total
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.times import week_of
 from tallyhouse.operators.ranking import with_descending_rank
 from tallyhouse.scratch import materialize

@@ -1,12 +1,13 @@
 """How late lines arrive and what that does to the daily fact.
 
-The windows here run over loads, runs or days, so none holds more rows than the calendar has dates.
+The windows and broadcasts here hold one row per load, run or day, so the calendar bounds them.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amount, money_total, or_zero
+from tallyhouse.functions.money import amount, money_total
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.models.daily_sales import LOOKBACK_DAYS, MEASURES, daily_sales
 from tallyhouse.operators.windows import earlier_rows
 from tallyhouse.scratch import materialize

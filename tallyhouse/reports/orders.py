@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import is_completed
-from tallyhouse.functions.money import amount, money_total, or_zero
+from tallyhouse.functions.money import amount, money_total
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.times import day_of, seconds_between
 from tallyhouse.models.lines import latest_versions
 from tallyhouse.operators.windows import SlicedWindow, earlier_rows

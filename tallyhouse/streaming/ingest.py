@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.lines import any_null
+from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.times import day_of, is_among
 from tallyhouse.ingest.cleaning import filter_reason
 from tallyhouse.ingest.contract import line_errors, parse_records, to_stored_types
