@@ -126,16 +126,23 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert {file.startswith(folder) for file in materialize(spark.range(3)).inputFiles()} == {True}
 
 
-def cluster_session(warehouse_dir):
+def unconfigured_session(master, warehouse_dir):
     session = Mock(conf={"spark.sql.warehouse.dir": warehouse_dir})
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
+def test_a_single_machine_falls_back_to_a_temporary_folder():
+    session = unconfigured_session("local[2]", "file:/tables")
+    shared_root(session)
+    (folder,) = session.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
+
+
 def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
-    session = cluster_session("hdfs:/tables")
+    session = unconfigured_session("yarn", "hdfs:/tables")
     shared_root(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:/tables/checkpoints")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster_session("file:/tables"))
+        shared_root(unconfigured_session("yarn", "file:/tables"))
