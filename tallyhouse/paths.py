@@ -17,6 +17,16 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file at ``path``, where none may exist yet."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder matches ``path``, which may be a glob pattern."""
     file_system, location = _resolve(spark, path)
