@@ -19,6 +19,8 @@ from tallyhouse.llm.corpus import unused_name, whole_text
 SAMPLES = 64
 # Two different samples agree by chance once in 65,536 times.
 _SAMPLE_BYTES = 2
+# The least a is exponential with the total weight as its rate, so it exceeds this over that total once in 10 ** 9.
+_HOPELESS = 21
 
 
 def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
@@ -41,18 +43,23 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sample
         "row",
         F.get(terms, "start").alias("term"),
         (F.get("edges", F.col("run") + 1) - F.col("start")).alias("weight"),
+        size.alias("words"),
     )
-    signed = fingerprint_weights(weighted, ["row"], samples)
+    signed = fingerprint_weights(weighted, ["row"], samples, total="words")
     return signed.select(*(F.col("row")[name].alias(name) for name in keys), "fingerprint")
 
 
-def fingerprint_weights(weighted: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
+def fingerprint_weights(
+    weighted: DataFrame, keys: Sequence[str], samples: int = SAMPLES, total: str | None = None
+) -> DataFrame:
     """The keys and a binary fingerprint, from rows of a term and its weight, one row per key and term.
 
     Weights may be any real numbers, such as TF-IDF. A term whose weight is null or not positive is absent.
+    ``total`` may name a column with the sum of the key's weights, which spares most of the logarithms.
     """
-    weight = F.col("weight").cast("double")
-    present = weighted.select(*keys, F.xxhash64("term").alias("term"), F.when(weight > 0, weight).alias("weight"))
+    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
+    reach = F.lit(1.0) if total is None else _HOPELESS * weight / F.col(total)
+    present = weighted.select(*keys, F.xxhash64("term").alias("term"), weight.alias("weight"), reach.alias("reach"))
     least = F.array(*(F.min(F.expr(_sample_value(sample))) for sample in range(samples)))
     digits = 2 * _SAMPLE_BYTES
 
@@ -77,10 +84,12 @@ def _sample_value(sample: int) -> str:
     The gamma variables are built from exponential ones: c = e1 + e2, r * (1 - b) = ln(c / e1) and
     r * b = e3. That is the same joint distribution, and it gives a = e1 * exp(-r * t). At weight 1, which
     most words have, t is 0 and the value is just the uniform draw behind e1, with no logarithm to take.
+    At any weight a is at least u1 * u3 / w, which shows for most terms that they are out of reach.
     """
     hashes = (f"xxhash64(term ^ {3 * sample + draw}L)" for draw in range(3))
     u1, u2, u3 = (f"((shiftrightunsigned({bits}, 12) + 0.5D) * {2**-52}D)" for bits in hashes)
     e1, e2 = f"(-log1p(-{u1}))", f"(-ln({u2}))"
     exp_of_r = f"((1 + {e2} / {e1}) / {u3})"
     t = f"floor(ln(weight / {u3}) / ln({exp_of_r}))"
-    return f"if(weight = 1, {u1}, -expm1(-{e1} * pow({exp_of_r}, -{t})))"
+    value = f"-expm1(-{e1} * pow({exp_of_r}, -{t}))"
+    return f"CASE WHEN weight = 1 THEN {u1} WHEN {u1} * {u3} <= reach THEN {value} END"
