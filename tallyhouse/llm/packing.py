@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, pack
-from tallyhouse.llm.subwords import tokenizer_speller
+from tallyhouse.llm.subwords import Speller, tokenizer_speller
 from tallyhouse.llm.tasks import map_batches, slices, text_bytes
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.joins import Lookup
@@ -67,8 +67,10 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     sizes = longest >> np.arange(longest.bit_length())
     made = np.zeros(len(sizes), np.int64)
+    speller = tokenizer_speller(tokenizer_path)
+    marks = _detachable_marks(speller)
     for docs in slices(batches, "text"):
-        ids, bounds = tokenizer_speller(tokenizer_path).spell(Words.of(docs["text"], keep_case=True))
+        ids, bounds = speller.spell(Words.of(docs["text"], keep_case=True, marks=marks))
         ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
 
         counts = totals[:, None] // sizes
@@ -86,3 +88,10 @@ def _cut(
             "rank": made[bucket] + seen[np.arange(len(doc)), bucket] - 1,
         })
         made += seen[-1]
+
+
+def _detachable_marks(speller: Speller) -> bytes:
+    """The common marks, if the tokenizer parts them from a word anyway. Without them fewer words are distinct."""
+    marks, probe = b".,", pa.array([b"words. Yes, it's done..., e.g. this,"])
+    whole, apart = (speller.spell(Words.of(probe, keep_case=True, marks=cut))[0] for cut in (b"", marks))
+    return marks if np.array_equal(whole, apart) else b""

@@ -25,14 +25,22 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> "Words":
-        """Split UTF-8 ``texts`` at the given ASCII bytes, lower-casing A to Z unless told not to."""
+    def of(
+        cls, texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False, marks: bytes = b""
+    ) -> "Words":
+        """Split UTF-8 ``texts`` at the given ASCII bytes, lower-casing A to Z unless told not to.
+
+        Any of ``marks`` that follows a letter from a to z starts a new word.
+        """
         data, text_bounds = unpack(texts)
         raw = data.tobytes()
         inside = np.frombuffer(raw.translate(bytes(code not in separators for code in range(256))), bool)
         continues = np.zeros(len(raw) + 1, bool)
         np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])
         continues[text_bounds] = False
+        for mark in marks:
+            at = np.flatnonzero(data == mark)
+            continues[at[(data[at - 1] >= ord("a")) & (data[at - 1] <= ord("z"))]] = False
         starts, lasts = np.flatnonzero(inside > continues[:-1]), np.flatnonzero(inside > continues[1:])
 
         letters = np.frombuffer(raw.translate(None if keep_case else _LOWER_CASE, separators), np.uint8)

@@ -52,7 +52,7 @@ def test_remembered_words_give_the_tokenizers_ids(monkeypatch, memory):
     @given(TEXTS)
     def compare(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert rows(*speller.spell(Words.of(utf8(texts), keep_case=True))) == expected
+        assert rows(*speller.spell(Words.of(utf8(texts), keep_case=True, marks=b".,"))) == expected
 
     compare()
 
