@@ -8,9 +8,10 @@ windows, so the windows are views of one array. With a single head, the query an
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
+from math import log, prod
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 from tallyhouse.llm.arrays import bounds_of, ranges
 
@@ -20,7 +21,8 @@ INPUTS = 1024
 OUTPUTS = 32
 
 _BLOCKS_PER_STEP = 256
-_LARGEST_LOGIT = 30
+_BITS = 1 / log(2)
+_LARGEST_LOGIT = 30 * _BITS
 _SHAPES = {
     "embedding": (INPUTS, WIDTH),
     "query_key": (WIDTH, WIDTH),
@@ -33,6 +35,7 @@ _SHAPES = {
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 _VISIBLE = _DISTANCE >= 0
 _ONES = np.ones(2 * STRIDE, np.float32)
+_PAIRS = np.arange(INPUTS * WIDTH // 2).reshape(INPUTS, -1)
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,7 @@ def log_probabilities(weights: np.ndarray, blocks: Blocks) -> np.ndarray:
 
 def gradient(weights: np.ndarray, blocks: Blocks) -> np.ndarray:
     """The gradient of the mean negative log probability of the tokens."""
-    return _Pass(_layers(weights), blocks).gradient()
+    return _Pass(_layers(weights), blocks).gradient() / int(np.count_nonzero(blocks.is_token))
 
 
 class Adam:
@@ -119,69 +122,90 @@ def _layers(weights: np.ndarray) -> dict[str, np.ndarray]:
     return layers
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _two_to_the(logits: np.ndarray) -> np.ndarray:
+    # Looking is cheaper than clipping, which is hardly ever needed.
+    if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
+        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    return np.exp2(logits, out=logits)
 
 
-def _by_block(rows: np.ndarray) -> np.ndarray:
-    return rows.reshape(-1, STRIDE, rows.shape[-1])
+def _totals(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each token's values."""
+    return (blocks.reshape(-1, len(weights)) @ weights).reshape(-1, STRIDE, 1)
 
 
-def _by_token(blocks: np.ndarray) -> np.ndarray:
-    return blocks.reshape(-1, blocks.shape[-1])
+def _add_by_row(inputs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """The slopes summed per embedding row. Read as complex numbers, they are scattered two at a time."""
+    pairs = slopes.view(np.result_type(slopes, np.complex64))
+    sums = np.zeros(_PAIRS.size, pairs.dtype)
+    np.add.at(sums, _PAIRS.take(inputs, axis=0).ravel(), pairs.ravel())
+    return sums.view(slopes.dtype)
 
 
 class _Pass:
-    """One forward pass over a batch of windows, keeping what the backward pass needs."""
+    """One forward pass over a batch of windows, keeping what the backward pass needs.
+
+    The layout follows what is fast in NumPy: products are taken block by block and never against a transposed
+    view, powers are of two, and the division of each softmax is applied to its much smaller result.
+    """
 
     def __init__(self, layers: dict[str, np.ndarray], blocks: Blocks) -> None:
         self.layers, self.blocks = layers, blocks
         embedded = layers["embedding"].take(blocks.inputs, axis=0)
-        windows = (len(blocks.targets), 2 * STRIDE, WIDTH)
-        self.keys = np.lib.stride_tricks.as_strided(embedded, windows, embedded.strides, writeable=False)
-        self.own = _by_token(embedded[1:])
-        self.queries = _by_block(self.own @ layers["query_key"])
-
-        self.attention = _exponentiate(self.queries @ self.keys.mT)
-        self.attention *= _exponentiate(layers["distance_bias"][_DISTANCE]) * _VISIBLE
+        across, count = (embedded * _BITS).reshape(-1, WIDTH).T.copy(), len(blocks.targets)
+        self.own = embedded[1:]
+        self.keys = as_strided(embedded, (count, 2 * STRIDE, WIDTH), embedded.strides)
+        self.keys_across = as_strided(across, (count, WIDTH, 2 * STRIDE), (STRIDE * across.itemsize, *across.strides))
+
+        self.queries = (layers["embedding"] @ layers["query_key"]).take(blocks.inputs[1:], axis=0)
+        self.attention = _two_to_the(self.queries @ self.keys_across)
+        self.attention *= _two_to_the(layers["distance_bias"] * _BITS)[_DISTANCE] * _VISIBLE
         self.attention[blocks.opens_text, :, :STRIDE] = 0
-        self.attention *= (1 / (_by_token(self.attention) @ _ONES)).reshape(-1, STRIDE, 1)
-        self.context = _by_token(self.attention @ self.keys)
-        self.hidden = self.own + self.context @ layers["value"]
+        self.scale = np.repeat(1 / _totals(self.attention, _ONES), WIDTH, axis=2)
+        self.context = self.attention @ self.keys
+        self.context *= self.scale
+        self.hidden = self.context @ layers["value"]
+        self.hidden += self.own
 
-        self.odds = _exponentiate(layers["output"] @ self.hidden.T + layers["output_bias"])
-        self.total_odds = self.odds.sum(axis=0)
-        self.chosen = blocks.targets.ravel() * len(self.own) + np.arange(len(self.own))
+        self.odds = _two_to_the(self.hidden @ (layers["output"] * _BITS).T.copy())
+        self.prior_odds = _two_to_the(layers["output_bias"][:, 0] * _BITS)
+        self.total_odds = _totals(self.odds, self.prior_odds)
+        self.chosen = np.arange(0, self.odds.size, OUTPUTS) + blocks.targets.ravel()
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self.odds.take(self.chosen) / self.total_odds)[self.blocks.is_token.ravel()]
+        odds = self.odds.take(self.chosen) * self.prior_odds.take(self.blocks.targets.ravel())
+        return np.log(odds / self.total_odds.ravel())[self.blocks.is_token.ravel()]
 
     def gradient(self) -> np.ndarray:
-        layers, is_token = self.layers, self.blocks.is_token.ravel()
-        share = is_token.astype(self.odds.dtype) / np.count_nonzero(is_token).item()
-        d_logits = self.odds * (share / self.total_odds)
-        d_logits.ravel()[self.chosen] -= share
-        d_hidden = d_logits.T @ layers["output"]
-        d_context = d_hidden @ layers["value"].T
-
-        d_scores = _by_block(d_context) @ self.keys.mT
-        d_scores -= np.einsum("ij,ij->i", d_context, self.context).reshape(-1, STRIDE, 1)
-        d_scores *= self.attention
-        d_queries = _by_token(d_scores @ self.keys)
-        d_keys = self.attention.mT @ _by_block(d_context)
-        d_keys += d_scores.mT @ self.queries
-
-        d_embedded = np.zeros((len(d_keys) + 1, STRIDE, WIDTH), d_keys.dtype)
-        d_embedded[:-1] = d_keys[:, :STRIDE]
-        d_embedded[1:] += d_keys[:, STRIDE:]
-        d_embedded[1:] += _by_block(d_hidden + d_queries @ layers["query_key"].T)
-        rows = self.blocks.inputs.ravel()
+        """The gradient of the summed loss. It uses up the pass."""
+        layers, is_token, prior_odds = self.layers, self.blocks.is_token, self.prior_odds[:, None]
+        # The slope of the logits is d_odds times the prior odds.
+        d_odds = self.odds
+        d_odds *= is_token[..., None] / self.total_odds
+        d_odds.ravel()[self.chosen] -= is_token.ravel() / self.prior_odds.take(self.blocks.targets.ravel())
+        d_hidden = d_odds @ (prior_odds * layers["output"])
         slopes = {
-            "embedding": np.column_stack([np.bincount(rows, column, INPUTS) for column in _by_token(d_embedded).T]),
-            "query_key": self.own.T @ d_queries,
-            "distance_bias": np.bincount(_DISTANCE[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE]),
-            "value": self.context.T @ d_hidden,
-            "output": d_logits @ self.hidden,
-            "output_bias": d_logits.sum(axis=1),
+            "output": prior_odds * (d_odds.mT @ self.hidden).sum(axis=0),
+            "output_bias": self.prior_odds * d_odds.sum(axis=0).sum(axis=0),
+            "value": (self.context.mT @ d_hidden).sum(axis=0),
         }
-        return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=self.odds.dtype)
+
+        d_context = d_hidden @ layers["value"].T.copy()
+        d_context *= self.scale
+        d_scores = (d_context * log(2)) @ self.keys_across
+        d_scores -= _totals(d_context * self.context, _ONES[:WIDTH])
+        d_scores *= self.attention
+        d_queries = d_scores @ self.keys
+        slopes["query_key"] = (self.own.mT @ d_queries).sum(axis=0)
+        slopes["distance_bias"] = np.bincount(_DISTANCE[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE])
+
+        d_keys = self.attention.mT @ d_context
+        d_keys += np.matmul(d_scores.mT, self.queries, out=self.attention.reshape(d_keys.shape))
+        d_embedded = np.empty((len(d_keys) + 1, STRIDE, WIDTH), d_keys.dtype)
+        d_embedded[0] = 0
+        np.matmul(d_queries, layers["query_key"].T.copy(), out=d_embedded[1:])
+        d_embedded[1:] += d_hidden
+        d_embedded[1:] += d_keys[:, STRIDE:]
+        d_embedded[:-1] += d_keys[:, :STRIDE]
+        slopes["embedding"] = _add_by_row(self.blocks.inputs, d_embedded)
+        return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=d_keys.dtype)

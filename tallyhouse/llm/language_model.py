@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import attention
+from tallyhouse.llm import attention, subwords
 from tallyhouse.llm.arrays import as_structs, pack, row_sums, unpack
-from tallyhouse.llm.subwords import rank_file_speller, read_ranks
 from tallyhouse.llm.tasks import map_batches, map_blobs, slices, text_bytes
 from tallyhouse.llm.word_counts import FREQUENT_WORDS, PARTIAL_SCORE, WordCounts
 from tallyhouse.llm.words import Words
@@ -53,7 +52,7 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_path: str, frequent_wor
 
     def encode(values: pa.Array) -> pa.Array:
         words = Words.of(values)
-        ids, bounds = rank_file_speller(ranks_path).spell(words)
+        ids, bounds = subwords.rank_file_speller(ranks_path).spell(words)
         return as_structs(ids=pack(ids.astype(np.uint16), bounds), **frequent.value.partial_score(words))
 
     encoded = texts.withColumn("encoded", map_blobs(spark, text_bytes(), encode, f"ids binary, {PARTIAL_SCORE}"))
@@ -128,37 +127,34 @@ class SubwordModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The base-10 log probability of each text of 16-bit ids, its end included."""
-        blocks, subwords, bounds = self._lay_out(texts)
-        logs = attention.log_probabilities(self.weights, blocks) + self.log_share[subwords]
+        blocks, tokens, bounds = self._lay_out(texts)
+        logs = attention.log_probabilities(self.weights, blocks) + self.log_share[tokens]
         return pa.array(row_sums(logs, bounds) / np.log(10))
 
     def _lay_out(self, texts: pa.Array) -> tuple[attention.Blocks, np.ndarray, np.ndarray]:
         ids, bounds = unpack(texts, np.uint16)
-        subwords = np.insert(ids.astype(np.intp), bounds[1:], len(self.log_share) - 1)
+        tokens = np.insert(ids.astype(np.intp), bounds[1:], len(self.log_share) - 1)
         bounds = bounds + np.arange(len(bounds))
         # Every text ends in the boundary, so shifting all by one puts a boundary before each.
-        inputs = np.roll(self.input_row[subwords], 1)
-        return attention.Blocks.of(inputs, self.output_class[subwords], bounds), subwords, bounds
+        inputs = np.roll(self.input_row[tokens], 1)
+        return attention.Blocks.of(inputs, self.output_class[tokens], bounds), tokens, bounds
 
     def _learn(self, batches: Iterator[pa.RecordBatch], learning_rate: float) -> np.ndarray:
         """The weights after a task's texts and a final 1, all multiplied by the number of their subwords."""
         optimiser, seen = attention.Adam(self.weights, learning_rate), 0
         for texts in slices(batches, "ids"):
-            blocks, subwords, _ = self._lay_out(texts["ids"])
+            blocks, tokens, _ = self._lay_out(texts["ids"])
             optimiser.learn(blocks)
-            seen += len(subwords)
+            seen += len(tokens)
         return seen * np.append(optimiser.weights, 1)
 
 
 def _word_starts(ranks_path: str) -> np.ndarray:
     """For each subword and the boundary after them, whether it starts a word."""
-    ranks = read_ranks(ranks_path)
-    size = max(ranks.values()) + 1
-    if size > 1 << 16:
+    starts = subwords.word_starts(subwords.read_ranks(ranks_path))
+    if len(starts) > 1 << 16:
         raise ValueError(f"The ids in {ranks_path} do not fit 16 bits.")
-    starts = np.ones(size + 1, bool)
-    starts[[rank for subword, rank in ranks.items() if not subword.startswith(b" ")]] = False
-    return starts
+    return np.append(starts, True)
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch], size: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import base64
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -16,8 +16,9 @@ from tallyhouse.llm.words import Words
 
 REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 2_000
-# The split pattern that goes with byte-level BPE rank files.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Gives the ids of some UTF-8 words, one word after another, and the number of ids in each.
+Encoder = Callable[[Sequence[bytes]], tuple[np.ndarray, Sequence[int]]]
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,7 +29,7 @@ def tokenizer_file(name: str) -> str:
 class Speller:
     """Turns words into ids and remembers the answers, up to ``REMEMBERED_BYTES``."""
 
-    def __init__(self, encode: Callable[[Sequence[str]], Iterable[Sequence[int]]]) -> None:
+    def __init__(self, encode: Encoder) -> None:
         self._encode = encode
         self._words = pa.array([], pa.binary())
         self._ids = np.zeros(0, np.uint32)
@@ -49,10 +50,9 @@ class Speller:
     def _learn(self, words: pa.Array) -> None:
         ids, bounds = [self._ids], [self._bounds]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            raw = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            spelled = list(self._encode([word.decode(errors="replace") for word in raw]))
-            ids.append(np.fromiter(chain.from_iterable(spelled), np.uint32))
-            bounds.append(bounds[-1][-1] + np.cumsum(list(map(len, spelled))))
+            spelled, lengths = self._encode(words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False))
+            ids.append(spelled)
+            bounds.append(bounds[-1][-1] + np.cumsum(lengths))
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
 
@@ -74,11 +74,13 @@ def tokenizer_speller(path: str) -> Speller:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(words: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(words: Sequence[bytes]) -> tuple[np.ndarray, list[int]]:
+        texts = [word.decode(errors="replace") for word in words]
+        spelled = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(spelled), np.uint32), list(map(len, spelled))
 
-    probe = "Two words,  then\na line\t7."
-    if encode([probe])[0] != list(chain.from_iterable(encode(probe.split()))):
+    probe = b"Two words,  then\na line\t7."
+    if not np.array_equal(encode([probe])[0], encode(probe.split())[0]):
         raise ValueError(f"The tokenizer in {path} encodes white space, so words cannot be encoded apart.")
     return Speller(encode)
 
@@ -89,8 +91,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(subword): int(rank) for subword, rank in map(bytes.split, lines)}
 
 
+def word_starts(ranks: Mapping[bytes, int]) -> np.ndarray:
+    """For each id, whether its subword starts a word."""
+    starts = np.zeros(max(ranks.values()) + 1, bool)
+    starts[[rank for subword, rank in ranks.items() if subword.startswith(b" ")]] = True
+    return starts
+
+
 @lru_cache(maxsize=1)
 def rank_file_speller(path: str) -> Speller:
-    """A speller for a ``tiktoken`` rank file. Each word is encoded with a space before it."""
-    encoding = tiktoken.Encoding(path, pat_str=_PIECES, mergeable_ranks=read_ranks(path), special_tokens={})
-    return Speller(lambda words: (encoding.encode_ordinary(" " + word) for word in words))
+    """A speller for a ``tiktoken`` rank file. Each word is encoded as one piece with a space before it."""
+    ranks = read_ranks(path)
+    encoding = tiktoken.Encoding(path, pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+    starts_word = word_starts(ranks)
+
+    def encode(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(encoding.encode_ordinary(" " + b" ".join(words).decode(errors="replace")), np.uint32)
+        return ids, np.diff(np.flatnonzero(starts_word[ids]), append=len(ids))
+
+    return Speller(encode)
