@@ -12,7 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, ranges
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.words import WordIndex, Words
 
 REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 2_000
@@ -31,14 +31,14 @@ class Speller:
 
     def __init__(self, encode: Encoder) -> None:
         self._encode = encode
-        self._words = pa.array([], pa.binary())
+        self._words = WordIndex(pa.array([], pa.binary()))
         self._ids = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
 
     def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, with the bounds of each text's ids."""
         self._forget_some()
-        positions = words.positions_in(self._words)
+        positions = self._words.find(words)
         unseen = np.flatnonzero(positions < 0)
         positions[unseen] = len(self._words) + np.arange(len(unseen))
         self._learn(words.vocabulary.take(unseen))
@@ -53,14 +53,14 @@ class Speller:
             spelled, lengths = self._encode(words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False))
             ids.append(spelled)
             bounds.append(bounds[-1][-1] + np.cumsum(lengths))
-        self._words = pa.concat_arrays([self._words, words])
+        self._words.extend(words)
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
 
     def _forget_some(self) -> None:
         """Frequent words turn up early, so the later half goes when memory is full."""
         while self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > REMEMBERED_BYTES:
-            kept = len(self._words) // 2
-            self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
+            self._words.truncate(len(self._words) // 2)
+            self._bounds = self._bounds[: len(self._words) + 1]
             self._ids = self._ids[: self._bounds[-1]]
 
 

@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word of the vocabulary."""
+        return _hash_words(self.vocabulary)
+
     def positions_in(self, known: pa.Array) -> np.ndarray:
         """Where each word of the vocabulary stands among the distinct ``known`` words; -1 if nowhere."""
         # Arrow hashes its second argument anew on every call, and the vocabulary is the smaller one.
@@ -66,8 +72,7 @@ class Words:
 
         A text with fewer words has one shingle of them all, and one without words has none.
         """
-        spelled = self.vocabulary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))[self.codes]
+        hashes = self.hashes[self.codes]
         per_text = np.maximum(self.counts - width + 1, self.counts > 0)
         short = np.flatnonzero((self.counts > 0) & (self.counts < width))
         state = np.zeros(len(hashes), np.uint64)
@@ -77,3 +82,49 @@ class Words:
             state[: len(hashes) - step] = mix(state[: len(hashes) - step], hashes[step:])
             state[complete] = settled
         return state[ranges(self.bounds[:-1], per_text)], bounds_of(per_text)
+
+
+class WordIndex:
+    """A long list of words that is searched often, without hashing the list anew each time.
+
+    It never confuses two words, but of two with the same 64-bit hash it finds only one.
+    """
+
+    def __init__(self, words: pa.Array) -> None:
+        hashes = _hash_words(words)
+        self._words, self._positions = words, np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._positions]
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    @property
+    def nbytes(self) -> int:
+        return self._words.nbytes + self._hashes.nbytes + self._positions.nbytes
+
+    def find(self, words: Words) -> np.ndarray:
+        """Where each word of the vocabulary stands in the list; -1 if nowhere."""
+        positions = np.full(len(words.vocabulary), -1)
+        if not len(self):
+            return positions
+        order = np.argsort(words.hashes)
+        positions[order] = self._positions.take(np.searchsorted(self._hashes, words.hashes[order]), mode="clip")
+        is_same = pc.equal(self._words.take(positions), words.vocabulary).to_numpy(zero_copy_only=False)
+        return np.where(is_same, positions, -1)
+
+    def extend(self, words: pa.Array) -> None:
+        """Add words to the end of the list."""
+        added = WordIndex(words)
+        places = np.searchsorted(self._hashes, added._hashes)
+        self._hashes = np.insert(self._hashes, places, added._hashes)
+        self._positions = np.insert(self._positions, places, added._positions + len(self))
+        self._words = pa.concat_arrays([self._words, words])
+
+    def truncate(self, length: int) -> None:
+        """Keep only the beginning of the list."""
+        kept = self._positions < length
+        self._words, self._hashes, self._positions = self._words[:length], self._hashes[kept], self._positions[kept]
+
+
+def _hash_words(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
