@@ -1,6 +1,6 @@
 """Calendar arithmetic on wall-clock times that never consults the session's time zone."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -29,9 +29,10 @@ def month_of(name: str) -> Column:
     return F.trunc(day_of(name), "month")
 
 
-def is_among(day: Column, days: Iterable[date | str]) -> Column:
-    """Whether ``day`` is one of ``days``, as a filter that can prune partitions and files."""
-    return day.isin([F.expr(f"DATE '{one}'") for one in days])
+def is_among(day: Column, days: Collection[date | str | None]) -> Column:
+    """Whether ``day`` is one of ``days``, as a filter that can prune partitions and files. Never null."""
+    is_listed = day.isin([F.expr(f"DATE '{one}'") for one in days if one is not None])
+    return day.isNull() | is_listed if None in days else day.isNotNull() & is_listed
 
 
 def first_midnight_from(name: str) -> Column:

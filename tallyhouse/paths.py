@@ -40,6 +40,14 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def nested_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The sorted paths, relative to ``folder``, of the folders that lie ``depth`` levels below it."""
+    names = subfolders(spark, folder)
+    if depth == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in nested_folders(spark, f"{folder}/{name}", depth - 1)]
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,26 +2,29 @@
 
 Overwriting Parquet in place leaves a table broken if the job stops halfway. Every write here goes
 to a new folder, and a catalog statement then points the table or partition at it. Readers see the
-old rows or the new ones, a table can be rebuilt from itself, and no file is ever deleted.
+old rows or the new ones, a table can be rebuilt from itself, and no update deletes a file.
 
 The catalog is the record of what is published, so a warehouse that outlives its session needs a
-metastore. A table must have one writer at a time.
+metastore. A table must have one writer at a time. A partition is named like its folder, such as
+``sales_date=2024-03-01/slot=2``, so partition values must be dates, numbers or plain names.
 """
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.paths import qualified, subfolders
+from tallyhouse.paths import nested_folders, qualified, subfolders
 from tallyhouse.scratch import new_folder
 
 LAYERS = ("raw", "staging", "intermediate", "snapshots", "marts")
 
+_sandboxes: list["Warehouse"] = []
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -48,7 +51,9 @@ class Warehouse:
     @classmethod
     def sandbox(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, new_folder(spark, "warehouse"), f"sandbox_{uuid.uuid4().hex[:12]}")
+        sandbox = cls(spark, new_folder(spark, "warehouse"), f"sandbox_{uuid.uuid4().hex[:12]}")
+        _sandboxes.append(sandbox)
+        return sandbox
 
     def database(self, layer: str) -> str:
         """The catalog database of a layer."""
@@ -111,7 +116,7 @@ class Table:
         return self.warehouse.folder(self.relation.layer, self.relation.name)
 
     def exists(self) -> bool:
-        """Whether the relation is published, after finishing a schema change that was cut short."""
+        """Whether the relation is published, after finishing a change of definition that was cut short."""
         if self.spark.catalog.tableExists(self.name):
             return True
         has_successor = self.spark.catalog.tableExists(self._successor)
@@ -137,70 +142,119 @@ class Table:
         comment = _comment(self.relation.description)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {comment} AS {query}")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *partition_by: str) -> None:
         """Make ``rows`` the whole table. They may be derived from the table and change its schema."""
-        stored = self.spark.catalog.getTable(self.name) if self.exists() else None
-        if stored and stored.tableType == "MANAGED":
-            raise RuntimeError(f"{self.name} is a managed table; replacing it could delete its files.")
+        is_published = self._is_replaceable()
         self.warehouse.create_layers(self.relation.layer)
+        if partition_by:
+            self.redefine(rows.schema, partition_by, self.write_partitions(rows, *partition_by))
+            return
         folder = self.warehouse.write_files(self, rows)
-        if stored is None:
+        if not is_published:
             self._create(self.name, rows.schema, folder)
-        elif stored.description == self.relation.description and self._has_columns(rows.schema):
+        elif self._is_defined_as(rows.schema):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
         else:
-            # Parquet tables cannot drop or retype columns, so a successor takes over the name.
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
-            self._create(self._successor, rows.schema, folder)
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._rename_successor()
+            self._create_successor(rows.schema, folder)
+            self._hand_over()
+
+    def redefine(
+        self,
+        schema: StructType,
+        partition_by: Sequence[str],
+        locations: Mapping[str, str],
+        defaults: Mapping[str, str] | None = None,
+    ) -> None:
+        """Make the table consist of exactly these partitions, all at once.
+
+        No statement switches several partitions together, so a successor takes over the name.
+        """
+        self._is_replaceable()
+        self._create_successor(schema, self.folder, partition_by, defaults)
+        self._add_partitions(self._successor, locations)
+        self._hand_over()
 
     def create_partitioned(
-        self, schema: StructType, column: str, defaults: Mapping[str, str] | None = None
+        self, schema: StructType, *partition_by: str, defaults: Mapping[str, str] | None = None
     ) -> None:
-        """Create the table, partitioned by ``column``, unless it exists. Defaults are SQL text."""
+        """Create the table unless it exists. Defaults are SQL text."""
         if self.exists():
             return
         if subfolders(self.spark, self.folder):
             raise RuntimeError(f"{self.name} has files but is not in the catalog; use its metastore.")
         self.warehouse.create_layers(self.relation.layer)
-        self._create(self.name, schema, self.folder, f"PARTITIONED BY ({column})", defaults)
+        self._create(self.name, schema, self.folder, partition_by, defaults)
+
+    def put_partition(self, rows: DataFrame, **values: int | str) -> None:
+        """Publish ``rows``, all at once, as the partition with these values."""
+        schema = StructType(list(rows.schema))
+        for column, value in values.items():
+            schema.add(column, "string" if isinstance(value, str) else "long")
+        self.create_partitioned(schema, *values)
+        self._publish_partitions({partition_name(**values): self.warehouse.write_files(self, rows)})
+
+    def write_partitions(
+        self, rows: DataFrame, *partition_by: str, retained: DataFrame | None = None
+    ) -> dict[str, str]:
+        """Write ``rows`` without publishing them, and return the location of each partition.
+
+        They are first brought together by partition, with a large one spread over several tasks. Rows
+        ``retained`` from stored partitions lie together already and are written along without a shuffle.
+        """
+        together = rows.hint("rebalance", *partition_by)
+        if retained is not None:
+            together = together.unionByName(retained)
+        folder = self.warehouse.write_files(self, together, *partition_by)
+        return {name: f"{folder}/{name}" for name in nested_folders(self.spark, folder, len(partition_by))}
 
-    def put_partition(self, rows: DataFrame, column: str, value: int | str) -> None:
-        """Publish ``rows``, all at once, as the partition with this value of ``column``."""
-        schema = StructType(list(rows.schema)).add(column, "string" if isinstance(value, str) else "long")
-        self.create_partitioned(schema, column)
-        self._publish_partitions(column, {str(value): self.warehouse.write_files(self, rows)})
+    def add_partitions(self, rows: DataFrame, *partition_by: str) -> None:
+        """Publish, all at once, the partitions in which ``rows`` fall. None of them may exist."""
+        self.create_partitioned(rows.schema, *partition_by)
+        self._add_partitions(self.name, self.write_partitions(rows, *partition_by))
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions, by the non-null date ``column``, in which ``rows`` fall.
+    def replace_partitions(self, rows: DataFrame, *partition_by: str, retained: DataFrame | None = None) -> None:
+        """Replace the partitions in which ``rows`` and the ``retained`` stored rows fall.
 
-        All are written first. New partitions then appear, and the others switch earliest first.
+        All are written first. New partitions then appear, and the others switch in the order of their names.
         """
-        self.create_partitioned(rows.schema, column)
-        folder = self.warehouse.write_files(self, rows, column)
-        written = subfolders(self.spark, folder)
-        self._publish_partitions(
-            column, {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in written}
-        )
+        self.create_partitioned(rows.schema, *partition_by)
+        self._publish_partitions(self.write_partitions(rows, *partition_by, retained=retained))
 
-    def partition_values(self) -> list[str]:
-        """The values, as text, of the published partitions."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [partition.split("=", 1)[1] for (partition,) in listed]
+    def partitions(self, within: str = "") -> list[str]:
+        """The names of the published partitions. The catalog is asked only about those ``within`` a name."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition(within) if within else ''}")
+        return [name for (name,) in listed.collect()]
+
+    def location_of(self, partition: str) -> str:
+        """The folder that a published partition points at."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {_partition(partition)}").collect()
+        return next(value for name, value, _ in details if name == "Location")
+
+    def rename_partition(self, partition: str, new_name: str) -> None:
+        """Publish a partition's files under other values."""
+        self.spark.sql(f"ALTER TABLE {self.name} {_partition(partition)} RENAME TO {_partition(new_name)}")
+
+    def drop_partition(self, partition: str) -> None:
+        """Take a partition out of the table. Its files stay."""
+        self._is_replaceable()
+        self.spark.sql(f"ALTER TABLE {self.name} DROP {_partition(partition)}")
 
     def unused_folders(self) -> list[str]:
         """Writes, or partitions of them, that were replaced or never published.
 
         A retention job may remove them once no reader or writer that began earlier is running.
         """
-        files = (path.split("/") for path in self.read().inputFiles())
-        in_use = {"/".join(file[-depth:-1]) for file in files for depth in (2, 3)}
-        root, unused = self.folder, []
-        for write in subfolders(self.spark, root):
-            partitions = [f"{write}/{name}" for name in subfolders(self.spark, f"{root}/{write}")]
-            unused += [f"{root}/{part}" for part in partitions or [write] if part not in in_use]
-        return unused
+        own = f"/{self.relation.layer}/{self.relation.name}/"
+        files = (path.rpartition(own)[2].split("/") for path in self.read().inputFiles())
+        in_use = {tuple(file[:depth]) for file in files for depth in range(1, len(file))}
+
+        def unused_below(*names: str) -> list[str]:
+            folder = "/".join([self.folder, *names])
+            if names and names not in in_use:
+                return [folder]
+            return [unused for name in subfolders(self.spark, folder) for unused in unused_below(*names, name)]
+
+        return unused_below()
 
     @property
     def _successor(self) -> str:
@@ -209,17 +263,44 @@ class Table:
     def _rename_successor(self) -> None:
         self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
 
-    def _has_columns(self, schema: StructType) -> bool:
-        described = {name: self.relation.column_descriptions.get(name) for name in schema.names}
-        same_types = self.read().schema.simpleString() == schema.simpleString()
-        return same_types and self.column_descriptions() == described
+    def _create_successor(
+        self,
+        schema: StructType,
+        location: str,
+        partition_by: Sequence[str] = (),
+        defaults: Mapping[str, str] | None = None,
+    ) -> None:
+        # Only a finished successor may ever stand alone, so a new table first gets an empty predecessor.
+        if not self.exists():
+            self._create(self.name, schema, location, partition_by, defaults)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
+        self._create(self._successor, schema, location, partition_by, defaults)
+
+    def _hand_over(self) -> None:
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self._rename_successor()
+
+    def _is_replaceable(self) -> bool:
+        """Whether there is a table to replace. A managed one is refused, since Spark would delete its files."""
+        if not self.exists():
+            return False
+        if self.spark.catalog.getTable(self.name).tableType == "MANAGED":
+            raise RuntimeError(f"{self.name} is a managed table; replacing it could delete its files.")
+        return True
+
+    def _is_defined_as(self, schema: StructType) -> bool:
+        """Whether the stored table is unpartitioned and has these columns and the relation's descriptions."""
+        descriptions = self.relation.column_descriptions
+        wanted = [(column.name, column.dataType.simpleString(), descriptions.get(column.name)) for column in schema]
+        stored = self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()
+        return stored == wanted and self.description() == self.relation.description
 
     def _create(
         self,
         name: str,
         schema: StructType,
         location: str,
-        partitioning: str = "",
+        partition_by: Sequence[str] = (),
         defaults: Mapping[str, str] | None = None,
     ) -> None:
         default_clauses = {column: f"DEFAULT {sql}" for column, sql in (defaults or {}).items()}
@@ -229,24 +310,38 @@ class Table:
             f"{_comment(self.relation.column_descriptions.get(column.name))}"
             for column in schema
         )
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
             f"{_comment(self.relation.description)} LOCATION {_literal(location)}"
         )
 
-    def _publish_partitions(self, column: str, locations: Mapping[str, str]) -> None:
-        published = set(self.partition_values())
-        additions, moves = [], []
-        for value, location in sorted(locations.items()):
-            partition = f"PARTITION ({column} = {_literal(value)})"
-            if value in published:
-                moves.append(f"{partition} SET LOCATION {_literal(location)}")
-            else:
-                additions.append(f"{partition} LOCATION {_literal(location)}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
-        for move in moves:
-            self.spark.sql(f"ALTER TABLE {self.name} {move}")
+    def _publish_partitions(self, locations: Mapping[str, str]) -> None:
+        published = [name for name in sorted(locations) if self.partitions(name)]
+        self._add_partitions(self.name, {name: locations[name] for name in locations.keys() - published})
+        for name in published:
+            self.spark.sql(f"ALTER TABLE {self.name} {_partition(name)} SET LOCATION {_literal(locations[name])}")
+
+    def _add_partitions(self, table: str, locations: Mapping[str, str]) -> None:
+        if locations:
+            additions = (f"{_partition(name)} LOCATION {_literal(folder)}" for name, folder in locations.items())
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
+
+
+def drop_sandboxes(spark: SparkSession) -> None:
+    """Remove the sandboxes that this process made in ``spark``, with their tables' files.
+
+    Results that were read from them cannot be used afterwards.
+    """
+    for sandbox in [made for made in _sandboxes if made.spark is spark]:
+        for layer in LAYERS:
+            spark.sql(f"DROP DATABASE IF EXISTS {sandbox.database(layer)} CASCADE")
+        _sandboxes.remove(sandbox)
+
+
+def partition_name(**values: int | str) -> str:
+    """The name of the partition with these values, or of all that begin with them."""
+    return "/".join(f"{column}={value}" for column, value in values.items())
 
 
 def new_write_id() -> str:
@@ -254,6 +349,11 @@ def new_write_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _partition(name: str) -> str:
+    values = (level.split("=", 1) for level in name.split("/"))
+    return "PARTITION ({})".format(", ".join(f"{column} = {_literal(value)}" for column, value in values))
+
+
 def _literal(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -1,10 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,6 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
 from tallyhouse.operators.skew import SLICE_ROWS_SETTING
 from tallyhouse.schema import LINE_COLUMNS, LOADED_LINE
-from tallyhouse.sources.tables import SCHEMAS
 
 # Settings under which a few rows take the paths of many: keys are hot and no lookup is small.
 AS_IF_LARGE = {SLICE_ROWS_SETTING: "10", BROADCAST_BYTES_SETTING: "0"}
@@ -74,11 +74,19 @@ def failing_midway(rows: DataFrame) -> DataFrame:
     return rows.unionByName(doomed.select(*blanks))
 
 
+def corrupt(uris: Iterable[str]) -> None:
+    """Deliberately corrupt files that a test made, so that opening any of them fails."""
+    files = [Path(uri.removeprefix("file://")) for uri in uris]
+    assert files and all(file.is_file() for file in files)
+    for file in files:
+        file.write_text("not parquet")
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection
 
 
