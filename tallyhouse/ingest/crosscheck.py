@@ -245,3 +245,29 @@ SELECT record_id, CASE
     END AS verdict, CASE WHEN readable THEN latest END AS stored_updated_at
 FROM compared
 """
+
+DATABASE_TABLE_AFTER_NIGHTLY_LOADS = f"""
+SELECT * EXCLUDE (load_date)
+    REPLACE (left(currency, 3) AS currency, left(country, 64) AS country, left(status, 16) AS status)
+FROM ({RAW_TABLE_AFTER_NIGHTLY_LOADS})
+"""
+
+_RESPELLED = f"""
+    SELECT * REPLACE (({_formatted_time("order_ts")}).time::VARCHAR AS order_ts,
+        ({_formatted_time("updated_at")}).time::VARCHAR AS updated_at), 0 AS batch
+    FROM quarantined"""
+
+REPLAY_OUTCOMES = f"""
+WITH quarantined AS MATERIALIZED (
+    WITH {_BACKLOG_CLEANING}
+    SELECT * FROM order_feed WHERE record_id NOT IN (SELECT record_id FROM passing WHERE valid)),
+recovered AS MATERIALIZED (WITH {_cleaning_steps(_RESPELLED)} SELECT * FROM passing WHERE valid),
+winners AS (
+    SELECT * FROM recovered
+    QUALIFY row_number() OVER (PARTITION BY order_id, order_line_id, order_ts ORDER BY {_LATEST_FIRST}, record_id) = 1)
+SELECT record_id,
+    CASE WHEN order_id IS NOT NULL THEN 'loaded'
+        WHEN record_id IN (SELECT record_id FROM recovered) THEN 'superseded' ELSE 'still_invalid' END AS outcome,
+    {LINE_FIELDS}
+FROM (SELECT record_id FROM quarantined) LEFT JOIN (SELECT record_id, {STORED_FIELDS} FROM winners) USING (record_id)
+"""

@@ -1,20 +1,23 @@
 """Ready-made ingest runs over a folder of input tables, each in a sandbox warehouse of its own."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.parsing import TIME_FORMATS
-from tallyhouse.ingest import cleaning, screening
+from tallyhouse.functions.parsing import TIME_FORMATS, TimeFormat
+from tallyhouse.ingest import cleaning, replay, screening
 from tallyhouse.ingest.contract import contract_violations
 from tallyhouse.ingest.deliveries import Deliveries
-from tallyhouse.ingest.loading import DeliveryRefusedError, ingest, ingest_source
+from tallyhouse.ingest.loading import DeliveryRefusedError, ingest, ingest_into_database, ingest_source
+from tallyhouse.models.lines import stage_lines
 from tallyhouse.quality.verdicts import Verdict
-from tallyhouse.schema import LINE_COLUMNS
+from tallyhouse.schema import LINE_COLUMNS, LINE_KEY
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.csv_files import read_csv_files, unpack_files, write_csv
+from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.sources.raw_table import RawTable
 from tallyhouse.sources.tables import read_input
 from tallyhouse.sources.warehouse import Warehouse
@@ -22,8 +25,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived exports and read their fields as text, each by its file's own header."""
-    folder, _ = _unpack_archive(spark, data_dir)
-    return read_csv_files(spark, folder, LINE_COLUMNS, file_id=_file_id("file")).records
+    folder = _unpack_archive(spark, data_dir)
+    return read_csv_files(spark, folder, LINE_COLUMNS, file_id=_file_id("file")).all_records()
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +87,32 @@ def ingest_source_fallback(
     return delivered.unionByName(invented)
 
 
+def ingest_into_existing_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "order_lines"
+) -> DataFrame:
+    """Fill a database table with the stored lines, ingest each night of the feed into it and read it back."""
+    database = database or embedded_database(spark)
+    database.append_lines(stage_lines(read_input(spark, data_dir, "raw_orders")), table)
+    ingest_into_database(database, table, Deliveries.from_records(read_input(spark, data_dir, "order_feed"), "feed"))
+    return database.read_lines(table)
+
+
+def replay_quarantined_records(
+    spark: SparkSession, data_dir: str, formats: Sequence[TimeFormat] = TIME_FORMATS
+) -> DataFrame:
+    """Quarantine the feed's invalid records and replay them with more time formats.
+
+    Returns each record's outcome and, if it was loaded, its line as stored.
+    """
+    warehouse = Warehouse.sandbox(spark)
+    replay.quarantine_invalid(warehouse, read_input(spark, data_dir, "order_feed"))
+    outcomes = replay.replay_quarantine(warehouse, formats)
+    is_loaded = F.col("outcome") == "loaded"
+    stored = outcomes.where(is_loaded).join(RawTable(warehouse).read(), list(LINE_KEY))
+    others = outcomes.where(~is_loaded).select("record_id", "outcome")
+    return stored.select("record_id", "outcome", *LINE_COLUMNS).unionByName(others, allowMissingColumns=True)
+
+
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and extra columns of every archived export."""
     return screening.header_drift(read_input(spark, data_dir, "order_files"))
@@ -147,16 +176,16 @@ def feed_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _unpack_archive(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def _unpack_archive(spark: SparkSession, data_dir: str) -> str:
     """Write each archived export as ``<file_id>.csv``, since the senders' names can repeat."""
     name = F.concat(F.col("file_id").cast("string"), F.lit(".csv"))
     return unpack_files(read_input(spark, data_dir, "order_files").withColumn("name", name))
 
 
 def _ingest_archive(spark: SparkSession, data_dir: str) -> RawTable:
-    folder, listing = _unpack_archive(spark, data_dir)
+    folder = _unpack_archive(spark, data_dir)
     warehouse = Warehouse.sandbox(spark)
-    ingest(warehouse, Deliveries.from_files(spark, folder, date.today(), listing))
+    ingest(warehouse, Deliveries.from_files(spark, folder, date.today()))
     return RawTable(warehouse)
 
 

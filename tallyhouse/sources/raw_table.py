@@ -1,12 +1,16 @@
-"""The append-only raw table and the log of what was loaded into it."""
+"""The raw table, to which loads append, and the log of what was loaded into it."""
+
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.times import day_of
 from tallyhouse.schema import LOADED_LINE
-from tallyhouse.sources.warehouse import Relation, Warehouse, new_write_id
+from tallyhouse.sources.warehouse import Relation, Table, Warehouse, new_write_id, partition_name
 
 RAW_ORDERS = Relation(
     "raw",
@@ -14,66 +18,132 @@ RAW_ORDERS = Relation(
     "Order lines as loads appended them; has no key",
     {
         "source": "The file, folder or feed that delivered the line",
-        "order_date": "The day of order_ts; unlike a filter on order_ts, one on it skips files",
+        "order_date": "The day of order_ts; unlike a filter on order_ts, one on it skips stored data",
+        "updated_date": "The day of updated_at; unlike a filter on updated_at, one on it skips stored data",
         "load_id": "The write that appended the line",
+        "part": "The unit in which the line is stored: its load, until loads are compacted",
     },
 )
-LOAD_LOG = Relation("raw", "load_log", "The outcome and row counts of every ingested batch")
+_STATE = {"state": "Pending until the load's lines are known to be published, then done"}
+LOAD_LOG = Relation("raw", "load_log", "The outcome and row counts of every ingested batch", _STATE)
+LOADED_FILES = Relation("raw", "loaded_files", "The path and content digest of every loaded file", _STATE)
 
 _SCHEMA = StructType(
     [
         *LOADED_LINE,
         StructField("source", StringType()),
         StructField("order_date", DateType()),
+        StructField("updated_date", DateType()),
         StructField("load_id", StringType()),
+        StructField("part", StringType()),
     ]
 )
-_LOG_SCHEMA = (
+_LOG_COLUMNS = (
     "load_date date, source string, source_rows bigint, kept_rows bigint, "
-    "missing_columns array<string>, errors array<string>, outcome string, load_id string"
+    "missing_columns array<string>, errors array<string>, outcome string"
 )
 _DEFAULTS = {"updated_at": "localtimestamp()", "load_date": "current_date()"}
 
 
 class RawTable:
-    """Each append is a partition of its own, so it shows wholly or not at all."""
+    """Each append is published by one catalog statement, so it shows wholly or not at all."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.table(RAW_ORDERS)
         self._log = warehouse.table(LOAD_LOG)
+        self._files = warehouse.table(LOADED_FILES)
 
     def create(self) -> None:
         """Create the raw layer and the typed table where absent. Stored rows are not touched."""
-        self.table.create_partitioned(_SCHEMA, "load_id", _DEFAULTS)
+        self.table.create_partitioned(_SCHEMA, "part", defaults=_DEFAULTS)
 
     def read(self) -> DataFrame:
         """Every appended line."""
         return self.table.read()
 
-    def append(self, lines: DataFrame, log_entries: DataFrame | None = None) -> None:
+    def parts(self) -> list[str]:
+        """The values of ``part`` that are published."""
+        return [name.removeprefix("part=") for name in self.table.partitions()]
+
+    def append(
+        self,
+        lines: DataFrame,
+        log_entries: DataFrame | None = None,
+        files: DataFrame | None = None,
+        load_id: str | None = None,
+    ) -> None:
         """Add ``lines`` without comparing them to stored rows. Absent columns take their default.
 
-        ``log_entries`` are written first but only count once the lines are published, so the log
-        and the table agree wherever a run stops.
+        ``log_entries`` and loaded ``files`` are written first but only count once the lines are published,
+        so all agree wherever a run stops. A retry under the same ``load_id`` replaces the earlier attempt.
         """
+        self._settle()
+        load_id = load_id or new_write_id()
+        notes = [(log, rows) for log, rows in ((self._log, log_entries), (self._files, files)) if rows is not None]
+        if notes:
+            writes = (partial(log.put_partition, rows, state="pending", load_id=load_id) for log, rows in notes)
+            side_by_side(self.table.spark, *writes)
+        self.table.put_partition(self._as_stored(lines, load_id), part=load_id)
+        for log, _ in notes:
+            _mark_done(log, load_id)
+
+    def append_nights(self, lines: DataFrame) -> None:
+        """Add the lines of many nights at once, each night in a part of its own, as if loaded one by one."""
         self.create()
-        load_id = new_write_id()
-        if log_entries is not None:
-            self._log.put_partition(log_entries, "load_id", load_id)
-        supplied = lines.withColumn("order_date", day_of("order_ts"))
-        columns = [_value(column, supplied) for column in self.read().drop("load_id").schema]
-        self.table.put_partition(supplied.select(*columns), "load_id", load_id)
+        stored = self._as_stored(lines, new_write_id())
+        self.table.add_partitions(stored.withColumn("part", F.concat_ws("-", "load_id", "load_date")), "part")
+
+    def rewrite(self, parts: Iterable[str], written: Mapping[str, str]) -> None:
+        """Replace ``parts`` by the ``written`` partitions' locations, all at once."""
+        self._settle()
+        replaced = {partition_name(part=part) for part in parts}
+        kept = {name: self.table.location_of(name) for name in self.table.partitions() if name not in replaced}
+        self.table.redefine(_SCHEMA, ["part"], {**kept, **written}, _DEFAULTS)
 
     def has_log(self) -> bool:
-        """Whether any batch was ever logged."""
-        return self._log.exists() and bool(self._log.partition_values())
+        """Whether any batch may have been logged."""
+        return self._log.exists()
 
     def log(self) -> DataFrame:
         """The log entries of the appends that finished."""
+        return self._finished(self._log, _LOG_COLUMNS)
+
+    def loaded_files(self) -> DataFrame:
+        """The ``path`` and ``digest`` of the files in the batches that were loaded."""
+        return self._finished(self._files, "path string, digest string")
+
+    def _finished(self, log: Table, columns: str) -> DataFrame:
         self.create()
-        self._log.create_partitioned(StructType.fromDDL(_LOG_SCHEMA), "load_id")
-        unfinished = set(self._log.partition_values()) - set(self.table.partition_values())
-        return self._log.read().where(~F.col("load_id").isin(sorted(unfinished)))
+        log.create_partitioned(StructType.fromDDL(f"{columns}, state string, load_id string"), "state", "load_id")
+        published = [load_id for load_id, is_published in self._pending(log).items() if is_published]
+        return log.read().where((F.col("state") == "done") | F.col("load_id").isin(published)).drop("state")
+
+    def _pending(self, log: Table) -> dict[str, bool]:
+        """The loads whose entries a stopped append left pending, and whether their lines were published."""
+        names = log.partitions(partition_name(state="pending")) if log.exists() else []
+        load_ids = (name.rpartition("=")[2] for name in names)
+        return {load_id: bool(self.table.partitions(partition_name(part=load_id))) for load_id in load_ids}
+
+    def _settle(self) -> None:
+        """Decide on pending entries while the parts that tell their fate still have their names."""
+        self.create()
+        for log in (self._log, self._files):
+            for load_id, is_published in self._pending(log).items():
+                if is_published:
+                    _mark_done(log, load_id)
+                else:
+                    log.drop_partition(partition_name(state="pending", load_id=load_id))
+
+    def _as_stored(self, lines: DataFrame, load_id: str) -> DataFrame:
+        typed = lines.select(*(_value(column, lines) for column in self.read().drop("part").schema))
+        return typed.withColumns(
+            {"order_date": day_of("order_ts"), "updated_date": day_of("updated_at"), "load_id": F.lit(load_id)}
+        )
+
+
+def _mark_done(log: Table, load_id: str) -> None:
+    pending, done = (partition_name(state=state, load_id=load_id) for state in ("pending", "done"))
+    log.rename_partition(pending, done)
 
 
 def _value(column: StructField, supplied: DataFrame) -> Column:

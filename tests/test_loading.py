@@ -15,7 +15,7 @@ from tallyhouse.schema import LINE_COLUMNS
 from tallyhouse.sources.queries import ensure_raw_table
 from tallyhouse.sources.raw_table import RAW_ORDERS, RawTable
 from tallyhouse.sources.tables import read_input
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tests.support import HEADER, assert_matches_sql, bag, csv_record, failing_midway, lines, march
 
 NIGHT = date(2024, 3, 2)
@@ -60,11 +60,54 @@ def test_a_loaded_batch_is_skipped_unless_a_reload_is_asked_for(spark, warehouse
     ingest(warehouse, deliveries)
     repeat = ingest(warehouse, deliveries)
     assert bag(repeat.batches.select("outcome", "source_rows")) == bag([("skipped", 1)])
-    assert len(RawTable(warehouse).table.partition_values()) == 1
+    assert len(RawTable(warehouse).parts()) == 1
     ingest(warehouse, deliveries, reload=True)
     assert RawTable(warehouse).read().count() == 2
 
 
+def stored_orders(warehouse):
+    return sorted(line.order_id for line in RawTable(warehouse).read().collect())
+
+
+def test_new_content_at_a_known_path_loads_and_a_restart_on_the_next_date_does_not(warehouse, tmp_path):
+    path = tmp_path / "sales.csv"
+    for order in ("1", "2"):
+        path.write_text(f"{HEADER}\n{csv_record(order_id=order)}")
+        assert ingest_source(warehouse, str(path), now=march(2)).loaded_rows == 1
+    assert ingest_source(warehouse, str(path), now=march(3)).skipped_batches == 1
+    assert stored_orders(warehouse) == [1, 2]
+
+
+def test_a_file_added_to_a_loaded_night_loads_once_even_if_it_repeats_another(spark, warehouse, tmp_path):
+    night = tmp_path / "load_date=2024-03-02"
+    night.mkdir()
+    for files in ({"a.csv": "1", "b.csv": "2"}, {"late.csv": "2"}, {}):
+        for name, order in files.items():
+            (night / name).write_text(f"{HEADER}\n{csv_record(order_id=order)}")
+        assert ingest(warehouse, Deliveries.from_nightly_folders(spark, str(tmp_path))).loaded_rows == len(files)
+    assert stored_orders(warehouse) == [1, 2, 2]
+
+
+def test_an_unclosed_quote_refuses_its_batch_and_is_logged_once(spark, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, csv_record(), csv_record(country='"US'), csv_record()]))
+    for _ in range(2):
+        report = ingest(warehouse, Deliveries.from_path(spark, str(tmp_path), NIGHT))
+        assert (report.succeeded, report.loaded_rows) == (False, 0)
+    (entry,) = RawTable(warehouse).log().collect()
+    assert (entry.missing_columns, entry.errors) == ([], [f"a quote never closes in file:{tmp_path}/a.csv"])
+
+
+def test_a_stop_right_after_the_lines_are_published_loads_nothing_twice(spark, warehouse, monkeypatch):
+    deliveries = Deliveries.from_records(lines(spark, {}), "feed")
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "rename_partition", lambda *_: None)
+        ingest(warehouse, deliveries)
+    assert ingest(warehouse, deliveries).skipped_batches == 1
+    RawTable(warehouse).append(lines(spark, {"order_id": 2}))
+    assert ingest(warehouse, deliveries).skipped_batches == 1
+    assert stored_orders(warehouse) == [1, 2]
+
+
 def test_a_refused_batch_loads_once_it_is_mended(spark, warehouse):
     assert not ingest(warehouse, Deliveries.from_records(lines(spark, {"country": None}), "feed")).succeeded
     assert ingest(warehouse, Deliveries.from_records(lines(spark, {}), "feed")).loaded_rows == 1

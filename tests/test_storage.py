@@ -13,7 +13,7 @@ from tallyhouse.scratch import materialize, shared_root
 from tallyhouse.sources.date_layout import DateLayout
 from tallyhouse.sources.jdbc import embedded_database
 from tallyhouse.sources.raw_table import RawTable
-from tallyhouse.sources.warehouse import Relation, Warehouse
+from tallyhouse.sources.warehouse import Relation, Warehouse, drop_sandboxes
 from tests.support import bag, failing_midway, frame, lines, march
 
 NUMBERS = Relation("marts", "numbers", "The team's numbers", {"id": "A \\ number"})
@@ -64,6 +64,25 @@ def test_only_the_partitions_with_new_rows_are_replaced(spark, warehouse):
     assert bag(spark.read.parquet(unused)) == bag([(2,)])
 
 
+def test_a_table_can_gain_and_lose_partitions_which_hold_one_file_each(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    rows = spark.range(0, 90, 1, 6).withColumn("day", F.nullif(F.col("id") % 3, F.lit(0)))
+    table.replace(rows, "day")
+    assert bag(table.read()) == bag(rows) and len(table.read().inputFiles()) == 3
+    table.replace(table.read().where("day IS NULL"), "day")
+    assert table.read().count() == 30 and len(table.unused_folders()) == 1
+    table.replace(rows)
+    assert bag(table.read()) == bag(rows)
+
+
+def test_sandboxes_can_be_dropped(spark):
+    session = spark.newSession()
+    sandbox = Warehouse.sandbox(session)
+    sandbox.table(NUMBERS).replace(session.range(1))
+    drop_sandboxes(session)
+    assert not spark.catalog.databaseExists(sandbox.database("marts"))
+
+
 def test_a_managed_table_is_not_dropped_for_a_schema_change(spark, warehouse):
     table = warehouse.table(NUMBERS)
     warehouse.create_layers()
@@ -104,7 +123,29 @@ def test_database_appends_add_up_and_a_failed_one_adds_nothing(spark):
     database.append_lines(batch, "sales")
     with pytest.raises(Exception, match="truncation"):
         database.append_lines(lines(spark, {}, {"currency": "far too long"}), "sales")
-    assert bag(database.read("sales").select(*LINE_COLUMNS)) == bag(batch.union(batch).select(*LINE_COLUMNS))
+    assert bag(database.read_lines("sales")) == bag(batch.union(batch).select(*LINE_COLUMNS))
+
+
+def test_an_existing_table_keeps_its_columns_and_no_zone_shifts_a_time(spark):
+    database = embedded_database(spark)
+    database.execute(
+        "CREATE TABLE theirs (updated_at TIMESTAMP, order_id BIGINT, order_line_id BIGINT, order_ts TIMESTAMP, "
+        "customer_id BIGINT, product_id BIGINT, quantity INT, unit_price DECIMAL(12, 2), "
+        "currency VARCHAR(3), country VARCHAR(64), status VARCHAR(16))"
+    )
+    times = [datetime(2024, 3, 10, 2, 30, 5, 120), datetime(2024, 11, 3, 1, 30), datetime(987, 1, 2), None]
+    batch = lines(spark, *({"order_ts": time, "order_id": -(2**63)} for time in times)).select(*LINE_COLUMNS)
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    try:
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        database.append_lines(batch, "theirs")
+        assert bag(database.read_lines("theirs")) == bag(batch)
+    finally:
+        zones.setDefault(usual)
+    assert bag(database.read_lines("theirs")) == bag(batch)
+    database.append_lines(batch, "ours")
+    assert [len(database.query(f"SELECT * FROM {table}").columns) for table in ("theirs", "ours")] == [11, 11]
 
 
 def test_database_tasks_that_ran_twice_do_not_double_rows(spark, monkeypatch):
@@ -118,7 +159,7 @@ def test_database_tasks_that_ran_twice_do_not_double_rows(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     database = embedded_database(spark)
     database.append_lines(lines(spark, {}, {}), "sales")
-    assert database.read("sales").count() == 2
+    assert database.read_lines("sales").count() == 2
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
