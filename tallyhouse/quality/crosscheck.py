@@ -140,3 +140,27 @@ FROM raw_orders JOIN (
 ) USING (product_id, currency)
 WHERE unit_price > 0 AND (unit_price > 5 * median_price OR 5 * unit_price < median_price)
 """
+
+# The wording of messages is left open.
+AUDIT_RESULTS = f"""
+WITH facts AS (
+    SELECT 'rebuilt' AS candidate, 1 AS one, sales_date, {FACT_MEASURES} FROM {SALES} GROUP BY ALL
+    UNION ALL SELECT 'inherited', 1, * FROM inherited_fact),
+counted AS (
+    SELECT candidate, turn, count(one) AS size, max(sales_date) AS latest_date, [
+        (size = 0)::BIGINT, size - count(DISTINCT sales_date), if(latest_date >= {TODAY} - 2, 0, 1),
+        count(*) FILTER (orders < 0), count(*) FILTER (units_sold < 0), count(*) FILTER (gross_revenue < 0),
+        size - count(sales_date), size - count(orders), size - count(units_sold), size - count(gross_revenue)
+    ] AS found
+    FROM (VALUES ('rebuilt', 1), ('inherited', 2)) AS offered(candidate, turn) LEFT JOIN facts USING (candidate)
+    GROUP BY candidate, turn),
+published AS (
+    SELECT *, coalesce(arg_max(size, turn) FILTER (list_sum(found) = 0) OVER (ORDER BY turn), 0) AS published_rows
+    FROM counted)
+SELECT candidate,
+    unnest(['not_empty', 'grain', 'freshness'] || repeat(['non_negative'], 3) || repeat(['no_nulls'], 4)) AS check_name,
+    unnest(['sales_date', 'sales_date'] || repeat(['sales_date', 'orders', 'units_sold', 'gross_revenue'], 2))
+        AS column_name,
+    unnest(found) AS failures, latest_date, published_rows
+FROM published
+"""

@@ -5,13 +5,16 @@ from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import MONEY
 from tallyhouse.models import relations
-from tallyhouse.models.daily_sales import refresh_daily_sales
+from tallyhouse.models.daily_sales import daily_sales, refresh_daily_sales
 from tallyhouse.models.lines import dated_sales, enrich_lines, stage_lines
 from tallyhouse.quality import fact_gate, line_checks, profile
+from tallyhouse.quality.audit import publish_if_sound
 from tallyhouse.quality.column_tests import MODEL_TESTS, run_column_tests
-from tallyhouse.quality.verdicts import Verdict
+from tallyhouse.quality.verdicts import QualityError, Verdict
 from tallyhouse.schema import LINE_COLUMNS, LINE_KEY, VERSION_KEY
 from tallyhouse.sources.tables import last_load_date, loaded_through, read_input
 from tallyhouse.sources.warehouse import Relation, Warehouse
@@ -20,11 +23,14 @@ logger = logging.getLogger(__name__)
 
 
 def declared_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared tests, run on the stored lines and on the inherited fact and history."""
+    """The declared tests, run on the stored lines and on the inherited fact and history.
+
+    Amounts are taken at full width, so that one too large to be stored cannot keep the tests from running.
+    """
     staged = stage_lines(read_input(spark, data_dir, "raw_orders"))
     tested = {
         relations.STAGED_LINES.name: staged,
-        relations.ENRICHED_LINES.name: enrich_lines(staged),
+        relations.ENRICHED_LINES.name: enrich_lines(staged, MONEY),
         relations.DAILY_SALES.name: read_input(spark, data_dir, "inherited_fact"),
         relations.CUSTOMER_DIMENSION.name: read_input(spark, data_dir, "customer_versions"),
     }
@@ -49,6 +55,27 @@ def daily_fact_quality_gate(
     return verdict.rows.drop("message")
 
 
+def publish_fact_after_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer a rebuilt fact and then the inherited one for publication; return both audits."""
+    lines = read_input(spark, data_dir, "raw_orders")
+    candidates = {
+        "rebuilt": daily_sales(dated_sales(lines)),
+        "inherited": read_input(spark, data_dir, "inherited_fact"),
+    }
+    fact, today = Warehouse.sandbox(spark).table(relations.DAILY_SALES), last_load_date(lines)
+    fact.replace(candidates["rebuilt"].limit(0))
+
+    def offer(name: str) -> DataFrame:
+        try:
+            verdict = publish_if_sound(fact, candidates[name], today)
+        except QualityError as refusal:
+            verdict = refusal.verdict
+        published_rows = F.lit(fact.read().count()).cast("bigint").alias("published_rows")
+        return verdict.rows.drop("passed").select(F.lit(name).alias("candidate"), "*", published_rows)
+
+    return offer("rebuilt").union(offer("inherited"))
+
+
 def revenue_reconciliation(
     spark: SparkSession,
     data_dir: str,
