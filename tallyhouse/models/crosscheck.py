@@ -121,3 +121,16 @@ WHERE valid_to IS NULL
 QUALIFY row_number() OVER (
     PARTITION BY customer_id ORDER BY valid_from DESC NULLS FIRST, {GREATEST_ATTRIBUTES_FIRST}) = 1
 """
+
+DAILY_SALES_IN_DOLLARS = f"""
+WITH rates AS (
+    SELECT currency, valid_from, rate FROM exchange_rates WHERE rate > 0 AND valid_from IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY currency, valid_from ORDER BY updated_at DESC NULLS LAST, rate DESC) = 1),
+rated AS (
+    SELECT sales.*, if(sales.currency = 'USD', 1, rate)::DECIMAL(14, 8) AS rate
+    FROM {SALES} AS sales ASOF LEFT JOIN rates ON sales.currency = rates.currency AND order_ts >= valid_from)
+SELECT sales_date, count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS units_sold,
+    sum(round(quantity::DECIMAL(20, 0) * unit_price * rate, 2)) AS revenue_usd,
+    count(*) FILTER (rate IS NULL) AS unrated_lines
+FROM rated GROUP BY ALL
+"""

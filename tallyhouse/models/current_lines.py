@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.times import is_among, week_of
 from tallyhouse.models.lines import latest_versions
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.schema import LINE_KEY, VERSION_KEY
 from tallyhouse.sources.warehouse import Table
 
@@ -29,39 +30,28 @@ def merge_lines(table: Table, batch: DataFrame) -> MergeReport:
     """Insert a batch's new lines and replace those stored with an earlier ``updated_at``.
 
     Rows without a full line key or ``updated_at`` are set aside. The table is partitioned by
-    ``order_week``, which a line never leaves, so weeks that the batch does not touch are neither
-    read nor written. Merging a batch again changes nothing, and completes a merge that stopped.
+    ``order_week``, which a line never leaves, and only weeks in which a line changes are rewritten. A batch
+    that measures small is sent to the stored rows, which are then not shuffled. Merging a batch again
+    changes nothing, and completes a merge that stopped.
     """
-    usable = ~any_null(VERSION_KEY)
+    usable, week = ~any_null(VERSION_KEY), F.col("order_week")
     rows_per_week = dict(batch.groupBy(F.when(usable, week_of("order_ts"))).count().collect())
     set_aside = rows_per_week.pop(None, 0)
 
-    incoming = latest_versions(batch.where(usable))
-    if table.exists():
-        stored = table.read().where(is_among(F.col("order_week"), rows_per_week)).select(*batch.columns)
-    else:
-        stored = incoming.limit(0)
-    changes = Observation()
-    merged = _prefer_newer(stored, incoming).observe(
-        changes, F.count_if("inserted").alias("inserted"), F.count_if("replaced").alias("replaced")
-    )
-    table.replace_partitions(
-        merged.select(*batch.columns, week_of("order_ts").alias("order_week")), "order_week"
-    )
-
-    inserted, replaced = changes.get["inserted"], changes.get["replaced"]
-    ignored = sum(rows_per_week.values()) - inserted - replaced
-    report = MergeReport(inserted, replaced, ignored, set_aside)
+    incoming = Lookup.of(latest_versions(batch.where(usable)).withColumn("order_week", week_of("order_ts")), LINE_KEY)
+    table.create_partitioned(incoming.rows.schema, "order_week")
+    nearby = table.read().where(is_among(week, rows_per_week)).select(*LINE_KEY, F.col("updated_at").alias("stored_at"))
+    compared = incoming.rows.join(incoming.select().join_to(nearby, "left_semi"), list(LINE_KEY), "left")
+    stored_at = F.col("stored_at")
+    winners = Lookup.of(compared.where(stored_at.isNull() | (F.col("updated_at") > stored_at)), LINE_KEY)
+
+    changes = winners.rows.groupBy(week).agg(F.count("*").alias("won"), F.count(stored_at).alias("replaced")).collect()
+    if changes:
+        changed = table.read().where(is_among(week, [change.order_week for change in changes]))
+        retained = winners.select().join_to(changed, "left_anti")
+        table.replace_partitions(winners.rows.drop("stored_at"), "order_week", retained=retained)
+
+    won, replaced = sum(change.won for change in changes), sum(change.replaced for change in changes)
+    report = MergeReport(won - replaced, replaced, sum(rows_per_week.values()) - won, set_aside)
     logger.info("Merged into %s: %s", table.name, report)
     return report
-
-
-def _prefer_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    values = [name for name in incoming.columns if name not in LINE_KEY]
-    paired = stored.select(*LINE_KEY, F.struct(*values).alias("old")).join(
-        incoming.select(*LINE_KEY, F.struct(*values).alias("new")), list(LINE_KEY), "full"
-    )
-    inserted, replaced = F.col("old").isNull(), F.col("new.updated_at") > F.col("old.updated_at")
-    winner = F.when(inserted | replaced, F.col("new")).otherwise(F.col("old"))
-    outcome = {"inserted": inserted, "replaced": replaced, "winner": winner}
-    return paired.withColumns(outcome).select(*LINE_KEY, "winner.*", "inserted", "replaced")

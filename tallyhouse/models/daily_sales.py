@@ -4,13 +4,15 @@ Distinct orders do not add up, so a day is always recomputed whole from all of i
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount, money_total
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, is_among
+from tallyhouse.models.lines import ordered_since
 from tallyhouse.operators.incremental import SchemaChange, delete_and_insert, late_data_cutoff
 from tallyhouse.operators.joins import on_same_days
 from tallyhouse.sources.warehouse import Table
@@ -57,7 +59,7 @@ def refresh_daily_sales(
         return
     stored = fact.read()
     cutoff = late_data_cutoff(stored, "sales_date", lookback_days)
-    recent = daily_sales(completed.where(day_of("order_ts") >= F.lit(cutoff)), measures=measures)
+    recent = daily_sales(ordered_since(completed, cutoff), measures=measures)
     logger.info("Recomputing %s from %s", fact.name, cutoff)
     if change := SchemaChange.between(stored.schema, recent.schema):
         logger.info("The definition of %s has changed: %s", fact.name, change)
@@ -75,6 +77,13 @@ def refresh_touched_days(fact: Table, completed: DataFrame, arrivals: DataFrame)
     fact.replace(delete_and_insert(stored, recomputed, ["sales_date"]))
 
 
+def replace_days(fact: Table, days: Collection[date | None], completed: DataFrame) -> None:
+    """Recompute ``days`` from ``completed``, which holds all lines of just those. A day without any goes."""
+    stored = fact.read()
+    recomputed = daily_sales(completed, measures=stored.drop("sales_date").columns)
+    fact.replace(stored.where(~is_among(F.col("sales_date"), days)).unionByName(recomputed))
+
+
 def latest_days(fact: DataFrame, days: int = 10) -> DataFrame:
     """The most recent rows of a daily fact. An undated row comes first, where it gets noticed."""
     return fact.orderBy(F.desc_nulls_first("sales_date")).limit(days)

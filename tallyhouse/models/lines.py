@@ -1,5 +1,7 @@
 """Order lines on their way from the raw table to the marts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
@@ -24,12 +26,23 @@ def publish_staging_view(view: Table, raw: Table) -> None:
     view.publish_view(f"SELECT {', '.join(map(_staged, ORDER_LINE))} FROM {raw.name}")
 
 
-def enrich_lines(staged: DataFrame) -> DataFrame:
+def enrich_lines(staged: DataFrame, amount_type: DecimalType = LINE_AMOUNT) -> DataFrame:
     """The completed lines with their ``line_amount``. An amount that does not fit fails the job."""
-    line_amount = strict_cast(amount(), LINE_AMOUNT, "line_amount").alias("line_amount")
+    line_amount = strict_cast(amount(), amount_type, "line_amount").alias("line_amount")
     return staged.where(is_completed()).select(*LINE_COLUMNS, line_amount)
 
 
+def store_by_order_day(table: Table, lines: DataFrame) -> None:
+    """Replace ``table`` by ``lines``, partitioned by an added ``order_date``, which may be null."""
+    table.replace(lines.withColumn("order_date", day_of("order_ts")), "order_date")
+
+
+def ordered_since(lines: DataFrame, first_day: date) -> DataFrame:
+    """The lines ordered on or after ``first_day``. With a stored ``order_date``, earlier ones are not read."""
+    day = F.col("order_date") if "order_date" in lines.columns else day_of("order_ts")
+    return lines.where(day >= F.lit(first_day))
+
+
 def dated_sales(lines: DataFrame) -> DataFrame:
     """The completed lines that have an order time, with its day as ``sales_date``."""
     dated = lines.where(is_completed() & F.col("order_ts").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import is_completed
 from tallyhouse.models import customers, relations
+from tallyhouse.models.currency import converted_daily_sales
 from tallyhouse.models.current_lines import merge_lines
 from tallyhouse.models.daily_sales import (
     LOOKBACK_DAYS,
@@ -123,6 +124,14 @@ def daily_sales_touched_days(
     return fact.read()
 
 
+def daily_sales_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily fact in US dollars."""
+    sales = dated_sales(read_input(spark, data_dir, "raw_orders"))
+    fact = Warehouse.sandbox(spark).table(relations.CONVERTED_DAILY_SALES)
+    fact.replace(converted_daily_sales(sales, read_input(spark, data_dir, "exchange_rates")))
+    return fact.read()
+
+
 def latest_sales_days(spark: SparkSession, data_dir: str, days: int = 10) -> DataFrame:
     """Orders, units and revenue of the most recent days."""
     return latest_days(daily_sales(_completed(spark, data_dir)), days)
@@ -132,7 +141,7 @@ def customer_snapshot_first_run(spark: SparkSession, data_dir: str) -> DataFrame
     """Start the customer history with one open version per customer."""
     history = Warehouse.sandbox(spark).table(relations.CUSTOMER_HISTORY)
     customers.snapshot_customers(history, read_input(spark, data_dir, "raw_orders"))
-    return history.read()
+    return history.read().drop("closed_by")
 
 
 def customer_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +149,7 @@ def customer_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Warehouse.sandbox(spark).table(relations.CUSTOMER_HISTORY)
     history.replace(read_input(spark, data_dir, "customer_versions"))
     customers.snapshot_customers(history, read_input(spark, data_dir, "raw_orders"))
-    return history.read()
+    return history.read().drop("closed_by")
 
 
 def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:

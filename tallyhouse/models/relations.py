@@ -19,8 +19,10 @@ CUSTOMER_HISTORY = Relation(
     {
         "status": "The status of the customer's latest order line",
         "valid_to": "End of the version, excluded; null while it is open",
+        "closed_by": "The snapshot that closed the version, or open",
     },
 )
+SNAPSHOT_PARTS = Relation("snapshots", "seen_parts", "The parts of the raw table that the customer history covers")
 DAILY_SALES = Relation(
     "marts",
     "fct_daily_sales",
@@ -30,6 +32,12 @@ DAILY_SALES = Relation(
         "gross_revenue": "Sum of line amounts, with currencies unconverted",
     },
 )
+CONVERTED_DAILY_SALES = Relation(
+    "marts",
+    "fct_daily_sales_usd",
+    "Completed sales per calendar day, converted at order time",
+    {"unrated_lines": "Lines left out of the revenue because no rate was in force"},
+)
 CUSTOMER_DIMENSION = Relation(
     "marts",
     "dim_customer",

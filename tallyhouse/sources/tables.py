@@ -22,6 +22,7 @@ SCHEMAS = {
         "sales_date date, orders bigint, units_sold bigint, gross_revenue decimal(38,2)"
     ),
     "load_runs": "run_date date, full_refresh boolean, lookback_days int",
+    "exchange_rates": "currency string, valid_from timestamp_ntz, rate decimal(14,8), updated_at timestamp_ntz",
 }
 
 

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyhouse.schema import LINE_COLUMNS, STATUSES
-from tallyhouse.sources.tables import SCHEMAS
 
 # 2024-03-10 02:30 does not exist in New York, the time zone of the test session.
 TIMES_OF_DAY = (time(0), time(2, 30), time(12), time(12, 0, 0, 250000), time(23, 59, 59, 999999))
@@ -45,14 +44,13 @@ UNFIT_FIELDS = {
 
 def write_tables(folder: Path, like: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table to ``folder`` in the schema it has in ``like``; empty if not given."""
-    for name in SCHEMAS:
-        schema = pq.read_schema(like / f"{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for model in like.glob("*.parquet"):
+        pq.write_table(pa.Table.from_pylist(tables.get(model.stem, []), pq.read_schema(model)), folder / model.name)
     return str(folder)
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+    """The rows of all seven input tables."""
     rng = random.Random(seed)
     nights = [date(2024, 4, day) for day in (2, 6, 7, 8, 9, 12)]
     feed = [
@@ -90,6 +88,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             }
             for days in rng.sample(range(-3, 58), 20)
         ],
+        "exchange_rates": [
+            {
+                "currency": rng.choice(("EUR", "EUR", *CURRENCIES)),
+                "valid_from": rng.choice((_moment(rng),) * 9 + (None,)),
+                "rate": rng.choice((*map(Decimal, ("1.005", "0.12345678", "0.5", "999999.99999999", "0", "-1")), None)),
+                "updated_at": rng.choice((datetime(2024, 3, 1), datetime(2024, 4, 9), None)),
+            }
+            for _ in range(150)
+        ],
     }
 
 

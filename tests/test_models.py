@@ -7,13 +7,14 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.models import relations
+from tallyhouse.models.currency import converted_daily_sales
 from tallyhouse.models.current_lines import MergeReport, merge_lines
 from tallyhouse.models.customers import customer_dimension, snapshot_customers
 from tallyhouse.models.daily_sales import refresh_daily_sales
-from tallyhouse.models.lines import enrich_lines, stage_lines
+from tallyhouse.models.lines import dated_sales, enrich_lines, stage_lines
 from tallyhouse.models.queries import dim_customer_build
 from tallyhouse.sources.tables import SCHEMAS
-from tests.support import bag, frame, lines, march, session_settings
+from tests.support import bag, corrupt, frame, lines, march, session_settings
 
 
 @pytest.fixture
@@ -129,3 +130,41 @@ def test_a_merge_accounts_for_every_row_and_leaves_other_weeks_alone(spark, ware
     assert merge_lines(table, batch) == MergeReport(inserted=0, replaced=0, ignored=4, set_aside=1)
     assert bag(table.read().select("order_id", "country")) == bag([(1, None), (2, "US"), (3, "US"), (9, "US")])
     assert other_week and other_week <= set(table.read().inputFiles())
+
+
+def test_a_merge_that_changes_nothing_writes_nothing(spark, warehouse):
+    table, batch = warehouse.table(relations.CURRENT_LINES), lines(spark, {}, {"order_ts": march(20)})
+    merge_lines(table, batch)
+    merge_lines(table, batch)
+    assert table.unused_folders() == []
+
+
+def test_a_snapshot_neither_reads_nor_rewrites_closed_versions(spark, warehouse):
+    history = warehouse.table(relations.CUSTOMER_HISTORY)
+    for day in (1, 2):
+        snapshot_customers(history, lines(spark, {"updated_at": march(day)}))
+    closed = {file for file in history.read().inputFiles() if "closed_by=open" not in file}
+    corrupt(closed)
+    snapshot_customers(history, lines(spark, {"updated_at": march(3)}))
+    files = set(history.read().inputFiles())
+    assert closed < files
+    written = spark.read.parquet(*(files - closed)).select("valid_from", "valid_to")
+    assert bag(written) == bag([(march(2), march(3)), (march(3), None)])
+
+
+def test_each_line_takes_the_corrected_rate_in_force_and_is_rounded_alone(spark):
+    rates = [
+        ("EUR", march(1, 10), Decimal("9"), march(1)),
+        ("EUR", march(1, 10), Decimal("1.0005"), march(30)),
+        ("EUR", march(4, 11), Decimal("2"), None),
+        ("EUR", march(4, 9), Decimal("0"), march(4)),
+        ("USD", march(1), Decimal("3"), march(1)),
+    ]
+    orders = [("EUR", 1, 9), *[("EUR", 1, 10)] * 2, ("EUR", 4, 10), ("EUR", 4, 11), ("USD", 4, 0), (None, 5, 0)]
+    sales = lines(spark, *({"currency": currency, "order_ts": march(day, hour)} for currency, day, hour in orders))
+    converted = converted_daily_sales(dated_sales(sales), frame(spark, SCHEMAS["exchange_rates"], rates))
+    assert {row.sales_date.day: (row.revenue_usd, row.unrated_lines) for row in converted.collect()} == {
+        1: (Decimal("20.02"), 1),
+        4: (Decimal("40.01"), 0),
+        5: (None, 1),
+    }
