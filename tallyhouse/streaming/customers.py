@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import week_of
+from tallyhouse.functions.times import is_among, week_of
 from tallyhouse.models.customers import customer_attributes, customer_dimension
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.periods import chain_periods
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Relation
 from tallyhouse.streaming.jobs import StreamJob
 
@@ -22,9 +24,9 @@ LIVE_CUSTOMERS = Relation(
 class CustomerHistoryStream(StreamJob):
     """Gives every change a version, so that a late one splits the period it falls into.
 
-    Versions that closed before a batch's earliest change cannot be affected by it. The table is
-    partitioned by closing week so that they are neither read nor written. A version only ever moves
-    to an earlier partition, which is published before the one it left, so a stop loses none.
+    Only a customer's versions that last until the batch's earliest change to that customer are chained anew.
+    The table is partitioned by closing week, and only weeks in which a row changes are rewritten. A version
+    only ever moves to an earlier partition, which is published before the one it left, so a stop loses none.
     """
 
     name = "customer_history"
@@ -34,14 +36,26 @@ class CustomerHistoryStream(StreamJob):
         return changes.withColumnRenamed("updated_at", "valid_from")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(LIVE_CUSTOMERS)
-        affected = None
-        if table.exists():
-            first_week = batch.agg(F.min(week_of("valid_from"))).first()[0]
-            affected = table.read().where(F.col("closing_week") >= F.lit(first_week))
-        versions = chain_periods(batch, ["customer_id"], affected)
-        closing_week = F.coalesce(week_of("valid_to"), F.lit(date.max))
-        table.replace_partitions(versions.withColumn("closing_week", closing_week), "closing_week")
+        table, week = self.warehouse.table(LIVE_CUSTOMERS), F.col("closing_week")
+        if not table.exists():
+            table.replace_partitions(_chained(batch), "closing_week")
+            return
+        changes = Lookup.of(batch.groupBy("customer_id").agg(F.min("valid_from").alias("since")), ["customer_id"])
+        first_week = changes.rows.agg(F.min(week_of("since"))).first()[0]
+        later = changes.join_to(table.read().where(week >= F.lit(first_week)), "left")
+        is_affected = (F.coalesce("valid_to", "since") >= F.col("since")).eqNullSafe(True)
+
+        before = materialize(later.where(is_affected).drop("since"))
+        after = materialize(_chained(batch, before))
+        differing = before.unionByName(after).groupBy(*after.columns).count().where(F.col("count") == 1)
+        is_changed = is_among(week, [value for (value,) in differing.select(week).distinct().collect()])
+        retained = later.where(is_changed & ~is_affected).drop("since")
+        table.replace_partitions(after.where(is_changed), "closing_week", retained=retained)
 
     def result(self) -> DataFrame:
         return customer_dimension(self.warehouse.table(LIVE_CUSTOMERS).read())
+
+
+def _chained(changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    closing_week = F.coalesce(week_of("valid_to"), F.lit(date.max))
+    return chain_periods(changes, ["customer_id"], versions).withColumn("closing_week", closing_week)

@@ -2,102 +2,94 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.nulls import any_null
-from tallyhouse.functions.times import day_of, is_among
-from tallyhouse.ingest.cleaning import filter_reason
-from tallyhouse.ingest.contract import line_errors, parse_records, to_stored_types
-from tallyhouse.operators.incremental import delete_and_insert
+from tallyhouse.functions.times import day_of
+from tallyhouse.ingest.cleaning import rejection_reason
+from tallyhouse.ingest.contract import parse_records, to_stored_types
 from tallyhouse.schema import LINE_COLUMNS, LINE_KEY, STATUSES
 from tallyhouse.scratch import materialize_and_measure
+from tallyhouse.sources.csv_files import parse_lines
 from tallyhouse.sources.raw_table import RawTable
 from tallyhouse.sources.warehouse import Relation
-from tallyhouse.streaming.jobs import StreamJob
+from tallyhouse.streaming.jobs import BatchLedger, RunningTotals, StreamJob
 
 STREAM_QUARANTINE = Relation(
-    "raw", "stream_quarantine", "Invalid streamed records as delivered, with the reason"
+    "raw", "stream_quarantine", "Invalid streamed records as delivered, with their file and the reason"
 )
+STREAMED_LINES = Relation("intermediate", "streamed_lines", "Each distinct line that the ingest stream has appended")
+STREAM_COUNTS = Relation("raw", "stream_counts", "How many valid and invalid records the ingest stream has read")
 LOAD_VERDICTS = Relation("marts", "load_verdicts", "Failed row checks per nightly load")
 
-_MONITOR_STATE_STORES = 2
-
 
 class IngestStream(StreamJob):
-    """Appends each distinct valid line to the raw table once and quarantines invalid records."""
+    """Appends each distinct valid line of the arriving CSV files to the raw table once.
+
+    Columns may come in any order, among any others. Invalid records are quarantined, which includes all
+    records of a file that lacks a column. A file with an unclosed quote gets one entry without fields.
+    """
 
     name = "ingest"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = parse_records(stream.withColumn("delivered", F.struct(*LINE_COLUMNS)))
-        return to_stored_types(parsed.withColumn("reason", F.coalesce(filter_reason(), line_errors())))
+        return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        counts = RunningTotals(self.warehouse.table(STREAM_COUNTS), ["valid"])
+        if counts.includes(batch_id):
+            return
         is_valid = F.col("reason").isNull()
-        records, measured = materialize_and_measure(
-            batch.withColumn("delivered", F.when(~is_valid, F.col("delivered"))),
-            days=F.collect_set(F.when(is_valid, day_of("order_ts").cast("string"))),
-        )
-        raw = RawTable(self.warehouse)
-        raw.create()
-        stored = raw.read().where(is_among(F.col("order_date"), measured["days"]))
-        # Stored lines include those of a repeated batch, which leaves nothing to append again.
-        unseen = (
-            records.where(is_valid)
-            .select(*LINE_COLUMNS)
-            .distinct()
-            .join(stored, list(LINE_COLUMNS), "left_anti")
-            .withColumn("source", F.lit("stream"))
-        )
-        invalid = records.where(~is_valid).select("delivered.*", "reason")
-        quarantine = self.warehouse.table(STREAM_QUARANTINE)
-        side_by_side(
-            self.warehouse.spark,
-            lambda: raw.append(unseen),
-            lambda: quarantine.put_partition(invalid, "batch_id", batch_id),
-        )
+        records, measured = materialize_and_measure(self._assess(batch), invalid=F.count_if(~is_valid))
+
+        def quarantine() -> None:
+            if measured["invalid"]:
+                invalid = records.where(~is_valid).select("delivered.*", "path", "reason")
+                self.warehouse.table(STREAM_QUARANTINE).put_partition(invalid, batch_id=batch_id)
+
+        side_by_side(self.warehouse.spark, lambda: self._append_unseen(records.where(is_valid), batch_id), quarantine)
+        counts.add(records.groupBy(is_valid.alias("valid")).agg(F.count("*").alias("records")), batch_id)
 
     def result(self) -> DataFrame:
         return RawTable(self.warehouse).read().select(*LINE_COLUMNS)
 
+    def _assess(self, lines: DataFrame) -> DataFrame:
+        """Each record in the stored types and, if there is a ``reason`` to reject it, as ``delivered``."""
+        read = parse_lines(lines, LINE_COLUMNS, path=F.col("file"))
+        parsed = parse_records(read.records.withColumn("delivered", F.struct(*LINE_COLUMNS)))
+        records = to_stored_types(parsed.withColumn("reason", rejection_reason()))
+        records = records.withColumn("delivered", F.when(F.col("reason").isNotNull(), F.col("delivered")))
+        unclosed = read.files.where("unclosed").select("path", F.lit("unclosed_quote").alias("reason"))
+        return records.unionByName(unclosed, allowMissingColumns=True)
 
-class LoadMonitorStream(StreamJob):
-    """Keeps a verdict per nightly load on nulls, unknown statuses and negative measures.
+    def _append_unseen(self, valid: DataFrame, batch_id: int) -> None:
+        ledger = BatchLedger(self.warehouse.table(STREAMED_LINES), batch_id)
+        lines = valid.select(*LINE_COLUMNS, day_of("order_ts").alias("sales_date"))
+        seen = ledger.earlier_on_days_of(lines, F.col("sales_date"))
+        unseen = ledger.record(lines.distinct().join(seen, lines.columns, "left_anti"))
+        RawTable(self.warehouse).append(unseen.withColumn("source", F.lit("stream")), load_id=f"stream-{batch_id:012}")
 
-    Its state is one row per night, so it stays in Spark's own streaming aggregation.
-    """
+
+class LoadMonitorStream(StreamJob):
+    """Keeps a verdict per nightly load on nulls, unknown statuses and negative measures."""
 
     name = "load_monitor"
-    output_mode = "update"
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query keeps the number of state stores it started with, and commits all in every batch.
-        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(name)
-        settings.set(name, _MONITOR_STATE_STORES)
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.set(name, usual)
+    _FAULTS = ("null_rows", "bad_status_rows", "negative_rows")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        faults = {
-            "null_rows": any_null([*LINE_KEY, "quantity"]),
-            "bad_status_rows": ~F.col("status").isin(*STATUSES),
-            "negative_rows": (F.col("quantity") < 0) | (F.col("unit_price") < 0),
-        }
-        counts = stream.groupBy("load_date").agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        return stream.select(
+            "load_date",
+            any_null([*LINE_KEY, "quantity"]).alias("null_rows"),
+            (~F.col("status").isin(*STATUSES)).alias("bad_status_rows"),
+            ((F.col("quantity") < 0) | (F.col("unit_price") < 0)).alias("negative_rows"),
         )
-        return counts.withColumn("passed", F.greatest(*faults) == 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = self.warehouse.table(LOAD_VERDICTS)
-        if verdicts.exists():
-            batch = delete_and_insert(verdicts.read(), batch, ["load_date"])
-        verdicts.replace(batch)
+        totals = RunningTotals(self.warehouse.table(LOAD_VERDICTS), ["load_date"])
+        if not totals.includes(batch_id):
+            faults = (F.count_if(name).alias(name) for name in self._FAULTS)
+            increments = batch.groupBy("load_date").agg(F.count("*").alias("row_count"), *faults)
+            totals.add(increments, batch_id, passed=F.greatest(*self._FAULTS) == 0)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LOAD_VERDICTS).read()
+        return self.warehouse.table(LOAD_VERDICTS).read().drop("batch_id")

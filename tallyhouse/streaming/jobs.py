@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import is_among
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+LEDGER_SLOTS = 16
+
 
 class StreamJob(ABC):
     """A stream that updates warehouse tables and saves its progress below the warehouse's root."""
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -44,8 +46,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.folder("checkpoints", self.name))
+            .writeStream.option("checkpointLocation", self.warehouse.folder("checkpoints", self.name))
             .foreachBatch(self.apply)
             .trigger(**trigger)
             .start()
@@ -58,23 +59,32 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class BatchLedger:
-    """One batch's view of a table to which every batch adds a partition of rows with a ``sales_date``."""
+    """One batch's view of a table to which every batch adds rows with a ``sales_date``.
+
+    Each day has up to ``LEDGER_SLOTS`` partitions, which batches take in turn, merging their rows with those
+    already there. So however many batches have passed, a lookup opens a bounded number of partitions for each
+    day it asks about, and a batch rewrites only a small share of the days it touches.
+    """
 
     table: Table
     batch_id: int
 
     def earlier_on_days_of(self, rows: DataFrame, day: Column) -> DataFrame:
         """What earlier batches recorded for any ``day`` of ``rows``, in the columns of ``rows``."""
-        if not self.table.exists():
-            return rows.limit(0)
-        days = [value for (value,) in rows.select(day).distinct().collect()]
-        earlier = self.table.read().where(F.col("batch_id") < self.batch_id)
-        return earlier.where(is_among(F.col("sales_date"), days)).select(*rows.columns)
+        return self._earlier(rows, day).select(*rows.columns) if self.table.exists() else rows.limit(0)
 
     def record(self, rows: DataFrame) -> DataFrame:
-        """Store this batch's rows in place of any from an earlier attempt, and return them as stored."""
-        self.table.put_partition(rows, "batch_id", self.batch_id)
-        return self.table.read().where(F.col("batch_id") == self.batch_id).drop("batch_id")
+        """Store this batch's rows in place of any from an earlier attempt, and return them."""
+        own, slot = materialize(rows), self.batch_id % LEDGER_SLOTS
+        merged = own.withColumns({"batch_id": F.lit(self.batch_id).cast("bigint"), "slot": F.lit(slot)})
+        if self.batch_id >= LEDGER_SLOTS and self.table.exists():
+            merged = merged.unionByName(self._earlier(own, F.col("sales_date")).where(F.col("slot") == slot))
+        self.table.replace_partitions(merged, "slot", "sales_date")
+        return own
+
+    def _earlier(self, rows: DataFrame, day: Column) -> DataFrame:
+        days = [value for (value,) in rows.select(day).distinct().collect()]
+        return self.table.read().where(is_among(F.col("sales_date"), days) & (F.col("batch_id") < self.batch_id))
 
 
 @dataclass(frozen=True)
@@ -94,8 +104,8 @@ class RunningTotals:
             raise RuntimeError(f"{self.table.name} is ahead of the stream, whose checkpoint was lost.")
         return last == batch_id
 
-    def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Add a batch's increments to the stored sums."""
+    def add(self, increments: DataFrame, batch_id: int, **derived: Column) -> None:
+        """Add a batch's increments to the stored sums, and store any columns ``derived`` from those."""
         sums = [
             F.sum(column.name).cast(column.dataType).alias(column.name)
             for column in increments.schema
@@ -103,5 +113,6 @@ class RunningTotals:
         ]
         rows = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self.table.exists():
-            rows = self.table.read().unionByName(rows)
-        self.table.replace(rows.groupBy(*self.keys).agg(*sums, F.max("batch_id").alias("batch_id")))
+            rows = self.table.read().drop(*derived).unionByName(rows)
+        totals = rows.groupBy(*self.keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+        self.table.replace(totals.withColumns(derived))

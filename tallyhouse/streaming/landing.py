@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schema import LINE_COLUMNS, LOADED_LINE
-from tallyhouse.sources.csv_files import DIALECT, write_csv
+from tallyhouse.sources.csv_files import AS_LINES, physical_lines, write_csv
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,13 @@ class LineLanding:
 
 
 class CsvLanding(LineLanding):
-    """A folder that receives CSV files with the order line's columns in their usual order.
+    """A folder that receives CSV exports.
 
-    A file with another header fails the stream rather than having its fields misread.
+    They stream as lines of text, whole files at a time, so that a job can bind each file by its own header.
     """
 
     def deliver(self, lines: DataFrame) -> None:
         write_csv(lines.select(*LINE_COLUMNS), self.folder)
 
     def stream(self) -> DataFrame:
-        as_text = ", ".join(f"{name} string" for name in LINE_COLUMNS)
-        return self._reader().schema(as_text).options(**DIALECT, enforceSchema=False).csv(self.folder)
+        return physical_lines(self._reader().schema("value string").options(**AS_LINES).text(self.folder))

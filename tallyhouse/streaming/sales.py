@@ -144,7 +144,7 @@ class LateLineStream(StreamJob):
             F.count_if(is_late).alias("late_lines"),
             or_zero(money_total(F.when(is_late, amount()))).alias("late_revenue"),
         )
-        self.warehouse.table(LATE_LINES).put_partition(assessed.where(is_late), "batch_id", batch_id)
+        BatchLedger(self.warehouse.table(LATE_LINES), batch_id).record(assessed.where(is_late))
         totals.add(increments, batch_id)
 
     def result(self) -> DataFrame:

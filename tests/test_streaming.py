@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.schema import LINE_COLUMNS
 from tallyhouse.sources.tables import read_input
 from tallyhouse.sources.warehouse import Table, Warehouse
-from tallyhouse.streaming import crosscheck
-from tallyhouse.streaming.customers import CustomerHistoryStream
+from tallyhouse.streaming import crosscheck, jobs
+from tallyhouse.streaming.customers import LIVE_CUSTOMERS, CustomerHistoryStream
 from tallyhouse.streaming.ingest import STREAM_QUARANTINE, IngestStream, LoadMonitorStream
 from tallyhouse.streaming.jobs import RunningTotals
 from tallyhouse.streaming.landing import CsvLanding, LineLanding
-from tallyhouse.streaming.sales import LATE_LINES, DailySalesStream, LateLineStream, NetSalesStream
-from tests.support import HEADER, assert_matches_sql, bag, csv_record, lines, march
+from tallyhouse.streaming.sales import COUNTED_ORDERS, LATE_LINES, DailySalesStream, LateLineStream, NetSalesStream
+from tests.support import HEADER, assert_matches_sql, bag, corrupt, csv_record, lines, march
 
 
 def crash_then_catch_up(job, landing):
@@ -101,8 +101,8 @@ def test_a_stop_between_partitions_loses_no_customer_version(spark, warehouse, m
     def changes(*days):
         return job.prepare(lines(spark, *({"updated_at": march(day)} for day in days)))
 
-    def publish_only_the_first(table, column, locations):
-        publish(table, column, dict([min(locations.items())]))
+    def publish_only_the_first(table, locations):
+        publish(table, dict([min(locations.items())]))
 
     job, publish = CustomerHistoryStream(warehouse), Table._publish_partitions
     job.apply(changes(1, 12), 0)
@@ -113,3 +113,50 @@ def test_a_stop_between_partitions_loses_no_customer_version(spark, warehouse, m
     assert bag(job.result().select("valid_from", "valid_to")) == bag(
         [(march(1), march(5)), (march(5), march(12)), (march(12), march(20)), (march(20), None)]
     )
+
+
+def test_files_that_drift_do_not_stop_the_ingest_stream(spark, warehouse, tmp_path):
+    files = {
+        "extra.csv": f"note,{HEADER}\n\"two\nlines\",{csv_record(order_id='1')}",
+        "renamed.csv": f"{HEADER.replace('quantity', 'qty')}\n{csv_record(order_id='2')}",
+        "unclosed.csv": f"{HEADER}\n\"{csv_record(order_id='3')}",
+        "empty.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    job = IngestStream(warehouse)
+    job.catch_up(CsvLanding(spark, str(tmp_path)).stream())
+    assert bag(job.result().select("order_id")) == bag([(1,)])
+    quarantined = warehouse.table(STREAM_QUARANTINE).read().select(F.substring_index("path", "/", -1), "reason")
+    assert bag(quarantined) == bag([("renamed.csv", "bad_quantity"), ("unclosed.csv", "unclosed_quote")])
+
+
+def test_after_many_batches_one_opens_only_its_own_days_few_partitions(spark, warehouse, monkeypatch):
+    def sales(day, *orders):
+        return job.prepare(lines(spark, *({"order_id": order, "order_ts": march(day)} for order in orders)))
+
+    def only_named_partitions(table, within=""):
+        assert "sales_date=" in within
+        return list_partitions(table, within)
+
+    job, ledger, list_partitions = DailySalesStream(warehouse), warehouse.table(COUNTED_ORDERS), Table.partitions
+    monkeypatch.setattr(jobs, "LEDGER_SLOTS", 2)
+    monkeypatch.setattr(Table, "partitions", only_named_partitions)
+    job.apply(sales(1, 99), 0)
+    corrupt(ledger.read().inputFiles())
+    for batch_id in range(1, 7):
+        job.apply(sales(2, *range(batch_id)), batch_id)
+    assert bag(job.result().select("orders", "units_sold")) == bag([(1, 1), (6, 21)])
+    assert len(ledger.read().inputFiles()) == 3
+
+
+def test_a_very_old_change_rewrites_only_the_week_that_it_alters(spark, warehouse):
+    def changes(customer, *days):
+        return job.prepare(lines(spark, *({"customer_id": customer, "updated_at": march(day)} for day in days)))
+
+    job, table = CustomerHistoryStream(warehouse), warehouse.table(LIVE_CUSTOMERS)
+    job.apply(changes(1, 1, 6, 12, 20).union(changes(2, 1, 7, 13, 27)), 0)
+    before = set(table.read().inputFiles())
+    job.apply(changes(1, 5), 1)
+    assert {file.split("/")[-2] for file in before ^ set(table.read().inputFiles())} == {"closing_week=2024-03-04"}
+    assert job.result().count() == 9
