@@ -1,27 +1,20 @@
 """Products that are often bought together.
 
-Sets grow one product at a time by count distribution (Agrawal and Shafer, "Parallel Mining of
-Association Rules", 1996): every task counts, in its own baskets, the extensions of the frequent
-sets found so far, and only those counts are shuffled. MLlib's FP-growth is not used, because a
-single basket with a few hundred frequent products overflows its stack.
+Sets grow one product at a time. Each level is a table of projections: a frequent set, the higher products
+that a basket holding it has left, and the number of such baskets (after Zaki, "Scalable Algorithms for
+Association Mining", 2000). MLlib's FP-growth is not used, because a single basket with a few hundred
+frequent products overflows its stack.
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.scratch import materialize
-
-# The counters that a task holds at once, 32 MB. More sets than fit are extended in further passes.
-_COUNTERS_PER_PASS = 4_000_000
+from tallyhouse.scratch import materialize_and_measure
 
 
 def product_sets(completed: DataFrame, min_support: float = 0.001, min_baskets: int = 3) -> DataFrame:
@@ -35,26 +28,26 @@ def product_sets(completed: DataFrame, min_support: float = 0.001, min_baskets:
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
 
     common = Lookup.of(items.groupBy("product_id").count().where(F.col("count") >= needed), ["product_id"])
-    products = np.sort(common.rows.toArrow()["product_id"].to_numpy())
-    baskets = materialize(
+    projections = (
         common.join_to(items, "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("products"))
-        .where(F.size("products") >= 2)
-        .select("products")
+        .agg(F.sort_array(F.collect_set("product_id")).alias("left"))
+        .select(F.slice("left", 1, 0).alias("products"), "left", F.lit(1).alias("weight"))
     )
 
-    found = [common.rows.select(F.array("product_id").alias("products"), F.col("count").alias("baskets"))]
-    to_extend = list(found)
-    while to_extend:
-        for sets in _in_portions(to_extend.pop(), _COUNTERS_PER_PASS // (len(products) + 1) + 1):
-            extended = materialize(_count_extensions(baskets, sets, products).where(F.col("baskets") >= needed))
-            found.append(extended)
-            to_extend.append(extended)
+    found, remaining = [], True
+    while remaining:
+        projections, measured = materialize_and_measure(_extend(projections), longest=F.max(F.size("left")))
+        extensions = Lookup.of(_frequent_extensions(projections, needed), ["products"])
+        extended = extensions.rows.select("products", F.inline("added"))
+        found.append(extended.select(F.array_append("products", F.col("product")).alias("products"), "baskets"))
+        # A product that does not extend a set cannot extend its supersets either.
+        viable = F.sort_array(F.array_intersect("left", "added.product"))
+        projections = extensions.join_to(projections).select("products", viable.alias("left"), "weight")
+        remaining = extensions.size_in_bytes > 0 and measured["longest"] > 1
 
     return (
         reduce(DataFrame.unionByName, found)
-        .where(F.size("products") >= 2)
         .select(
             F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
             F.size("products").alias("set_size"),
@@ -64,30 +57,18 @@ def product_sets(completed: DataFrame, min_support: float = 0.001, min_baskets:
     )
 
 
-def _in_portions(sets: DataFrame, size: int) -> Iterator[np.ndarray]:
-    """Equally long sets as matrices of at most ``size`` rows."""
-    remaining = (row.products for row in sets.toLocalIterator())
-    while portion := list(islice(remaining, size)):
-        yield np.array(portion)
-
-
-def _count_extensions(baskets: DataFrame, sets: np.ndarray, products: np.ndarray) -> DataFrame:
-    """The baskets that hold each of the ascending ``sets`` together with a higher one of ``products``."""
+def _extend(projections: DataFrame) -> DataFrame:
+    """Move each product but the last from ``left`` into the set, merging the projections that become equal."""
+    moved = projections.select("*", F.posexplode("left").alias("position", "product"))
+    products = F.array_append("products", F.col("product")).alias("products")
+    left = F.slice("left", F.col("position") + 2, F.size("left")).alias("left")
+    extended = moved.where(F.col("position") + 1 < F.size("left")).select(products, left, "weight")
+    return extended.groupBy("products", "left").agg(F.sum("weight").alias("weight"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(sets), len(products)), np.int64)
-        for batch in batches:
-            contents = batch["products"]
-            holds = np.zeros((len(contents), len(products)), bool)
-            holds[contents.value_parent_indices(), products.searchsorted(contents.flatten())] = True
-            held_by = holds.T.copy()
-            for set_counts, members in zip(counts, products.searchsorted(sets)):
-                higher = slice(members[-1] + 1, None)
-                set_counts[higher] += holds[held_by[members].all(axis=0), higher].sum(axis=0)
-        of_set, added = counts.nonzero()
-        extended = np.column_stack([sets[of_set], products[added]])
-        as_lists = pa.FixedSizeListArray.from_arrays(extended.ravel(), extended.shape[1])
-        yield pa.record_batch({"products": as_lists.cast(pa.list_(pa.int64())), "baskets": counts[of_set, added]})
 
-    counted = baskets.mapInArrow(count, "products array<bigint>, baskets bigint")
-    return counted.groupBy("products").agg(F.sum("baskets").alias("baskets"))
+def _frequent_extensions(projections: DataFrame, needed: int) -> DataFrame:
+    """For each set, the products that can be ``added`` to it, with the number of baskets that then remain."""
+    pairs = projections.select("products", "weight", F.explode("left").alias("product"))
+    counted = pairs.groupBy("products", "product").agg(F.sum("weight").alias("baskets"))
+    frequent = counted.where(F.col("baskets") >= needed)
+    return frequent.groupBy("products").agg(F.collect_list(F.struct("product", "baskets")).alias("added"))

@@ -14,13 +14,12 @@ def frequent_sets(spark, orders):
     return bag(found.select("product_ids", "baskets"))
 
 
-def test_sets_are_complete_when_they_need_several_passes(spark, monkeypatch):
+def test_sets_are_complete_when_no_level_is_small_enough_to_broadcast(spark, as_if_large):
     rng = random.Random(0)
     orders = [rng.choices(range(-2, 11), k=rng.randint(1, 8)) for _ in range(30)]
     counts = Counter(
         subset for order in orders for size in range(2, 9) for subset in combinations(sorted(set(order)), size)
     )
-    monkeypatch.setattr(baskets, "_COUNTERS_PER_PASS", 300)
     assert frequent_sets(spark, orders) == bag(
         [(",".join(map(str, subset)), count) for subset, count in counts.items() if count >= 3]
     )
