@@ -8,9 +8,11 @@ sizes rule out nearly all of it beforehand. None of them can lose a link:
 2. A set of n shingles shares at least ``needed = ceil(threshold * n)`` with any partner. A row goes once
    more than ``n - needed`` of its shingles are known to be its own, which a slice of the columns shows for most.
 3. With shingles ordered rarest first, two partners meet within the first ``n - needed + 1`` of each, its
-   prefix. Only blocks whose prefixes meet, and whose sizes are within the threshold of each other, form a tile.
+   prefix, and the later they meet the smaller the partner must be. Only blocks that can meet so form a tile.
 
 Documents are blocked by the most popular shingle of their prefix, their home, which puts near copies together.
+A crowded home has many blocks. Comparing them all with its first block connects most of a large group, and
+tiles within one component are then skipped, so such a group costs in proportion to its size and not its square.
 Shingles are compared by 64-bit hashes.
 """
 
@@ -36,14 +38,15 @@ _ENTRIES_PER_DOCUMENT = 512
 
 
 def group_near_copies(
-    docs: DataFrame, width: int = 5, percent: int = 80, block_entries: int = BLOCK_ENTRIES
+    docs: DataFrame, width: int = 5, percent: int = 80, block_entries: int = BLOCK_ENTRIES, count_links: bool = False
 ) -> DataFrame:
-    """One row per doc_id: doc_id, n_shingles, component_id and n_links.
+    """One row per doc_id: doc_id, n_shingles and component_id.
 
     A document's set is its distinct runs of ``width`` words, taken between ASCII white space with A to Z
     lower-cased; a shorter text is one shingle. Two documents link if their intersection is at least ``percent``
-    of their union, equality included. component_id is the smallest doc_id that links lead to, and n_links the
-    number of documents linked directly. ``block_entries`` bounds a task's memory and changes no result.
+    of their union, equality included. component_id is the smallest doc_id that links lead to. ``count_links``
+    adds n_links, the number of documents linked directly, for which no tile of a large group can be skipped.
+    ``block_entries`` bounds a task's memory and changes no result.
 
     A null, empty or blank text has no shingles and no links. A text of any length is compared whole. Rows with
     a null doc_id are left out. Rows that share one are one document, with the largest of their sets. Other
@@ -64,21 +67,25 @@ def group_near_copies(
     )
 
     matrix = _whole_sets(texts, _may_have_partners(sets, probed, percent), width)
-    links = materialize(_multiply(matrix, percent, block_entries))
-    roots = smallest_reachable(links.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
-    partners = links.groupBy("doc_id").agg(F.sum("n_links").alias("partners"))
-    outcomes = sets.join(roots, "doc_id", "left").join(partners, "doc_id", "left").select(
-        "digest",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
-    )
-    joined = Lookup.of(outcomes.where(F.col("n_links") > 0), ["digest"]).join_to(documents, "left")
-    return joined.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+    housed = materialize(_house(matrix, percent))
+    placed, is_crowded = _in_blocks(housed.withColumn("component", F.lit(None).cast("bigint")), block_entries)
+    links = materialize(_multiply(matrix, placed, _tiles(placed, percent, only_first=not count_links), percent))
+    roots = smallest_reachable(links.select("doc_id", "root"))
+    if is_crowded and not count_links:
+        placed, _ = _in_blocks(_by_component(placed.where(F.col("blocks") > 1), roots), block_entries)
+        further = _multiply(matrix, placed, _tiles(placed, percent), percent)
+        roots = smallest_reachable(roots.union(further.select("doc_id", "root")))
+
+    outcomes = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    results = {"component_id": F.coalesce("root", "first", "doc_id")}
+    is_linked = (F.col("copies") > 1) | F.col("root").isNotNull()
+    if count_links:
+        outcomes = outcomes.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("partners")), "doc_id", "left")
+        results["n_links"] = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")
+        is_linked |= F.col("partners").isNotNull()
+    linked = outcomes.where(is_linked).withColumnRenamed("doc_id", "first").drop("n_shingles", "rows")
+    joined = Lookup.of(linked, ["digest"]).join_to(documents, "left")
+    return joined.withColumns(results).select("doc_id", "n_shingles", *results)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -113,61 +120,93 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return materialize(rows.drop("digest", "wanted").dropDuplicates(["doc_id"]))
 
 
-def _multiply(matrix: DataFrame, percent: int, block_entries: int) -> DataFrame:
-    """doc_id, root and n_links from every tile that can hold a link. A pair of documents is in one tile only."""
-    prefixes = materialize(_prefixes(matrix, percent))
-    meeting = _with_holders(prefixes).groupBy("doc_id", "n_shingles")
-    home = F.max(F.struct("holders", "shingle"))["shingle"]
-    housed = materialize(meeting.agg(home.alias("home"), F.collect_list("shingle").alias("prefix")))
-    blocks = F.least(F.count("*"), F.ceil(F.sum(F.col("n_shingles") + _ENTRIES_PER_DOCUMENT) / block_entries))
-    housed = Lookup.of(housed.groupBy("home").agg(blocks.alias("blocks")), ["home"]).join_to(housed)
-
-    either = F.explode(F.array_distinct(F.array("left", "right")))
-    sides = _tiles(housed, percent).select(F.struct("left", "right").alias("tile"), either.alias("block"))
-    placed = housed.select("doc_id", _block(F.col("home"), F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block"))
-    members = matrix.join(placed, "doc_id").join(sides, "block").select(
-        "tile", "doc_id", "copies", "shingles", (F.col("block") == F.col("tile.left")).alias("is_left")
-    )
-    return members.groupBy("tile").applyInArrow(
-        lambda rows: link_tile(rows, percent), "doc_id bigint, root bigint, n_links bigint"
-    )
-
-
-def _with_holders(entries: DataFrame) -> DataFrame:
-    """The entries whose shingle another has too, with the number of its holders."""
-    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"))
+def _with_holders(entries: DataFrame, *figures: Column) -> DataFrame:
+    """The entries whose shingle another has too, with the number of its holders and other figures about them."""
+    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"), *figures)
     return Lookup.of(holders.where(F.col("holders") > 1), ["shingle"]).join_to(entries)
 
 
 def _prefixes(matrix: DataFrame, percent: int) -> DataFrame:
-    """doc_id, n_shingles and shingle for each prefix, without its leading shingles that no other set has."""
+    """Each shingle of each prefix that another set has, with the ``largest_partner`` that can first meet there."""
     shared = _with_holders(matrix.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle")))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     # A document's entries lie scattered, so gathering them before the shuffle would only add a sort.
     ordered = shared.repartition("doc_id").groupBy("doc_id", "n_shingles").agg(rarest_first.alias("shared"))
     length = F.greatest(F.size("shared") - _needed(percent) + 1, F.lit(0)).cast("int")
-    return ordered.select("doc_id", "n_shingles", F.explode(F.slice("shared", 1, length)).alias("shingle"))
+    entries = ordered.select("*", F.posexplode(F.slice("shared", 1, length)).alias("position", "shingle"))
+    overlap = (F.size("shared") - F.col("position")).cast("bigint")
+    largest_partner = F.floor((100 + percent) * overlap / percent) - F.col("n_shingles")
+    return entries.select("doc_id", "n_shingles", "shingle", largest_partner.alias("largest_partner"))
+
+
+def _house(matrix: DataFrame, percent: int) -> DataFrame:
+    """doc_id, n_shingles, home and prefix of each set whose prefix meets that of a small enough one."""
+    meeting = _with_holders(materialize(_prefixes(matrix, percent)), F.min("n_shingles").alias("smallest"))
+    return meeting.where(F.col("smallest") <= F.col("largest_partner")).groupBy("doc_id", "n_shingles").agg(
+        F.max(F.struct("holders", "shingle"))["shingle"].alias("home"),
+        F.collect_list(F.struct("shingle", "largest_partner")).alias("prefix"),
+    )
+
 
+def _in_blocks(housed: DataFrame, block_entries: int) -> tuple[DataFrame, bool]:
+    """Add the number of ``blocks`` in each document's home, and say whether any home has several."""
+    blocks = F.least(F.count("*"), F.ceil(F.sum(F.col("n_shingles") + _ENTRIES_PER_DOCUMENT) / block_entries))
+    crowded = Lookup.of(housed.groupBy("home").agg(blocks.alias("blocks")).where(F.col("blocks") > 1), ["home"])
+    return crowded.join_to(housed, "left").fillna(1, "blocks"), crowded.size_in_bytes > 0
 
-def _tiles(housed: DataFrame, percent: int) -> DataFrame:
-    """The blocks left and right of each tile on or above the diagonal that the bounds leave."""
-    entries = housed.select("home", "blocks", "n_shingles", F.explode("prefix").alias("shingle"))
+
+def _by_component(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark the largest ``component`` of each home, and give the other documents a home apart from it."""
+    rooted = placed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = rooted.select("doc_id", "n_shingles", "home", "prefix", F.coalesce("root", "doc_id").alias("root"))
+    sizes = rooted.groupBy("home", "root").count()
+    largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    is_inside = F.col("root") == F.col("largest")
+    marked = Lookup.of(largest, ["home"]).join_to(rooted).withColumns({
+        "component": F.when(is_inside, F.col("root")),
+        "home": F.struct("home", is_inside.alias("is_inside")),
+    })
+    return materialize(marked.drop("root", "largest"))
+
+
+def _tiles(placed: DataFrame, percent: int, only_first: bool = False) -> DataFrame:
+    """The blocks left and right of each tile on or above the diagonal that can join anything.
+
+    ``only_first`` asks for just the tiles in which a block is the first of its home.
+    """
+    entries = placed.select("home", "blocks", "component", "n_shingles", F.inline("prefix"))
     reach = materialize(
-        entries.groupBy("shingle", "home", "blocks").agg(
-            F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+        entries.groupBy("shingle", "home", "blocks", "component").agg(
+            F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest_partner")
         )
     )
+    # A shingle leads only to homes at least as popular as itself, so a hot one leads to few.
     met = reach.alias("a").join(reach.alias("b"), "shingle").where(
         (F.col("a.home") <= F.col("b.home"))
-        & (100 * F.col("a.largest") >= percent * F.col("b.smallest"))
-        & (100 * F.col("b.largest") >= percent * F.col("a.smallest"))
+        & (F.col("a.smallest") <= F.col("b.largest_partner"))
+        & (F.col("b.smallest") <= F.col("a.largest_partner"))
+        & ~(F.col("a.component") == F.col("b.component")).eqNullSafe(True)
+    )
+    homes = met.select(F.struct("a.home", "a.blocks").alias("a"), F.struct("b.home", "b.blocks").alias("b")).distinct()
+    rows = homes.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("a.blocks") - 1)))
+    last = F.when(F.lit(only_first) & (F.col("row") > 0), 0).otherwise(F.col("b.blocks") - 1)
+    tiles = rows.withColumn("column", F.explode(F.sequence(F.lit(0), last))).select(
+        _block(F.col("a.home"), F.col("row")).alias("left"), _block(F.col("b.home"), F.col("column")).alias("right")
+    )
+    return tiles.where(F.col("left") <= F.col("right"))
+
+
+def _multiply(matrix: DataFrame, placed: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """doc_id, root and n_links from each tile. A pair of documents is in one tile only."""
+    either = F.explode(F.array_distinct(F.array("left", "right")))
+    sides = tiles.select(F.struct("left", "right").alias("tile"), either.alias("block"))
+    blocks = placed.select("doc_id", _block(F.col("home"), F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block"))
+    members = matrix.join(blocks, "doc_id").join(sides, "block").select(
+        "tile", "doc_id", "copies", "shingles", (F.col("block") == F.col("tile.left")).alias("is_left")
+    )
+    return members.groupBy("tile").applyInArrow(
+        lambda rows: link_tile(rows, percent), "doc_id bigint, root bigint, n_links bigint"
     )
-    tiles = met.select(F.struct("a.home", "a.blocks").alias("left"), F.struct("b.home", "b.blocks").alias("right"))
-    tiles = tiles.distinct()
-    for side in ("left", "right"):
-        tiles = tiles.withColumn("part", F.explode(F.sequence(F.lit(0), F.col(side)["blocks"] - 1)))
-        tiles = tiles.withColumn(side, _block(F.col(side)["home"], F.col("part")))
-    return tiles.where(F.col("left") <= F.col("right")).drop("part")
 
 
 def _block(home: Column, part: Column) -> Column:

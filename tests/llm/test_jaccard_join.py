@@ -5,12 +5,11 @@ import random
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.components import smallest_reachable
-from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.jaccard_join import drop_near_copies, group_near_copies
 from tallyhouse.llm.overlaps import overlap_counts
-from tallyhouse.llm.queries import near_copy_groups
-from tests.llm.support import ODD_TEXTS, awkward_documents, by_id, documents, plain_words, prose
+from tests.llm.support import ODD_TEXTS, awkward_documents, documents, plain_words, prose
 from tests.support import AS_IF_LARGE, bag, frame, session_settings
 
 
@@ -20,7 +19,7 @@ def groups_by_brute_force(texts: list[str | None], width: int, percent: int) ->
         for words in map(plain_words, texts)
     ]
     partners = [
-        [m for m, b in enumerate(sets) if m != n and (both := len(a & b)) and 100 * both >= percent * (len(a) + len(b) - both)]
+        [m for m, b in enumerate(sets) if m != n and a & b and 100 * len(a & b) >= percent * len(a | b)]
         for n, a in enumerate(sets)
     ]
     component: dict[int, int] = {}
@@ -61,32 +60,43 @@ def test_overlap_counts_with_sparse_and_dense_columns():
 )
 def test_groups_and_link_counts(spark, width, percent, block_entries, settings):
     texts = [*edited_families(), *ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " more"]
+    docs, expected = documents(spark, texts), groups_by_brute_force(texts, width, percent)
     with session_settings(spark, settings):
-        groups = bag(group_near_copies(documents(spark, texts), width, percent, block_entries))
-    assert groups == bag(groups_by_brute_force(texts, width, percent))
+        assert bag(group_near_copies(docs, width, percent, block_entries)) == bag([row[:3] for row in expected])
+    assert bag(group_near_copies(docs, width, percent, block_entries, count_links=True)) == bag(expected)
+
+
+def test_a_large_group_of_near_copies_needs_few_tiles(spark, monkeypatch):
+    def counting(matrix, placed, tiles, percent):
+        computed.append(tiles.count())
+        return multiply(matrix, placed, tiles, percent)
+
+    computed, multiply, words = [], jaccard_join._multiply, prose(1, 90).split()
+    monkeypatch.setattr(jaccard_join, "_multiply", counting)
+    texts = [" ".join([*words[: n % 90], f"edit{n}", *words[n % 90 + 1 :]]) for n in range(3_000)]
+    groups = group_near_copies(documents(spark, texts), width=3, percent=80, block_entries=30_000)
+    assert bag(groups.select("component_id")) == {(0,): 3_000}
+    # All pairs of the 60 blocks would be 1,830 tiles.
+    assert sum(computed) < 300
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = prose(1, 100).split()
     texts = [" ".join(part) for part in (words[:12], words[:11], words[50:61], words[50:60])]
-    groups = group_near_copies(documents(spark, texts), width=3, percent=90)
+    groups = group_near_copies(documents(spark, texts), width=3, percent=90, count_links=True)
     assert bag(groups) == bag([(0, 10, 0, 1), (1, 9, 0, 1), (2, 9, 2, 0), (3, 8, 3, 0)])
 
 
-def test_sample_corpus(spark, small_dir):
-    texts = [row.text for row in by_id(read_corpus(spark, small_dir))]
-    assert bag(near_copy_groups(spark, small_dir)) == bag(groups_by_brute_force(texts, 3, 90))
-
-
 def test_components_of_two_long_shuffled_chains(spark):
     nodes = random.Random(0).sample(range(-50, 250), 300)
     chains = nodes[:200], nodes[200:]
     links = frame(spark, "a bigint, b bigint", [link for chain in chains for link in zip(chain, chain[1:])])
-    assert bag(smallest_reachable(links)) == bag([(node, min(chain)) for chain in chains for node in chain if node != min(chain)])
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert bag(smallest_reachable(links)) == bag(expected)
 
 
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_documents(spark)
-    assert bag(group_near_copies(docs)) == bag([(1, 36, 1, 1), (2, 36, 1, 1), (3, 0, 3, 0)])
+    assert bag(group_near_copies(docs)) == bag([(1, 36, 1), (2, 36, 1), (3, 0, 3)])
     assert bag(drop_near_copies(docs)) == bag(docs.where("doc_id IS DISTINCT FROM 2"))
     assert drop_near_copies(docs.limit(0)).collect() == []
