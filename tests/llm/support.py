@@ -52,7 +52,7 @@ ODD_TEXTS = (
 def documents(spark: SparkSession, texts: Sequence[str | None], sources: Sequence[str | None] = ()) -> DataFrame:
     """Documents numbered from 0, in two partitions."""
     sources = sources or ["site"] * len(texts)
-    rows = [(n, text, "en", source, None if text is None else len(text)) for n, (text, source) in enumerate(zip(texts, sources))]
+    rows = [(n, text, "en", sources[n], None if text is None else len(text)) for n, text in enumerate(texts)]
     return frame(spark, SCHEMAS["documents"], rows).coalesce(2)
 
 

@@ -35,7 +35,8 @@ def test_only_lines_of_enough_distinct_sites_go(spark, settings):
 
 def test_the_first_document_can_keep_a_shared_line(spark):
     docs = documents(spark, ["own", "article", "article", "article\nown too"], "abcd")
-    assert [row.text for row in by_id(remove_boilerplate(docs, 3, keep_first=True))] == ["own", "article", "", "own too"]
+    cleaned = by_id(remove_boilerplate(docs, 3, keep_first=True))
+    assert [row.text for row in cleaned] == ["own", "article", "", "own too"]
 
 
 def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):

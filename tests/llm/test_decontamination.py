@@ -30,7 +30,8 @@ def quotes_by_brute_force(texts: list[str | None], items: list[tuple]) -> list[t
                 if words[at : at + length] in sources:
                     hit.update(range(at, at + length))
                     quoted |= sources[words[at : at + length]]
-        results.append((len(words), sorted(hit), sorted(map(str, quoted - {None})), bool(hit) and 20 * len(hit) >= len(words)))
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        results.append((len(words), sorted(hit), sorted(map(str, quoted - {None})), contaminated))
     return results
 
 
@@ -41,7 +42,8 @@ def test_shifts_skip_no_occurrence(seed, length, alphabet, size):
     patterns, symbols = draw.integers(0, alphabet, (12, length)), draw.integers(-1, alphabet, size)
     found = [pair for starts, rows in PatternTable.of(patterns).occurrences(symbols) for pair in zip(starts, rows)]
     text, wanted = symbols.tolist(), patterns.tolist()
-    assert sorted(found) == [(at, row) for at in range(size) for row in range(12) if text[at : at + length] == wanted[row]]
+    expected = [(at, row) for at in range(size) for row in range(12) if text[at : at + length] == wanted[row]]
+    assert sorted(found) == expected
 
 
 def test_unrelated_text_is_mostly_skipped():
@@ -63,9 +65,11 @@ def test_odd_items_and_texts(spark, block_bytes):
         "-".join(long_item[:13]).upper() + " filler" * 247,
         " ".join(long_item[17:]) + " filler" * 248,
     ]
-    found = by_id(find_quotes(documents(spark, texts), frame(spark, SCHEMAS["benchmark"], items), block_bytes=block_bytes))
+    benchmark = frame(spark, SCHEMAS["benchmark"], items)
+    found = by_id(find_quotes(documents(spark, texts), benchmark, block_bytes=block_bytes))
     assert [tuple(row)[1:] for row in found] == quotes_by_brute_force(texts, items)
-    assert [(row.item_ids, row.contaminated) for row in found[-4:]] == [([], False)] * 2 + [(["10", "9"], True), (["10"], False)]
+    verdicts = [(row.item_ids, row.contaminated) for row in found[-4:]]
+    assert verdicts == [([], False), ([], False), (["10", "9"], True), (["10"], False)]
 
 
 def test_sample_corpus(spark, medium_dir):

@@ -20,7 +20,8 @@ WEIGHTS = [
 
 
 def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
-    rows = [(case, side, term, float(w)) for case, pair in enumerate(WEIGHTS) for side in (0, 1) for term, w in enumerate(pair[side])]
+    sides = [(case, side, weights) for case, pair in enumerate(WEIGHTS) for side, weights in enumerate(pair)]
+    rows = [(case, side, term, float(weight)) for case, side, weights in sides for term, weight in enumerate(weights)]
     weighted = frame(spark, "case int, side int, term int, weight double", rows)
     trials = weighted.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(2_000))))
     signed = fingerprint_weights(trials.withColumn("term", F.struct("trial", "term")), ["case", "trial", "side"], 16)

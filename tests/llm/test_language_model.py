@@ -24,7 +24,8 @@ def ranks() -> str:
 def random_network(lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     draw = np.random.default_rng(1)
     weights = draw.normal(0, 0.4, len(attention.initial_weights(np.ones(OUTPUTS))))
-    return weights, draw.integers(0, 20, sum(lengths)), draw.integers(0, OUTPUTS, sum(lengths)), np.cumsum([0, *lengths])
+    inputs, targets = draw.integers(0, 20, sum(lengths)), draw.integers(0, OUTPUTS, sum(lengths))
+    return weights, inputs, targets, np.cumsum([0, *lengths])
 
 
 def test_batched_windows_score_each_token_once_from_its_own_past():
@@ -84,7 +85,8 @@ def test_word_scores_match_plain_counting(spark, ranks, frequent_words):
     scores = by_id(score_texts(documents(spark, texts), F.col("doc_id") % 4 == 0, ranks, frequent_words))
     for row, own in zip(scores, tokens, strict=True):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(token in counts for token in own), total)
-        assert row.base_score == pytest.approx(sum(log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own))
+        shares = ((counts[token] + 1) / (total + len(counts) + 1) for token in own)
+        assert row.base_score == pytest.approx(sum(map(log10, shares)))
         assert isfinite(row.score) and row.score < 0
 
 

@@ -35,7 +35,8 @@ def test_round_trip_through_stored_buckets(spark, vocabulary, tmp_path):
 
 def test_lengths_are_the_binary_digits(spark, vocabulary):
     pieces = cut_into_pieces(documents(spark, ["a " * 20, "a " * 7]), vocabulary, longest=8)
-    assert bag(pieces.select("doc_id", "start", "length")) == bag([(0, 0, 8), (0, 8, 8), (0, 16, 4), (0, 20, 1), (1, 0, 8)])
+    expected = [(0, 0, 8), (0, 8, 8), (0, 16, 4), (0, 20, 1), (1, 0, 8)]
+    assert bag(pieces.select("doc_id", "start", "length")) == bag(expected)
 
 
 def test_the_longest_sequence_must_be_a_power_of_two(spark, vocabulary):

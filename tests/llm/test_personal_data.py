@@ -35,7 +35,7 @@ def shaped_spans(text: str | None) -> list[tuple]:
 
 def test_shapes_match_the_plain_expressions(spark, medium_dir):
     draw = random.Random(0)
-    parts = ["a@b.c", "@", "_", "+", ".", "-", " ", "é😀", "1.2", "00255", "256", "4111 1111-1111 1111", "+1 (555) 010", "\n"]
+    parts = [*"@_+.- \n", "a@b.c", "é😀", "1.2", "00255", "256", "4111 1111-1111 1111", "+1 (555) 010"]
     texts = [
         *ODD_TEXTS,
         "a@b.c_d@e.f+g@h.i 1.2.3.4.5.6.7.8 999.1.2.3.4 4111111111111111@example.com",
@@ -69,7 +69,8 @@ def test_each_turn_reaches_identifiers_further_from_the_seeds(spark, turns, sett
     ]
     with session_settings(spark, settings):
         found = by_id(find_personal_data(documents(spark, texts), turns=turns))
-    learned = [texts[row.doc_id][span.start : span.end] for row in found for span in row.spans if span.kind == "identifier"]
+    spans = [(texts[row.doc_id], span) for row in found for span in row.spans if span.kind == "identifier"]
+    learned = [text[span.start : span.end] for text, span in spans]
     assert sorted(learned) == sorted([*handles, *handles, "kim_0x", *["lee_77z"] * (turns - 1)])
 
 

@@ -28,7 +28,8 @@ def test_planted_cases(spark, medium_dir, tmp_path):
         f"{framed}\nThe same notice on every site.",
     ]
     rows = [(5_000 + n, text, "en", f"site{n}", len(text)) for n, text in enumerate(planted)]
-    tables = {"documents": given.union(frame(spark, SCHEMAS["documents"], rows)), "labels": labels, "benchmark": benchmark}
+    everything = given.union(frame(spark, SCHEMAS["documents"], rows))
+    tables = {"documents": everything, "labels": labels, "benchmark": benchmark}
     for name, table in tables.items():
         table.coalesce(2).write.parquet(str(tmp_path / f"{name}.parquet"))
 
@@ -39,7 +40,8 @@ def test_planted_cases(spark, medium_dir, tmp_path):
         lost.append(left - {row.doc_id - 5_000 for row in docs.select("doc_id").collect()})
         left -= lost[-1]
     assert lost == [{1}, {7, 8, 9, 10}, {3, 4}, {5}]
-    assert bag(docs.where("doc_id IN (5000, 5011)").select("text", "n_chars")) == bag([(clean, len(clean)), (framed, len(framed))])
+    survivors = docs.where("doc_id IN (5000, 5011)").select("text", "n_chars")
+    assert bag(survivors) == bag([(clean, len(clean)), (framed, len(framed))])
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert bag(packed.where("start = 0").select("doc_id")) == bag(docs.select("doc_id"))

@@ -23,16 +23,19 @@ def test_trees_learn_a_ring_and_the_flat_walk_matches_a_recursive_one():
     def walk(point: np.ndarray, tree: int, node: int = 0) -> float:
         if node >= model.feature.shape[1]:
             return model.leaf_value[tree, node - model.feature.shape[1]]
-        return walk(point, tree, 2 * node + (2 if point[model.feature[tree, node]] > model.threshold[tree, node] else 1))
+        goes_right = point[model.feature[tree, node]] > model.threshold[tree, node]
+        return walk(point, tree, 2 * node + (2 if goes_right else 1))
 
-    margins = np.array([model.prior + sum(walk(point, tree) for tree in range(len(model.feature))) for point in points[:30]])
+    trees = range(len(model.feature))
+    margins = np.array([model.prior + sum(walk(point, tree) for tree in trees) for point in points[:30]])
     assert model.probability(points[:30]) == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
 def test_statistics_of_a_small_text():
     measured = measure_texts(pa.array([b"go go", b"Go on now 12!\ngo on now 12!", b""]))
     expected = {
-        "bytes": 27, "words": 8, "word_length": 2.5, "line_length": 13.5, "upper_case_share": 1 / 27, "digit_share": 4 / 27,
+        "bytes": 27, "words": 8, "word_length": 2.5, "line_length": 13.5,
+        "upper_case_share": 1 / 27, "digit_share": 4 / 27,
         "top_word_share": 0.25, "repeated_word_share": 0.5, "repeated_phrase_share": 1 / 8, "repeated_line_share": 0.5,
     }
     assert {name: measured[1, STATISTICS.index(name)] for name in expected} == pytest.approx(expected)
@@ -47,20 +50,23 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_
 
     flipped = labels.withColumn("quality", F.when(in_fold(0, of=5), 1 - F.col("quality")).otherwise(F.col("quality")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    read_corpus(spark, medium_dir).select("doc_id", "text").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = read_corpus(spark, medium_dir).select("doc_id", "text")
+    texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert bag(quality_scores(spark, str(tmp_path))) == bag(scores)
 
 
 def test_odd_texts_score_between_zero_and_one(spark, small_dir):
     model = fit_quality(read_corpus(spark, small_dir), read_corpus(spark, small_dir, "labels"), max_examples=60)
-    scores = [row.score for row in by_id(documents(spark, ODD_TEXTS * 2).withColumn("score", quality_score(spark, model)))]
+    scored = documents(spark, ODD_TEXTS * 2).withColumn("score", quality_score(spark, model))
+    scores = [row.score for row in by_id(scored)]
     assert all(0 < score < 1 for score in scores)
     assert scores[0] == scores[1] and scores[: len(ODD_TEXTS)] == scores[len(ODD_TEXTS) :]
 
 
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_documents(spark)
-    labels = frame(spark, SCHEMAS["labels"], [(1, 0, 0), (1, 1, 0), (2, 0, None), (3, None, 0), (None, 1, 0), (9, 1, 0)])
+    marks = [(1, 0, 0), (1, 1, 0), (2, 0, None), (3, None, 0), (None, 1, 0), (9, 1, 0)]
+    labels = frame(spark, SCHEMAS["labels"], marks)
     assert drop_poor(docs, fit_quality(docs, labels)).collect() == []
     ignorant = fit_quality(docs.limit(0), labels.limit(0))
     assert bag(docs.select(quality_score(spark, ignorant))) == {(0.5,): 6}

@@ -84,7 +84,8 @@ def test_shapes_match_the_plain_expressions(spark, medium_dir):
         *(row.text for row in read_corpus(spark, medium_dir).collect()),
     ]
     found = by_id(find_secrets(documents(spark, texts)))
-    assert [[tuple(span)[:3] for span in row.spans if span.kind in SHAPES] for row in found] == list(map(shaped_spans, texts))
+    spans = [[tuple(span)[:3] for span in row.spans if span.kind in SHAPES] for row in found]
+    assert spans == list(map(shaped_spans, texts))
 
 
 def test_awkward_rows_and_no_rows(spark):

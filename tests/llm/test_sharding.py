@@ -49,7 +49,8 @@ def test_slots_are_gapless_and_ignore_the_partitioning(spark):
     docs = documents(spark, [*ODD_TEXTS, *[""] * 2_000])
     placed = bag(assign_shards(docs, TREE).select("doc_id", "shard", "slot"))
     sizes = Counter(shard for _, shard, _ in placed)
-    assert sorted(place[1:] for place in placed) == [(shard, slot) for shard in range(24) for slot in range(sizes[shard])]
+    gapless = [(shard, slot) for shard in range(24) for slot in range(sizes[shard])]
+    assert sorted(place[1:] for place in placed) == gapless
     with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "37"}):
         assert bag(assign_shards(docs.repartition(5), TREE).select("doc_id", "shard", "slot")) == placed
 

@@ -36,7 +36,9 @@ def test_words_do_not_run_across_texts(texts):
 @given(st.lists(st.text("ab  ", max_size=20), min_size=1, max_size=6), st.integers(1, 5))
 def test_shingles_hash_alike_exactly_if_their_words_are_equal(texts, width):
     expected = [
-        tuple(words[at : at + width]) for words in map(plain_words, texts) if words for at in range(max(1, len(words) - width + 1))
+        tuple(words[at : at + width])
+        for words in map(plain_words, texts)
+        for at in range(max(bool(words), len(words) - width + 1))
     ]
     hashes = Words.of(utf8(texts)).shingles(width)[0].tolist()
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
