@@ -9,8 +9,7 @@ from tallyhouse.functions.times import first_midnight_from, month_of
 from tallyhouse.models.customers import ATTRIBUTES
 from tallyhouse.operators.coverage import coverage_changes
 from tallyhouse.operators.dedup import greatest_per_key
-from tallyhouse.operators.periods import with_version_as_of
-from tallyhouse.operators.windows import SlicedWindow
+from tallyhouse.operators.periods import fit_timeline, with_version_as_of
 
 
 def sales_by_country_at_order_time(sales: DataFrame, history: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def sales_by_country_at_order_time(sales: DataFrame, history: DataFrame) -> Data
     purchases = sales.groupBy("customer_id", "order_ts", "currency").agg(
         F.count("*").alias("lines"), money_total(amount()).alias("revenue")
     )
-    window = SlicedWindow.fit(sales, ["customer_id"], "order_ts")
+    window = fit_timeline(sales, history, ["customer_id"], "order_ts")
     ends = F.col("version.valid_to")
     matched = F.col("version").isNotNull() & (ends.isNull() | (ends > F.col("order_ts")))
     return (

@@ -5,29 +5,38 @@ forecast from its level and its weekday pattern, and then shared out among the p
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LEVEL_WEEKS = 3
-_PATTERN_WEEKS = 12
-# A sale's weight in its product's share falls by one a week, from this to 1.
-_SHARE_WEEKS = 26
 
+@dataclass(frozen=True)
+class HalfLives:
+    """After how many days a sale counts half towards the shop's level, its weekday pattern and a product's share."""
 
-def forecast_units(sales: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """``forecast_units`` for each product sold before ``start`` and each of ``days`` from then."""
+    level: float = 10
+    pattern: float = 90
+    share: float = 120
+
+
+def forecast_units(sales: DataFrame, start: date, days: int = 14, half_lives: HalfLives = HalfLives()) -> DataFrame:
+    """``forecast_units`` for each product sold before ``start`` and each of ``days`` from then.
+
+    Every earlier day has a say, which fades by ``half_lives``.
+    """
     age = F.datediff(F.lit(start), "sales_date")
     history = sales.where(F.col("product_id").isNotNull() & (F.col("quantity") > 0) & (age > 0))
-    weighted_units = F.sum(F.col("quantity") * F.greatest(_SHARE_WEEKS - F.floor(age / 7), F.lit(1)))
+    # One row per calendar day.
+    units_by_age = dict(history.groupBy(age).agg(F.sum("quantity")).collect())
+    week = _typical_week(units_by_age, half_lives)
 
-    # Older days are lumped together, which leaves at most 85 rows to collect.
-    capped_age = F.least(age, F.lit(7 * _PATTERN_WEEKS + 1))
-    totals = history.groupBy(capped_age).agg(F.sum("quantity"), weighted_units).collect()
-    week = _typical_week({days_ago: units for days_ago, units, _ in totals})
-    all_weighted_units = sum(weighted for _, _, weighted in totals)
+    # Shares fade from the latest sale, so that they stay defined however long ago that was.
+    latest = min(units_by_age, default=0)
+    weighted_units = F.sum(F.col("quantity") * 0.5 ** ((age - latest) / half_lives.share))
+    all_weighted_units = sum(units * 0.5 ** ((ago - latest) / half_lives.share) for ago, units in units_by_age.items())
 
     shop_units = F.lit([week[day % 7] for day in range(days)])
     return (
@@ -42,14 +51,15 @@ def forecast_units(sales: DataFrame, start: date, days: int = 14) -> DataFrame:
     )
 
 
-def _typical_week(units_by_age: Mapping[int, int]) -> list[float]:
+def _typical_week(units_by_age: Mapping[int, int], half_lives: HalfLives) -> list[float]:
     """The shop's expected units on the next seven days, from its units so many days ago."""
-    span = max(units_by_age, default=1)
-    weeks = min(_PATTERN_WEEKS, span // 7)
-    if weeks == 0:
-        return [sum(units_by_age.values()) / span] * 7
-    units = np.array([units_by_age.get(age, 0) for age in range(7 * weeks, 0, -1)]).reshape(weeks, 7)
-    # Each week has the same say in the pattern, so that a promotion does not bend it.
-    pattern = ((units + 1) / (units + 1).sum(axis=1, keepdims=True)).mean(axis=0)
-    level = units[-_LEVEL_WEEKS:].sum(axis=1).mean()
-    return (level * pattern).tolist()
+    ages = np.arange(1, max(units_by_age, default=1) + 1)
+    units = np.array([units_by_age.get(age, 0) for age in ages], float)
+    if len(units) < 7:
+        return [float(units.mean())] * 7
+    # Each day is measured against the week around it, so that a promotion does not bend the pattern.
+    around = np.pad(np.convolve(units + 1, np.ones(7) / 7, "valid"), 3, "edge")
+    weekday, say = -ages % 7, 0.5 ** (ages / half_lives.pattern)
+    pattern = np.bincount(weekday, say * (units + 1) / around) / np.bincount(weekday, say)
+    recency = 0.5 ** (ages / half_lives.level)
+    return (pattern * (recency @ units) / (recency @ pattern[weekday])).tolist()

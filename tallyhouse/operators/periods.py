@@ -56,10 +56,16 @@ def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def fit_timeline(events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> SlicedWindow:
+    """Slices for the events and versions of each key together, since a key may be hot on either side."""
+    moments = events.select(*keys, time).union(versions.select(*keys, "valid_from"))
+    return SlicedWindow.fit(moments, keys, time)
+
+
 def with_version_as_of(events: DataFrame, versions: DataFrame, window: SlicedWindow) -> DataFrame:
     """Add ``version``: the key's last version that starts at or before the event, as a struct.
 
-    ``window`` is fitted on the events and names their key and time. ``versions`` has one row per
+    ``window`` comes from :func:`fit_timeline` and names the key and time. ``versions`` has one row per
     key and ``valid_from``. Both sides are sorted into one timeline, so no event is ever paired with
     more than one version. Null keys and null starts match nothing.
     """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, amount, money_total
 from tallyhouse.functions.times import month_of, week_of
+from tallyhouse.operators.ranking import percentiles
 from tallyhouse.sources.warehouse import Relation
 
 DAILY_SKETCHES = Relation(
@@ -13,9 +14,7 @@ DAILY_SKETCHES = Relation(
 
 # 2 ** 14 HyperLogLog buckets: at most 16 KB per sketch, with a standard error of 0.8%.
 _HLL_BUCKET_BITS = 14
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 10_000
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
 # A frequent-items sketch of this size counts to within 0.1% of all rows.
 _TRACKED_ITEMS = 3_000
 _TASKS_PER_MERGE = 1_000
@@ -61,16 +60,15 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(sales: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of the line amount per month and currency."""
-    quantiles = F.percentile_approx(amount(), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        sales.where(amount().isNotNull())
-        .groupBy(month_of("sales_date").alias("sales_month"), "currency")
-        .agg(
-            F.count("*").alias("lines"),
-            *(quantiles[index].cast(MONEY).alias(name) for index, name in enumerate(_QUANTILES)),
-        )
-    )
+    """The median, 90th and 99th percentile of the line amount per month and currency.
+
+    Spark's quantile sketch rounds amounts to doubles. Amounts repeat so much that their histogram is a small
+    mergeable summary too, and it gives amounts that really occur, at any magnitude.
+    """
+    amounts = sales.select(month_of("sales_date").alias("sales_month"), "currency", amount().alias("amount"))
+    found = percentiles(amounts, ["sales_month", "currency"], "amount", **_PERCENTS)
+    as_money = {name: F.col(name).cast(MONEY) for name in _PERCENTS}
+    return found.withColumnRenamed("group_size", "lines").withColumns(as_money)
 
 
 def heavy_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:

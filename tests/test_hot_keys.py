@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import from_epoch_seconds
 from tallyhouse.operators.joins import join_around_hot_keys
-from tallyhouse.operators.periods import merge_periods
+from tallyhouse.operators.periods import fit_timeline, merge_periods
 from tallyhouse.operators.ranking import lower_medians, with_descending_rank
 from tallyhouse.operators.skew import SLICE_ROWS_SETTING, find_hot_keys
 from tallyhouse.operators.windows import SlicedWindow, earlier_rows
@@ -84,3 +85,10 @@ def test_merged_periods_are_the_runs_of_covered_days(spark, spans):
     assert bag(merged) == bag(
         [(1, at(start), at(end), sum(start <= day < end for day, _ in spans)) for start, end in zip(starts, ends)]
     )
+
+
+def test_a_customer_with_many_versions_and_few_sales_is_sliced(spark, as_if_large):
+    versions = spark.range(30_000).select("id", F.lit(1).alias("key"), from_epoch_seconds("id").alias("valid_from"))
+    sales = versions.where("id > 29996").withColumnRenamed("valid_from", "ordered")
+    hot = fit_timeline(sales, versions, ["key"], "ordered").hot
+    assert max(bag(versions.select(hot.slice_at(F.col("id")))).values()) < 1_000

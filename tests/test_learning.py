@@ -1,13 +1,13 @@
 """Models beat simple baselines on held-out rows, never peek at them and cope with odd input."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.learning import queries
-from tallyhouse.learning.demand import forecast_units
+from tallyhouse.learning.demand import HalfLives, forecast_units
 from tallyhouse.learning.load_anomalies import assess_loads
 from tallyhouse.learning.logistic import learn_probability
 from tallyhouse.learning.propensities import cancellation_risks, repeat_propensities
@@ -125,6 +125,17 @@ def test_the_forecast_beats_last_week_and_a_flat_level(spark, medium_dir):
     assert per_product <= 1 and per_day <= 0.85
 
 
+def test_a_weekday_peak_long_ago_still_shapes_the_forecast_until_it_has_faded(spark):
+    days = [(1, MARCH - timedelta(age), 90 if age > 100 and age % 7 == 0 else 10) for age in range(1, 200)]
+    sales = frame(spark, "product_id bigint, sales_date date, quantity int", days)
+
+    def peak(half_life):
+        forecast = sorted(forecast_units(sales, MARCH, 2, HalfLives(pattern=half_life)).collect())
+        return forecast[0].forecast_units / forecast[1].forecast_units
+
+    assert peak(90) > 2 and peak(5) == pytest.approx(1, abs=0.01)
+
+
 def test_the_forecast_covers_every_earlier_product_and_does_not_peek(spark, awkward_dir):
     sales = dated_sales(read_input(spark, awkward_dir, "raw_orders"))
     forecast = bag(forecast_units(sales, MARCH))

@@ -50,7 +50,9 @@ def test_invented_lines_follow_their_distributions(spark, medium_dir):
     noise = 1 / math.sqrt(len(made))
     assert len(made) == read_input(spark, medium_dir, "raw_orders").count()
     assert made.notna().all(axis=None)
-    assert all(made[name].between(*bounds).all() for name, bounds in synthetic.INTEGER_RANGES.items())
+    assert made.order_id.between(10_000_000, 99_999_998).all() and made.customer_id.between(1_000, 9_998).all()
+    for name, bounds in {"order_line_id": (1, 4), "product_id": (100, 998), "quantity": (1, 7)}.items():
+        assert (made[name].min(), made[name].max()) == bounds
     assert made.order_ts.between(end - timedelta(days=60), end, inclusive="left").all()
     assert (made.updated_at == end).all()
     assert (made.currency == made.country.map(MARKET_CURRENCIES)).all()
@@ -58,7 +60,7 @@ def test_invented_lines_follow_their_distributions(spark, medium_dir):
     assert made.unit_price.astype(float).mean() == pytest.approx(40, abs=0.1 + 75 * noise)
     assert made.unit_price.astype(float).std() == pytest.approx(15, abs=0.5)
     for name, shares in {
-        "status": synthetic.STATUS_PROBABILITIES,
+        "status": {"completed": 0.85, "cancelled": 0.05, "pending": 0.10},
         "country": dict.fromkeys(MARKET_CURRENCIES, 1 / 7),
         "quantity": dict.fromkeys(range(1, 8), 1 / 7),
     }.items():
