@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 from tallyhouse import paths
 from tallyhouse.functions.parsing import TIME_FORMATS
 from tallyhouse.ingest.deliveries import Deliveries
-from tallyhouse.ingest.loading import ingest, open_source
+from tallyhouse.ingest.loading import describe_refusal, ingest, open_source
 from tallyhouse.models.daily_sales import LOOKBACK_DAYS, latest_days
 from tallyhouse.models.relations import DAILY_SALES
 from tallyhouse.plans.build import build_models
 from tallyhouse.plans.sales_run import RunSettings, check_warehouse, run_sales
+from tallyhouse.plans.withdrawal import Batch, withdraw_batch
 from tallyhouse.quality import fact_gate
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES, compact
+from tallyhouse.sources.exports import EXPORTED_LINES, LOOKBACK, export_changes
+from tallyhouse.sources.raw_table import RawTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.customers import CustomerHistoryStream
 from tallyhouse.streaming.ingest import IngestStream, LoadMonitorStream
@@ -79,7 +83,7 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     verdicts = check_warehouse(warehouse, _settings(options))
     for verdict in verdicts:
-        verdict.rows.show(100, truncate=False)
+        verdict.rows.show(verdict.rows.count(), truncate=False)
     return all(verdict.passed for verdict in verdicts)
 
 
@@ -109,6 +113,29 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def _refusals(warehouse: Warehouse, _: argparse.Namespace) -> bool:
+    refused = RawTable(warehouse).log().where("outcome = 'refused'")
+    for batch in refused.orderBy("load_date", "source", "load_id").toLocalIterator():
+        print(describe_refusal(batch))
+    return True
+
+
+def _withdraw(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    withdraw_batch(warehouse, Batch(options.load_date, options.source, options.load_id))
+    return True
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    compact(RawTable(warehouse), options.target_bytes)
+    return True
+
+
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    run = export_changes(warehouse, timedelta(days=options.lookback_days))
+    print(f"Stored export_run {run} in {warehouse.table(EXPORTED_LINES).name}")
+    return True
+
+
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     for table in warehouse.stored_tables():
         for folder in table.unused_folders():
@@ -183,6 +210,10 @@ def _parser() -> argparse.ArgumentParser:
         ("report", _report, [], "show the latest days of the fact"),
         ("describe", _describe, [], "show the stored tables with their columns and descriptions"),
         ("stream", _stream, [], "run a streaming job on the files that arrive in a folder"),
+        ("refusals", _refusals, [], "list every refused batch with its problems"),
+        ("withdraw", _withdraw, [], "take a loaded batch back out of the raw table and the fact"),
+        ("compact", _compact, [], "merge the raw table's small files"),
+        ("export", _export, [], "store the line versions that no earlier export has"),
         ("unused", _unused, [], "list the folders that no table points at any more"),
     ):
         commands.add_parser(name, parents=[common, *parents], help=purpose).set_defaults(command=command)
@@ -190,6 +221,14 @@ def _parser() -> argparse.ArgumentParser:
         "--reload", action="store_true", help="also append batches that were loaded before"
     )
     commands.choices["report"].add_argument("--days", type=int, default=10, help="how many to show")
+    add = commands.choices["withdraw"].add_argument
+    add("load_date", type=date.fromisoformat, help="the batch's night")
+    add("source", help="the batch's source, as the load log spells it")
+    add("--load-id", help="only what this load appended, if the batch was loaded in several")
+    add = commands.choices["compact"].add_argument
+    add("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for")
+    add = commands.choices["export"].add_argument
+    add("--lookback-days", type=float, default=LOOKBACK.days, help="how late a version may arrive")
     add = commands.choices["stream"].add_argument
     add("job", choices=_STREAM_JOBS)
     add("landing", help="the folder to watch: CSV files for ingest, Parquet lines for the others")

@@ -1,6 +1,6 @@
 """Reducing repeated rows and versions to one row per key.
 
-Both operators are aggregations, so each task reduces its own rows before the shuffle and a key
+The reductions are aggregations, so each task reduces its own rows before the shuffle and a key
 with any number of copies costs the reducer one row per task.
 """
 
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_AT_ONCE = 10_000
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
@@ -37,3 +39,11 @@ def collapse_copies(rows: DataFrame, columns: Sequence[str], **totals: Column) -
     return rows.groupBy(*columns).agg(
         F.count("*").alias("copies"), *(total.alias(name) for name, total in totals.items())
     )
+
+
+def expand_copies(collapsed: DataFrame, number: str) -> DataFrame:
+    """Repeat each row by its ``copies``, numbered from 0. Very many copies are spread over several tasks."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))
+    runs = collapsed.withColumn(number, F.explode(firsts)).repartition(*collapsed.columns, number)
+    last = F.least(F.col(number) + _COPIES_AT_ONCE, F.col("copies")) - 1
+    return runs.withColumn(number, F.explode(F.sequence(F.col(number), last))).drop("copies")

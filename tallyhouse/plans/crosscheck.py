@@ -2,6 +2,7 @@
 
 from tallyhouse.ingest.crosscheck import NIGHTLY_CLEANING, RAW_TABLE_AFTER_NIGHTLY_LOADS, STORED_FIELDS
 from tallyhouse.models.crosscheck import COMPLETED, DAILY_SALES, FACT_MEASURES, REVENUE, incremental_run
+from tallyhouse.sources.crosscheck import LINE_FIELDS
 
 # Control totals, given the relations "fact" and "versions".
 _CONTROL_TOTALS = f"""
@@ -53,3 +54,23 @@ SELECT batch AS load_date,
 FROM (SELECT batch, count(*) AS source_rows FROM parsed GROUP BY batch)
 LEFT JOIN (SELECT batch, count(*) AS lines, sum(quantity) AS units FROM loaded GROUP BY batch) USING (batch)
 """
+
+FACT_AFTER_WITHDRAWALS = f"""
+WITH marked AS (
+    SELECT *, order_ts::DATE AS sales_date, load_date = '2024-04-01' OR (load_date = '2024-01-10'
+        AND 2 * row_number() OVER copies <= count(*) OVER copies) AS withdrawn
+    FROM raw_orders WINDOW copies AS (PARTITION BY {LINE_FIELDS}, load_date)),
+fact AS (SELECT sales_date, {FACT_MEASURES} FROM marked WHERE status = 'completed' AND NOT withdrawn GROUP BY ALL),
+days AS (
+    SELECT sales_date AS day, count(*) FILTER (withdrawn AND status = 'completed') > 0 AS refreshed,
+        count(*) FILTER (NOT withdrawn) AS raw_rows
+    FROM marked GROUP BY ALL)
+SELECT fact.*, refreshed, raw_rows FROM fact JOIN days ON sales_date IS NOT DISTINCT FROM day
+"""
+
+# The number of files is left open.
+TOTALS_DURING_COMPACTION = f"""
+SELECT unnest(['before', 'stopped', 'compacted', 'repeated']) AS stage, count(*) AS row_count,
+    count(DISTINCT ({LINE_FIELDS}, load_date)) AS distinct_rows, coalesce({REVENUE}, 0) AS amount
+FROM raw_orders
+"""

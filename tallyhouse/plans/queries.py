@@ -1,19 +1,29 @@
 """Ready-made whole runs over a folder of input tables, each in a sandbox warehouse of its own."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lines import is_completed
+from tallyhouse.functions.money import MONEY, amount
 from tallyhouse.functions.nulls import or_zero
+from tallyhouse.functions.times import is_among
 from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.ingest.loading import ingest
+from tallyhouse.models.daily_sales import refresh_daily_sales
 from tallyhouse.models.relations import DAILY_SALES
+from tallyhouse.operators.dedup import collapse_copies, expand_copies
 from tallyhouse.plans.build import build_models, check_models, control_totals
 from tallyhouse.plans.drills import stopping_in
 from tallyhouse.plans.sales_run import RunSettings, run_sales
-from tallyhouse.schema import LINE_COLUMNS
-from tallyhouse.scratch import new_folder
+from tallyhouse.plans.withdrawal import Batch, withdraw_batch
+from tallyhouse.quality.verdicts import store_verdicts
+from tallyhouse.schema import LINE_COLUMNS, LOADED_LINE
+from tallyhouse.scratch import materialize, new_folder
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES, compact, data_files
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.raw_table import RAW_ORDERS, RawTable
 from tallyhouse.sources.tables import last_load_date, loaded_after, loaded_through, read_input
@@ -49,7 +59,7 @@ def warehouse_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
     RawTable(warehouse).append(read_input(spark, data_dir, "raw_orders"))
     build_models(warehouse)
-    check_models(warehouse)
+    store_verdicts(warehouse, [check_models(warehouse)])
     return control_totals(warehouse)
 
 
@@ -93,3 +103,59 @@ def ingest_restart_after_stop(
         or_zero(F.col("lines")).alias("stored_rows"),
         or_zero(F.col("units")).alias("stored_units"),
     )
+
+
+def withdraw_loaded_batch(
+    spark: SparkSession,
+    data_dir: str,
+    doubled_night: date = date(2024, 1, 10),
+    batches: Sequence[Batch] = (Batch(date(2024, 1, 10), "resent"), Batch(date(2024, 4, 1), "nightly")),
+) -> DataFrame:
+    """Store the lines with their fact, withdraw ``batches`` and return the fact with each day's raw rows.
+
+    Every night is a batch of the source ``nightly``, except that every second copy of a row in the
+    ``doubled_night`` belongs to the source ``resent``.
+    """
+    lines = read_input(spark, data_dir, "raw_orders")
+    is_doubled = F.col("load_date") == F.lit(doubled_night)
+    doubled = expand_copies(collapse_copies(lines.where(is_doubled), lines.columns), "copy")
+    numbered = lines.where(~is_doubled).withColumn("copy", F.lit(0)).unionByName(doubled)
+    warehouse = Warehouse.sandbox(spark)
+    raw, fact = RawTable(warehouse), warehouse.table(DAILY_SALES)
+    raw.append_nights(numbered.withColumn("source", F.when(F.col("copy") % 2 == 1, "resent").otherwise("nightly")))
+    refresh_daily_sales(fact, raw.read().where(is_completed()))
+
+    refreshed = {day for batch in batches for day in withdraw_batch(warehouse, batch).days}
+    left = raw.read().groupBy("order_date").agg(F.count("*").alias("raw_rows"))
+    days = fact.read().withColumn("refreshed", is_among(F.col("sales_date"), refreshed))
+    return days.join(left, F.col("sales_date").eqNullSafe(F.col("order_date"))).drop("order_date")
+
+
+def compact_raw_table(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Store the lines night by night, stop a compaction in mid-write and run it twice more.
+
+    Returns the table's control totals and file count at each stage.
+    """
+    warehouse = Warehouse.sandbox(spark)
+    raw = RawTable(warehouse)
+
+    def measure(stage: str) -> DataFrame:
+        copies = F.col("copies")
+        totals = collapse_copies(raw.read(), LOADED_LINE.names, amount=F.sum(amount())).agg(
+            F.lit(stage).alias("stage"),
+            or_zero(F.sum(copies)).alias("row_count"),
+            F.count(copies).alias("distinct_rows"),
+            or_zero(F.sum("amount")).cast(MONEY).alias("amount"),
+            F.lit(data_files(raw).count()).cast("bigint").alias("data_files"),
+        )
+        return materialize(totals)
+
+    raw.append_nights(read_input(spark, data_dir, "raw_orders"))
+    stages = [measure("before")]
+    with stopping_in(warehouse, RAW_ORDERS) as doomed:
+        compact(RawTable(doomed), target_bytes)
+    stages.append(measure("stopped"))
+    for stage in ("compacted", "repeated"):
+        compact(raw, target_bytes)
+        stages.append(measure(stage))
+    return reduce(DataFrame.union, stages)

@@ -7,3 +7,24 @@ LINES_UPDATED_IN_RANGE = """
 SELECT * FROM raw_orders
 WHERE updated_at >= TIMESTAMP '2024-02-26 12:00:00' AND updated_at < TIMESTAMP '2024-03-11 12:00:00'
 """
+
+
+def _export(run: int, loaded: str) -> str:
+    """All exports up to ``run``, given those before it and the condition on what is ``loaded`` by then."""
+    return f"""
+through_{run} AS MATERIALIZED (
+    SELECT * FROM through_{run - 1}
+    UNION ALL SELECT {run}, * FROM (
+        SELECT {LINE_FIELDS} FROM raw_orders
+        WHERE {loaded}
+            AND updated_at >= coalesce((SELECT max(updated_at) FROM through_{run - 1}) - INTERVAL 48 HOUR, updated_at)
+        EXCEPT SELECT {LINE_FIELDS} FROM through_{run - 1}))"""
+
+
+LINES_OF_THREE_EXPORTS = f"""
+WITH through_0 AS (SELECT 0 AS export_run, {LINE_FIELDS} FROM raw_orders LIMIT 0),
+{_export(1, "load_date <= '2024-03-18'")},
+{_export(2, "load_date <= '2024-03-25'")},
+{_export(3, "true")}
+SELECT * FROM through_3
+"""

@@ -1,6 +1,7 @@
 """Ready-made runs of the sources and sinks over a folder of input tables."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from tallyhouse.operators.sampling import sample_exactly, with_duplicates
 from tallyhouse.schema import LINE_COLUMNS, LOADED_LINE
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.date_layout import DateLayout
+from tallyhouse.sources.exports import EXPORTED_LINES, LOOKBACK, export_changes
 from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.sources.raw_table import RawTable
 from tallyhouse.sources.synthetic import synthetic_lines
-from tallyhouse.sources.tables import read_input
+from tallyhouse.sources.tables import read_input, split_loads
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -62,7 +64,7 @@ def database_round_trip(
     """Bulk-load the stored lines into a database, by default an embedded one, and read them back."""
     database = database or embedded_database(spark)
     database.append_lines(stage_lines(read_input(spark, data_dir, "raw_orders")), table)
-    return database.read(table).select(*LINE_COLUMNS)
+    return database.read_lines(table)
 
 
 def date_layout_range_read(
@@ -75,3 +77,17 @@ def date_layout_range_read(
     layout = DateLayout(new_folder(spark, "lines-by-update"), LOADED_LINE, "updated_at")
     layout.append(read_input(spark, data_dir, "raw_orders"))
     return layout.read_range(spark, start, end)
+
+
+def export_changed_lines(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_loads: Sequence[date] = (date(2024, 3, 18), date(2024, 3, 25)),
+    lookback: timedelta = LOOKBACK,
+) -> DataFrame:
+    """Append the lines in successive loads, export the changes after each and return all exports."""
+    warehouse = Warehouse.sandbox(spark)
+    for load in split_loads(read_input(spark, data_dir, "raw_orders"), earlier_loads):
+        RawTable(warehouse).append(load)
+        export_changes(warehouse, lookback)
+    return warehouse.table(EXPORTED_LINES).read().select(F.col("export_run").cast("int"), *LINE_COLUMNS)

@@ -1,13 +1,19 @@
 """Whole runs, through the library and through the command line."""
 
-from datetime import date
+from datetime import date, datetime
 
 from tallyhouse.cli import main
-from tallyhouse.models.relations import CUSTOMER_HISTORY, DAILY_SALES
+from tallyhouse.models.daily_sales import refresh_daily_sales
+from tallyhouse.models.relations import CUSTOMER_HISTORY, DAILY_SALES, ENRICHED_LINES
+from tallyhouse.plans import build
 from tallyhouse.plans.build import build_models
 from tallyhouse.plans.drills import stopping_in
+from tallyhouse.plans.sales_run import RunSettings, run_sales
+from tallyhouse.quality.fact_gate import reconcile_revenue
+from tallyhouse.quality.verdicts import CHECK_RESULTS
+from tallyhouse.schema import LINE_COLUMNS
 from tallyhouse.sources.raw_table import RawTable
-from tests.support import HEADER, bag, csv_record, lines, march
+from tests.support import HEADER, bag, corrupt, csv_record, lines, march
 
 
 def test_a_stopped_build_leaves_the_old_fact_and_a_restart_doubles_nothing(spark, warehouse):
@@ -57,3 +63,44 @@ def test_a_line_too_late_for_the_window_fails_the_run_until_a_full_refresh(wareh
     capsys.readouterr()
     assert command("report", today="2024-03-07") == 0
     assert "2024-03-01" in capsys.readouterr().out
+
+
+def test_the_refresh_and_the_reconciliation_leave_old_enriched_days_unopened(spark, warehouse):
+    RawTable(warehouse).append(lines(spark, {"order_ts": datetime(2024, 1, 5)}, {"order_ts": None}, {}))
+    build_models(warehouse)
+    enriched, fact = warehouse.table(ENRICHED_LINES), warehouse.table(DAILY_SALES)
+    before = bag(fact.read())
+    corrupt(file for file in enriched.read().inputFiles() if "2024-03-01" not in file)
+    refresh_daily_sales(fact, enriched.read())
+    assert bag(fact.read()) == before and len(before) == 3
+    assert bag(reconcile_revenue(fact.read(), enriched.read(), date(2024, 3, 2)).select("passed")) == {(True,): 1}
+
+
+def test_the_snapshot_is_shown_only_new_loads(spark, warehouse, monkeypatch):
+    def counting(history, new_lines):
+        shown.append(new_lines.count())
+        snapshot(history, new_lines)
+
+    shown, snapshot = [], build.snapshot_customers
+    monkeypatch.setattr(build, "snapshot_customers", counting)
+    for load in ([{}, {"customer_id": 2}], [{"updated_at": march(2)}]):
+        RawTable(warehouse).append(lines(spark, *load))
+        build_models(warehouse)
+    build_models(warehouse)
+    assert shown == [2, 1] and warehouse.table(CUSTOMER_HISTORY).read().count() == 3
+
+
+def test_every_verdict_is_logged_and_stored(spark, warehouse, caplog):
+    RawTable(warehouse).append(lines(spark, {**dict.fromkeys(LINE_COLUMNS), "status": "completed"}))
+    declared = run_sales(warehouse, RunSettings(today=date(2024, 3, 2))).verdicts[0]
+    assert declared.failures == 7 and sum(example in caplog.text for example in declared.examples) == 7
+    assert bag(warehouse.table(CHECK_RESULTS).read().select("title")) == {("declared tests",): 10, ("fact gate",): 6}
+
+
+def test_all_refusals_can_be_listed(warehouse, tmp_path, capsys):
+    location = ["--warehouse", warehouse.root, "--namespace", warehouse.namespace]
+    for number in range(25):
+        (tmp_path / f"{number}.csv").write_text(HEADER.replace("country", "land"))
+    assert main(["ingest", str(tmp_path), "--batch-per", "file", *location]) == 1
+    assert main(["refusals", *location]) == 0
+    assert capsys.readouterr().out.count("no column country") == 25
