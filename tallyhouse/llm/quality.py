@@ -23,7 +23,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000)
     """
     spark, draw = docs.sparkSession, F.xxhash64("doc_id")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    drawn = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(max_examples)
+    known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    # Thinning first keeps every task from sending a whole sample of its own to the one that picks among them.
+    thinned = known.where(F.pmod(draw, F.lit(max(1, known.count() // (2 * max_examples)))) == 0)
+    drawn = thinned.orderBy(draw).limit(max_examples)
     statistics = map_blobs(spark, text_bytes(), _packed_statistics, "binary")
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = examples.select("doc_id", "quality", statistics.alias("statistics")).distinct()
