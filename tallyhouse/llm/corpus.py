@@ -1,14 +1,11 @@
-"""The corpus tables: Parquet data sets named ``<table>.parquet`` in one folder."""
+"""The corpus tables: Parquet data sets named ``<table>.parquet`` in one folder.
+
+They are documents (doc_id, text, lang, source, n_chars), labels (doc_id, quality) and benchmark (item_id, text).
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One corpus table with the columns and types that it was stored with."""

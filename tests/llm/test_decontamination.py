@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.corpus import SCHEMAS, read_corpus
+from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.decontamination import drop_contaminated, find_quotes
 from tallyhouse.llm.wu_manber import PatternTable
-from tests.llm.support import ODD_TEXTS, ascii_lower, awkward_documents, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, SCHEMAS, ascii_lower, awkward_documents, by_id, documents, prose
 from tests.support import bag, frame
 
 

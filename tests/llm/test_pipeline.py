@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyhouse.llm.corpus import SCHEMAS, read_corpus
+from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.scratch import materialize
-from tests.llm.support import ODD_TEXTS, awkward_documents, documents
+from tests.llm.support import ODD_TEXTS, SCHEMAS, awkward_documents, documents
 from tests.support import bag, frame
 
 

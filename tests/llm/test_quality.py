@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosted_trees import BoostedTrees
-from tallyhouse.llm.corpus import SCHEMAS, in_fold, read_corpus
+from tallyhouse.llm.corpus import in_fold, read_corpus
 from tallyhouse.llm.quality import drop_poor, fit_quality, quality_score
 from tallyhouse.llm.queries import quality_scores
 from tallyhouse.llm.text_statistics import STATISTICS, measure_texts
-from tests.llm.support import ODD_TEXTS, awkward_documents, by_id, documents
+from tests.llm.support import ODD_TEXTS, SCHEMAS, awkward_documents, by_id, documents
 from tests.support import bag, frame
 
 
