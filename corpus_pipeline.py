@@ -1,7 +1,12 @@
 """From crawled documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables. All but the last
-return the columns that they were given.
+return the columns that they were given, extra ones of any name included.
+
+Every stage turns no rows into no rows and treats a text of any length whole. A null or empty text is scored
+like any other; if kept, it passes the next three stages unchanged and becomes a sequence of the end id alone.
+A null source counts as no site, and a row with a null doc_id is nobody's copy. Rows that repeat one doc_id are
+treated alike, and among equal texts the smallest doc_id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
