@@ -30,11 +30,14 @@ from tallyhouse.llm.overlaps import link_tile
 from tallyhouse.llm.tasks import map_blobs, text_bytes
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_and_measure
 
 BLOCK_ENTRIES = 1 << 19
 # A document counts as this many entries more than it has, so that a block holds about a thousand at most.
 _ENTRIES_PER_DOCUMENT = 512
+# The share of the columns that is probed beyond the share that a row may lack. It makes up for the stock
+# phrases that even an original text has in common with others, and changes no result.
+_PROBE_MARGIN = 0.15
 
 
 def group_near_copies(
@@ -55,8 +58,7 @@ def group_near_copies(
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("The similarity must be 1 to 100 percent, and a shingle at least one word.")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    # Half as many columns again as a row may lack: enough to rule out one that is two thirds its own.
-    probed = materialize(_with_sets(texts, width, share=min(1, 1.5 * (100 - percent) / 100)))
+    probed = materialize(_with_sets(texts, width, share=1 - percent / 100 + _PROBE_MARGIN))
     largest = F.max(F.struct("n_shingles", "digest"))
     documents = probed.groupBy("doc_id").agg(largest.alias("set"), F.count("*").alias("rows"))
     documents = documents.select("doc_id", "set.*", "rows")
@@ -115,9 +117,10 @@ def _may_have_partners(sets: DataFrame, probed: DataFrame, percent: int) -> Data
 
 def _whole_sets(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The stored rows of the matrix: doc_id, copies, n_shingles and all shingles."""
-    wanted = Lookup.of(sets.select("doc_id", "copies", F.col("digest").alias("wanted")), ["doc_id"])
+    wanted = Lookup.of(sets.select("doc_id", "copies", "rows", F.col("digest").alias("wanted")), ["doc_id"])
     rows = _with_sets(wanted.join_to(texts), width, share=1).where(F.col("digest") == F.col("wanted"))
-    return materialize(rows.drop("digest", "wanted").dropDuplicates(["doc_id"]))
+    matrix, measured = materialize_and_measure(rows.drop("digest", "wanted"), repeats=F.bool_or(F.col("rows") > 1))
+    return materialize(matrix.dropDuplicates(["doc_id"])) if measured["repeats"] else matrix
 
 
 def _with_holders(entries: DataFrame, *figures: Column) -> DataFrame:
