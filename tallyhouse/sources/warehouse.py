@@ -18,7 +18,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.paths import nested_folders, qualified, subfolders
+from tallyhouse.paths import make_folder, nested_folders, qualified, subfolders
 from tallyhouse.scratch import new_folder
 
 LAYERS = ("raw", "staging", "intermediate", "snapshots", "marts")
@@ -183,7 +183,7 @@ class Table:
         if subfolders(self.spark, self.folder):
             raise RuntimeError(f"{self.name} has files but is not in the catalog; use its metastore.")
         self.warehouse.create_layers(self.relation.layer)
-        self._create(self.name, schema, self.folder, partition_by, defaults)
+        self._create(self.name, schema, make_folder(self.spark, self.folder), partition_by, defaults)
 
     def put_partition(self, rows: DataFrame, **values: int | str) -> None:
         """Publish ``rows``, all at once, as the partition with these values."""
