@@ -69,20 +69,12 @@ def group_near_copies(
     )
 
     matrix = _whole_sets(texts, _may_have_partners(sets, probed, percent), width)
-    housed = materialize(_house(matrix, percent))
-    placed, is_crowded = _in_blocks(housed.withColumn("component", F.lit(None).cast("bigint")), block_entries)
-    links = materialize(_multiply(matrix, placed, _tiles(placed, percent, only_first=not count_links), percent))
-    roots = smallest_reachable(links.select("doc_id", "root"))
-    if is_crowded and not count_links:
-        placed, _ = _in_blocks(_by_component(placed.where(F.col("blocks") > 1), roots), block_entries)
-        further = _multiply(matrix, placed, _tiles(placed, percent), percent)
-        roots = smallest_reachable(roots.union(further.select("doc_id", "root")))
-
+    roots, partners = _connect(matrix, percent, block_entries, count_links)
     outcomes = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     results = {"component_id": F.coalesce("root", "first", "doc_id")}
     is_linked = (F.col("copies") > 1) | F.col("root").isNotNull()
-    if count_links:
-        outcomes = outcomes.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("partners")), "doc_id", "left")
+    if partners is not None:
+        outcomes = outcomes.join(partners, "doc_id", "left")
         results["n_links"] = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")
         is_linked |= F.col("partners").isNotNull()
     linked = outcomes.where(is_linked).withColumnRenamed("doc_id", "first").drop("n_shingles", "rows")
@@ -123,6 +115,23 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return materialize(matrix.dropDuplicates(["doc_id"])) if measured["repeats"] else matrix
 
 
+def _connect(
+    matrix: DataFrame, percent: int, block_entries: int, count_links: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The root of each linked row of the matrix and, if asked for, its number of ``partners``."""
+    housed = materialize(_house(matrix, percent))
+    placed, is_crowded = _in_blocks(housed.withColumn("component", F.lit(None).cast("bigint")), block_entries)
+    links = materialize(_multiply(matrix, placed, _tiles(placed, percent, only_first=not count_links), percent))
+    roots = smallest_reachable(links.select("doc_id", "root"))
+    if count_links:
+        return roots, links.groupBy("doc_id").agg(F.sum("n_links").alias("partners"))
+    if is_crowded:
+        placed, _ = _in_blocks(_by_component(placed.where(F.col("blocks") > 1), roots), block_entries)
+        further = _multiply(matrix, placed, _tiles(placed, percent), percent)
+        roots = smallest_reachable(roots.union(further.select("doc_id", "root")))
+    return roots, None
+
+
 def _with_holders(entries: DataFrame, *figures: Column) -> DataFrame:
     """The entries whose shingle another has too, with the number of its holders and other figures about them."""
     holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"), *figures)

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.jaccard_join import drop_near_copies, group_near_copies
@@ -61,9 +62,14 @@ def test_overlap_counts_with_sparse_and_dense_columns():
 def test_groups_and_link_counts(spark, width, percent, block_entries, settings):
     texts = [*edited_families(), *ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " more"]
     docs, expected = documents(spark, texts), groups_by_brute_force(texts, width, percent)
+
+    def groups(count_links):
+        return bag(group_near_copies(docs, width, percent, block_entries, count_links))
+
     with session_settings(spark, settings):
-        assert bag(group_near_copies(docs, width, percent, block_entries)) == bag([row[:3] for row in expected])
-    assert bag(group_near_copies(docs, width, percent, block_entries, count_links=True)) == bag(expected)
+        plain, counted = side_by_side(spark, lambda: groups(False), lambda: groups(True))
+    assert plain == bag([row[:3] for row in expected])
+    assert counted == bag(expected)
 
 
 def test_a_large_group_of_near_copies_needs_few_tiles(spark, monkeypatch):
