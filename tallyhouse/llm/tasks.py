@@ -19,6 +19,9 @@ from tallyhouse.scratch import new_folder
 
 # Working memory is some tens of times the slice. A longer text is a slice of its own.
 SLICE_BYTES = 2 * 1024 * 1024
+# Both ends hold several copies of an Arrow batch outside the JVM's heap, and Spark's default is 64 MB.
+BATCH_BYTES = 6_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -33,11 +36,13 @@ def slices(batches: Iterable[pa.RecordBatch], blob: str) -> Iterator[pa.RecordBa
     for batch in batches:
         for rows in portions(np.diff(unpack(batch[blob])[1]), SLICE_BYTES):
             yield batch[rows]
+    # Workers outlive their tasks, and what Arrow's allocator keeps is of no use to NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def map_blobs(spark: SparkSession, blobs: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that ``compute`` derives, value for value, from slices of a binary column without nulls."""
-    _supply_package(spark)
+    _prepare(spark)
 
     @F.arrow_udf(returns)
     def over_slices(values: pa.Array) -> pa.Array:
@@ -51,10 +56,17 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the library and, unless the session has chosen a size for Arrow batches, choose a small one."""
+    _supply_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library to the executors through the shared folder, so that it need not be installed there."""
     package = Path(__file__).resolve().parents[1]
