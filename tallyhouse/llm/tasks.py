@@ -77,7 +77,7 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'code')}/{package.name}.zip"
+    path = f"{new_folder(spark, 'code')}.zip"
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
