@@ -6,9 +6,9 @@ tokens. Position enters as a learned bias per distance, which makes a token's ke
 windows, so the windows are views of one array. With a single head, the query and key projections are one matrix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import log, prod
+from math import gcd, log, prod
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
@@ -21,6 +21,8 @@ INPUTS = 1024
 OUTPUTS = 32
 
 _BLOCKS_PER_STEP = 256
+# Matrix products of up to this many blocks are small enough for BLAS to take without repacking them.
+_BLOCKS_PER_PANEL = 32
 _BITS = 1 / log(2)
 _LARGEST_LOGIT = 30 * _BITS
 _SHAPES = {
@@ -85,12 +87,12 @@ def initial_weights(output_shares: np.ndarray, seed: int = 0) -> np.ndarray:
 def log_probabilities(weights: np.ndarray, blocks: Blocks) -> np.ndarray:
     """The natural logarithm of the probability of each token's target, in the order of the texts."""
     layers = _layers(weights)
-    return np.concatenate([_Pass(layers, step).log_probabilities() for step in blocks.steps()])
+    return np.concatenate([_forward(layers, step).log_probabilities() for step in blocks.steps()])
 
 
 def gradient(weights: np.ndarray, blocks: Blocks) -> np.ndarray:
     """The gradient of the mean negative log probability of the tokens."""
-    return _Pass(_layers(weights), blocks).gradient() / int(np.count_nonzero(blocks.is_token))
+    return _forward(_layers(weights), blocks).gradient() / int(np.count_nonzero(blocks.is_token))
 
 
 class Adam:
@@ -122,11 +124,27 @@ def _layers(weights: np.ndarray) -> dict[str, np.ndarray]:
     return layers
 
 
-def _two_to_the(logits: np.ndarray) -> np.ndarray:
-    # Looking is cheaper than clipping, which is hardly ever needed.
-    if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
-        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-    return np.exp2(logits, out=logits)
+def _forward(layers: dict[str, np.ndarray], blocks: Blocks) -> "_Pass":
+    """A forward pass. Logits hardly ever leave the range of single precision; if one does, they are clipped."""
+    try:
+        with np.errstate(all="raise"):
+            return _Pass(layers, blocks, lambda logits: np.exp2(logits, out=logits))
+    except FloatingPointError:
+        return _Pass(layers, blocks, lambda logits: np.exp2(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)))
+
+
+def _in_panels(blocks: np.ndarray) -> np.ndarray:
+    return blocks.reshape(-1, gcd(len(blocks), _BLOCKS_PER_PANEL) * STRIDE, blocks.shape[2])
+
+
+def _project(blocks: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Each token's values times a matrix."""
+    return (_in_panels(blocks) @ np.ascontiguousarray(matrix)).reshape(len(blocks), STRIDE, -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum over all tokens of the outer product of their values."""
+    return (_in_panels(left).mT @ _in_panels(right)).sum(axis=0)
 
 
 def _totals(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -145,36 +163,38 @@ def _add_by_row(inputs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
 class _Pass:
     """One forward pass over a batch of windows, keeping what the backward pass needs.
 
-    The layout follows what is fast in NumPy: products are taken block by block and never against a transposed
+    The layout follows what is fast in NumPy: products are small and never taken against a transposed
     view, powers are of two, and the division of each softmax is applied to its much smaller result.
     """
 
-    def __init__(self, layers: dict[str, np.ndarray], blocks: Blocks) -> None:
+    def __init__(
+        self, layers: dict[str, np.ndarray], blocks: Blocks, two_to_the: Callable[[np.ndarray], np.ndarray]
+    ) -> None:
         self.layers, self.blocks = layers, blocks
         embedded = layers["embedding"].take(blocks.inputs, axis=0)
-        across, count = (embedded * _BITS).reshape(-1, WIDTH).T.copy(), len(blocks.targets)
+        across, count = embedded.reshape(-1, WIDTH).T.copy(), len(blocks.targets)
         self.own = embedded[1:]
         self.keys = as_strided(embedded, (count, 2 * STRIDE, WIDTH), embedded.strides)
         self.keys_across = as_strided(across, (count, WIDTH, 2 * STRIDE), (STRIDE * across.itemsize, *across.strides))
 
-        self.queries = (layers["embedding"] @ layers["query_key"]).take(blocks.inputs[1:], axis=0)
-        self.attention = _two_to_the(self.queries @ self.keys_across)
-        self.attention *= _two_to_the(layers["distance_bias"] * _BITS)[_DISTANCE] * _VISIBLE
+        self.queries = _project(self.own, layers["query_key"] * _BITS)
+        self.attention = two_to_the(self.queries @ self.keys_across)
+        self.attention *= two_to_the(layers["distance_bias"] * _BITS)[_DISTANCE] * _VISIBLE
         self.attention[blocks.opens_text, :, :STRIDE] = 0
         self.scale = np.repeat(1 / _totals(self.attention, _ONES), WIDTH, axis=2)
         self.context = self.attention @ self.keys
         self.context *= self.scale
-        self.hidden = self.context @ layers["value"]
+        self.hidden = _project(self.context, layers["value"])
         self.hidden += self.own
 
-        self.odds = _two_to_the(self.hidden @ (layers["output"] * _BITS).T.copy())
-        self.prior_odds = _two_to_the(layers["output_bias"][:, 0] * _BITS)
+        self.odds = two_to_the(_project(self.hidden, layers["output"].T * _BITS))
+        self.prior_odds = two_to_the(layers["output_bias"][:, 0] * _BITS)
         self.total_odds = _totals(self.odds, self.prior_odds)
         self.chosen = np.arange(0, self.odds.size, OUTPUTS) + blocks.targets.ravel()
 
     def log_probabilities(self) -> np.ndarray:
-        odds = self.odds.take(self.chosen) * self.prior_odds.take(self.blocks.targets.ravel())
-        return np.log(odds / self.total_odds.ravel())[self.blocks.is_token.ravel()]
+        logits = np.log(self.odds.take(self.chosen)) + np.log(self.prior_odds).take(self.blocks.targets.ravel())
+        return (logits - np.log(self.total_odds.ravel()))[self.blocks.is_token.ravel()]
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed loss. It uses up the pass."""
@@ -183,29 +203,29 @@ class _Pass:
         d_odds = self.odds
         d_odds *= is_token[..., None] / self.total_odds
         d_odds.ravel()[self.chosen] -= is_token.ravel() / self.prior_odds.take(self.blocks.targets.ravel())
-        d_hidden = d_odds @ (prior_odds * layers["output"])
+        d_hidden = _project(d_odds, prior_odds * layers["output"])
         slopes = {
-            "output": prior_odds * (d_odds.mT @ self.hidden).sum(axis=0),
+            "output": prior_odds * _outer_sum(d_odds, self.hidden),
             "output_bias": self.prior_odds * d_odds.sum(axis=0).sum(axis=0),
-            "value": (self.context.mT @ d_hidden).sum(axis=0),
+            "value": _outer_sum(self.context, d_hidden),
         }
 
-        d_context = d_hidden @ layers["value"].T.copy()
+        d_context = _project(d_hidden, layers["value"].T)
         d_context *= self.scale
-        d_scores = (d_context * log(2)) @ self.keys_across
+        # Memory that is freed now is still in the cache when the next arrays take it.
+        del d_odds, self.odds, self.hidden, self.scale
+        d_scores = d_context @ self.keys_across
         d_scores -= _totals(d_context * self.context, _ONES[:WIDTH])
         d_scores *= self.attention
         d_queries = d_scores @ self.keys
-        slopes["query_key"] = (self.own.mT @ d_queries).sum(axis=0)
+        slopes["query_key"] = _outer_sum(self.own, d_queries)
         slopes["distance_bias"] = np.bincount(_DISTANCE[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE])
 
-        d_keys = self.attention.mT @ d_context
-        d_keys += np.matmul(d_scores.mT, self.queries, out=self.attention.reshape(d_keys.shape))
-        d_embedded = np.empty((len(d_keys) + 1, STRIDE, WIDTH), d_keys.dtype)
-        d_embedded[0] = 0
-        np.matmul(d_queries, layers["query_key"].T.copy(), out=d_embedded[1:])
-        d_embedded[1:] += d_hidden
-        d_embedded[1:] += d_keys[:, STRIDE:]
-        d_embedded[:-1] += d_keys[:, :STRIDE]
+        self.queries /= _BITS
+        d_embedded = np.zeros((len(d_hidden) + 1, STRIDE, WIDTH), d_hidden.dtype)
+        np.add(d_hidden, _project(d_queries, layers["query_key"].T), out=d_embedded[1:])
+        for d_keys, half in ((d_embedded[:-1], slice(STRIDE)), (d_embedded[1:], slice(STRIDE, None))):
+            d_keys += self.attention[..., half].mT @ d_context
+            d_keys += d_scores[..., half].mT @ self.queries
         slopes["embedding"] = _add_by_row(self.blocks.inputs, d_embedded)
-        return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=d_keys.dtype)
+        return np.concatenate([slopes[name].ravel() for name in _SHAPES], dtype=d_hidden.dtype)

@@ -2,11 +2,12 @@
 
 Words lie between ASCII white space, with A to Z lower-cased, and each text closes with one end token.
 The vocabulary has no bound and stays a table. Its most frequent words, up to a fixed size, are sent to
-the tasks; only the other words of a text are joined, and none of those is frequent enough to be a hot key.
+the tasks, which takes the hot keys out of the join that looks up all the others.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from math import log10
 
 import numpy as np
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, row_sums
 from tallyhouse.llm.tasks import map_batches, slices, text_bytes
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.words import WordIndex, Words
 from tallyhouse.scratch import materialize_and_measure
 
 FREQUENT_WORDS = 250_000
 _LONGEST_FREQUENT_WORD = 64
+_SLICES_PER_MERGE = 16
 # No word is empty, so the empty one can stand for the end of a text.
 _END = b""
 
@@ -31,12 +33,12 @@ PARTIAL_SCORE = "n_tokens bigint, n_frequent bigint, frequent_logs double, rare_
 class FrequentWords:
     """The part of the counts that every task holds: words with the base-10 logarithm of their count plus one."""
 
-    words: pa.Array
+    words: WordIndex
     logs: np.ndarray
 
     def partial_score(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
         """The fields of ``PARTIAL_SCORE`` for each text."""
-        logs = np.append(self.logs, 0)[words.positions_in(self.words)][words.codes]
+        logs = np.append(self.logs, 0)[self.words.find(words)][words.codes]
         rare = np.flatnonzero(logs == 0)
         rare_bounds = np.searchsorted(rare, words.bounds)
         return {
@@ -76,7 +78,7 @@ class WordCounts:
         spectrum = per_count.orderBy(F.desc("count")).limit(limit).toArrow()
         fitting = spectrum["count"].to_numpy()[np.cumsum(spectrum["words"].to_numpy()) <= limit]
         top = short.where(F.col("count") >= int(fitting.min(initial=self.tokens + 1))).toArrow()
-        return FrequentWords(top["word"].combine_chunks(), np.log10(top["count"].to_numpy() + 1))
+        return FrequentWords(WordIndex(top["word"].combine_chunks()), np.log10(top["count"].to_numpy() + 1))
 
     def complete_scores(self, partial: DataFrame, key: str) -> DataFrame:
         """The unique ``key``, n_tokens, n_known and base_score of stored rows with the fields of ``PARTIAL_SCORE``."""
@@ -97,10 +99,19 @@ class WordCounts:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [pa.table({"word": [_END], "count": [len(batch)]})]
-        for docs in slices([batch], "text"):
-            words = Words.of(docs["text"])
-            parts.append(pa.table({"word": words.vocabulary, "count": np.bincount(words.codes)}))
-        totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+    for several in _grouped(map(_count_slice, slices(batches, "text")), _SLICES_PER_MERGE):
+        totals = pa.concat_tables(several).group_by("word", use_threads=False).aggregate([("count", "sum")])
         yield from totals.rename_columns({"count_sum": "count"}).to_batches()
+
+
+def _count_slice(docs: pa.RecordBatch) -> pa.Table:
+    words = Words.of(docs["text"])
+    return pa.table({
+        "word": pa.concat_arrays([words.vocabulary, pa.array([_END])]),
+        "count": np.append(np.bincount(words.codes), len(docs)),
+    })
+
+
+def _grouped(tables: Iterator[pa.Table], size: int) -> Iterator[list[pa.Table]]:
+    while group := list(islice(tables, size)):
+        yield group

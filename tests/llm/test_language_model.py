@@ -52,6 +52,13 @@ def test_gradient_matches_finite_differences():
             assert slope[at] == pytest.approx((below - above) / 2e-5, abs=1e-7)
 
 
+def test_huge_logits_give_finite_results():
+    weights, *texts = random_network([40])
+    weights, blocks = (30 * weights).astype(np.float32), Blocks.of(*texts)
+    assert np.isfinite(attention.log_probabilities(weights, blocks)).all()
+    assert np.isfinite(attention.gradient(weights, blocks)).all()
+
+
 def test_the_next_subword_has_a_proper_distribution():
     model = SubwordModel.untrained(np.arange(200.0) ** 2, np.arange(200) % 3 > 0)
     continuations = [[7, 8, 9, subword] for subword in range(199)] + [[7, 8, 9]]
