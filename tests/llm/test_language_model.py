@@ -52,6 +52,13 @@ def test_gradient_matches_finite_differences():
             assert slope[at] == pytest.approx((below - above) / 2e-5, abs=1e-7)
 
 
+def test_single_precision_agrees_with_double():
+    weights, *texts = random_network([5, 4_200, 16])
+    single, blocks = weights.astype(np.float32), Blocks.of(*texts)
+    for compute in (attention.log_probabilities, attention.gradient):
+        assert compute(single, blocks) == pytest.approx(compute(weights, blocks), abs=1e-3)
+
+
 def test_huge_logits_give_finite_results():
     weights, *texts = random_network([40])
     weights, blocks = (30 * weights).astype(np.float32), Blocks.of(*texts)
