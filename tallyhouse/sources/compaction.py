@@ -2,15 +2,14 @@
 
 import logging
 from dataclasses import dataclass, field
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Lookup
-from tallyhouse.paths import subfolders
+from tallyhouse.concurrency import side_by_side, tasks_to_hold
 from tallyhouse.sources.raw_table import RawTable
-from tallyhouse.sources.warehouse import new_write_id
+from tallyhouse.sources.warehouse import new_write_id, partition_name
 
 logger = logging.getLogger(__name__)
 
@@ -65,23 +64,25 @@ def _plan(raw: RawTable, target_bytes: int) -> list[_Group]:
 
 def _merge(raw: RawTable, groups: list[_Group], target_bytes: int) -> None:
     spark, write_id = raw.table.spark, new_write_id()
-    moves, tasks = [], 0
-    for number, group in enumerate(groups):
-        files = group.files_needed(target_bytes)
-        merged = {"merged": f"{write_id}-{number:06}", "first_task": tasks, "tasks": files}
-        moves += [{"part": part, **merged} for part in group.parts]
-        tasks += files
-
-    parts = [move["part"] for move in moves]
-    # A row's place spreads it evenly over its group's files, however often the row is repeated.
+    # A write per group, because a partitioned write sorts all rows of a file in one task.
+    writes = (partial(_write_group, raw, group, target_bytes) for group in groups)
+    folders = side_by_side(spark, *writes, at_most=spark.sparkContext.defaultParallelism)
+    written = {partition_name(part=f"{write_id}-{number:06}"): folder for number, folder in enumerate(folders)}
+    raw.rewrite([part for group in groups for part in group.parts], written)
+
+
+def _write_group(raw: RawTable, group: _Group, target_bytes: int) -> str:
+    """Write a group's rows to a new folder, in runs sorted by ``updated_date`` so that filters on it skip data.
+
+    Small tasks sort one range of days each. The task that writes a file only strings their runs together.
+    """
+    files = group.files_needed(target_bytes)
+    # A row's place spreads it evenly over its group's runs and files, however often the row is repeated.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = raw.read().where(F.col("part").isin(parts)).withColumn("place", place)
+    rows = raw.read().where(F.col("part").isin(group.parts)).withColumn("place", place).drop("part")
     dealt = (
-        Lookup.of(spark.createDataFrame(pa.Table.from_pylist(moves)), ["part"])
-        .join_to(rows)
-        .repartitionById(tasks, (F.col("first_task") + F.pmod("place", "tasks")).cast("int"))
-        .select(*raw.read().drop("part").columns, F.col("merged").alias("part"))
-        .sortWithinPartitions("part", "updated_date")
+        rows.repartitionByRange(tasks_to_hold(raw.table.spark, rows.count()), "updated_date", "place")
+        .sortWithinPartitions("updated_date")
+        .repartitionById(files, F.pmod("place", F.lit(files)).cast("int"))
     )
-    folder = raw.table.warehouse.write_files(raw.table, dealt, "part")
-    raw.rewrite(parts, {name: f"{folder}/{name}" for name in subfolders(spark, folder)})
+    return raw.table.warehouse.write_files(raw.table, dealt.drop("place"))
