@@ -48,40 +48,25 @@ def check_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> Data
 
     A key ``is_unique`` if no complete value repeats, and ``is_grain`` if none is incomplete either.
     """
-    columns = list(dict.fromkeys(name for key in candidates.values() for name in key))
-    # A row appears once per candidate, with the columns outside that candidate blanked.
-    projections = (
-        F.struct(
-            *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in columns),
-            F.lit(number).alias("candidate"),
-            any_null(key).alias("incomplete"),
-        )
-        for number, key in enumerate(candidates.values())
-    )
-    stacked = rows.select(F.inline(F.array(*projections)))
-    values = collapse_copies(stacked, stacked.columns)
-
-    copies, findings = F.col("copies"), []
-    for number, key_name in enumerate(candidates):
-        own = F.col("candidate") == number
-        complete = own & ~F.col("incomplete")
-        findings.append(
-            F.struct(
-                F.lit(key_name).alias("key_name"),
-                or_zero(F.sum(F.when(own & F.col("incomplete"), copies))).alias("null_key_rows"),
-                F.count_if(complete).alias("distinct_keys"),
-                F.count_if(complete & (copies > 1)).alias("repeated_keys"),
-                or_zero(F.sum(F.when(complete, copies - 1))).alias("surplus_rows"),
-            )
-        )
+    findings = (_check_key(rows, name, key) for name, key in candidates.items())
     return (
-        values.agg(F.array(*findings).alias("findings"))
-        .select(F.inline("findings"))
+        reduce(DataFrame.unionByName, findings)
         .withColumn("is_unique", F.col("repeated_keys") == 0)
         .withColumn("is_grain", F.col("is_unique") & (F.col("null_key_rows") == 0))
     )
 
 
+def _check_key(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+    copies, complete = F.col("copies"), ~any_null(key)
+    return collapse_copies(rows, key).agg(
+        F.lit(name).alias("key_name"),
+        or_zero(F.sum(F.when(~complete, copies))).alias("null_key_rows"),
+        F.count_if(complete).alias("distinct_keys"),
+        F.count_if(complete & (copies > 1)).alias("repeated_keys"),
+        or_zero(F.sum(F.when(complete, copies - 1))).alias("surplus_rows"),
+    )
+
+
 def _profile_alike(rows: DataFrame, names: Sequence[str], numeric: bool) -> DataFrame:
     stacked = rows.select(F.posexplode(F.array(*names)).alias("column_number", "value"))
     value, copies, findings = F.col("value"), F.col("copies"), []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import TASK_ROWS_SETTING
 from tallyhouse.operators.dedup import collapse_copies
+from tallyhouse.quality.profile import check_keys
 from tallyhouse.sources.compaction import compact
 from tallyhouse.sources.raw_table import RawTable
 from tests.support import bag, lines, march, session_settings
@@ -73,3 +74,11 @@ def test_copies_are_counted_in_small_tasks_whether_keys_are_hot_null_or_single(s
     collapsed = collapse_copies(spark.range(13_000, numPartitions=1).select(key.alias("key")), ["key"])
     assert max(held) < 2 * TASK_ROWS
     assert bag(collapsed) == bag([(-1, 5_000), (None, 5_000), *((single, 1) for single in range(3_000))])
+
+
+def test_candidate_keys_are_checked_in_small_tasks(spark, held):
+    pairs = ({"order_id": n // 2, "order_line_id": n % 2} for n in range(2_000))
+    rows = lines(spark, *pairs, *[{"order_id": None}] * 3, {"order_id": 0, "order_line_id": None}).coalesce(1)
+    findings = check_keys(rows, {"order": ["order_id"], "line": ["order_id", "order_line_id"]})
+    assert max(held) < 2 * TASK_ROWS
+    assert bag(findings) == bag([("order", 3, 1000, 1000, 1001, False, False), ("line", 4, 2000, 0, 0, True, False)])
