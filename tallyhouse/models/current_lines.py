@@ -43,7 +43,9 @@ def merge_lines(table: Table, batch: DataFrame) -> MergeReport:
     nearby = table.read().where(is_among(week, rows_per_week)).select(*LINE_KEY, F.col("updated_at").alias("stored_at"))
     compared = incoming.rows.join(incoming.select().join_to(nearby, "left_semi"), list(LINE_KEY), "left")
     stored_at = F.col("stored_at")
-    winners = Lookup.of(compared.where(stored_at.isNull() | (F.col("updated_at") > stored_at)), LINE_KEY)
+    wins = stored_at.isNull() | (F.col("updated_at") > stored_at)
+    # With the week in the key, a week that is written on its own is joined to its own winners only.
+    winners = Lookup.of(compared.where(wins), [*LINE_KEY, "order_week"])
 
     changes = winners.rows.groupBy(week).agg(F.count("*").alias("won"), F.count(stored_at).alias("replaced")).collect()
     if changes:

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import TASK_ROWS_SETTING
+from tallyhouse.models.current_lines import MergeReport, merge_lines
+from tallyhouse.models.relations import CURRENT_LINES
 from tallyhouse.operators.dedup import collapse_copies
 from tallyhouse.quality.profile import check_keys
 from tallyhouse.sources.compaction import compact
 from tallyhouse.sources.raw_table import RawTable
-from tests.support import bag, lines, march, session_settings
+from tallyhouse.sources.warehouse import Relation
+from tests.support import AS_IF_LARGE, bag, frame, lines, march, session_settings
 
 TASK_ROWS = 200
 
@@ -82,3 +85,29 @@ def test_candidate_keys_are_checked_in_small_tasks(spark, held):
     findings = check_keys(rows, {"order": ["order_id"], "line": ["order_id", "order_line_id"]})
     assert max(held) < 2 * TASK_ROWS
     assert bag(findings) == bag([("order", 3, 1000, 1000, 1001, False, False), ("line", 4, 2000, 0, 0, True, False)])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_a_merge_holds_neither_a_whole_batch_nor_a_whole_stored_week_in_a_task(spark, warehouse, held, settings):
+    table = warehouse.table(CURRENT_LINES)
+    stored = [{"order_id": n, "order_ts": march(20 if n < 10 else 1)} for n in range(2_000)]
+    merge_lines(table, lines(spark, *stored))
+    changes = [{**line, "updated_at": march(25), "country": None} for line in (*stored[5:15], {"order_id": -1})]
+    held.clear()
+    with session_settings(spark, settings):
+        report = merge_lines(table, lines(spark, *stored, *changes).coalesce(1))
+    assert max(held) < 2 * TASK_ROWS
+    assert report == MergeReport(inserted=1, replaced=10, ignored=2_000, set_aside=0)
+    assert bag(table.read().drop("order_week")) == bag(lines(spark, *stored[:5], *changes, *stored[15:]))
+
+
+def test_retained_rows_reach_their_partitions_without_being_sorted(spark, warehouse, held):
+    schema, day = "id int, day date, slot int", date(2024, 3, 1)
+    retained = frame(spark, schema, [(n, day if n % 2 else None, 2) for n in range(1_000)]).coalesce(1)
+    table = warehouse.table(Relation("marts", "slots"))
+    written = table.write_partitions(frame(spark, schema, [(-1, day, 2)]), "day", "slot", retained=retained)
+    assert max(held) < 2 * TASK_ROWS
+    assert {name: spark.read.parquet(folder).count() for name, folder in written.items()} == {
+        "day=2024-03-01/slot=2": 501,
+        "day=__HIVE_DEFAULT_PARTITION__/slot=2": 500,
+    }
