compact_raw_table: size the tasks once, not at every step

Symptom: Each of the four stages read the table four extra times just to decide how to split its distinct count, and each rewrite counted rows that planning had already passed over.
Evidence: On 2.9 million lines the job read 100,237,939 rows in 36 scans and 80 stages, at 1,987 CPU seconds a GB.
Fix: collapse_copies accepts Portions that were fitted once, find_hot_keys accepts a known row count, and data_files tells each file's rows; every stage is still measured on the stored table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1465 -> 1272 s, shuffle 12.34 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 6.62 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6524 -> 5968 s, shuffle 78.26 -> 78.26 GB, spill 18.51 -> 18.84 GB, read 61.91 -> 38.45 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1408 -> 1266 s, shuffle 12.35 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 6.56 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -6,30 +6,57 @@ would fill a task's memory, :func:`reduce_in_portions` does it for the hot keys
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import tasks_to_hold
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys
 
 _COPIES_AT_ONCE = 10_000
 
 
-def reduce_in_portions(rows: DataFrame, keys: Sequence[str], per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+@dataclass(frozen=True)
+class Portions:
+    """How a reduction is split: the ``tasks`` that its rows need, and the ``hot`` keys that stay where they lie.
+
+    This only steers the work, never the result, so one fit serves every reduction of much the same rows by these keys.
+    """
+
+    tasks: int
+    hot: HotKeys
+
+    @classmethod
+    def fit(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> "Portions":
+        """Split ``row_count`` rows. They are read, for their hot keys, only if they need more than one task."""
+        tasks = tasks_to_hold(rows.sparkSession, row_count)
+        return cls(tasks, find_hot_keys(rows, keys, row_count=row_count) if tasks > 1 else HotKeys(tuple(keys)))
+
+    @classmethod
+    def fit_copies(cls, rows: DataFrame, keys: Sequence[str]) -> "Portions":
+        """Like :meth:`fit`, after a pass that counts the rows and estimates whether one task can hold all keys."""
+        row_count, key_count = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
+        if tasks_to_hold(rows.sparkSession, key_count) == 1:
+            return cls(1, HotKeys(tuple(keys)))
+        return cls.fit(rows, keys, row_count)
+
+
+def reduce_in_portions(
+    rows: DataFrame, keys: Sequence[str], per_key: Callable[[DataFrame], DataFrame], portions: Portions | None = None
+) -> DataFrame:
     """Apply ``per_key``, an aggregation by ``keys``, in tasks whose number grows with the rows and whose size does not.
 
     Ordinary keys are shuffled first and reduced afterwards; hot keys are reduced where they lie.
-    This reads ``rows`` several times, so pass a stored table rather than the result of a shuffle.
+    Without ``portions`` this reads ``rows`` several times, so pass a stored table rather than the result of a shuffle.
     """
-    spark = rows.sparkSession
-    tasks = tasks_to_hold(spark, rows.count())
-    if tasks == 1:
+    portions = portions or Portions.fit(rows, keys, rows.count())
+    if portions.tasks == 1:
         return per_key(rows)
-    hot = find_hot_keys(rows, keys)
-    is_hot = hot.contains_row()
-    ordinary = per_key(rows.where(~is_hot).repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys))
-    return ordinary.unionByName(per_key(rows.where(is_hot))) if hot else ordinary
+    tasks = max(portions.tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    is_hot = portions.hot.contains_row()
+    ordinary = per_key(rows.where(~is_hot).repartition(tasks, *keys))
+    return ordinary.unionByName(per_key(rows.where(is_hot))) if portions.hot else ordinary
 
 
 def greatest_per_key(
@@ -54,10 +81,12 @@ def greatest_per_key(
     return winners.select(*columns, *totals)
 
 
-def collapse_copies(rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+def collapse_copies(
+    rows: DataFrame, columns: Sequence[str], portions: Portions | None = None, **totals: Column
+) -> DataFrame:
     """One row per distinct combination of ``columns``, with its number of ``copies``.
 
-    The result is exact. A first pass estimates the combinations, only to tell whether a task can hold them all.
+    The result is exact. Unless ``portions`` are given, ``rows`` is first read to fit them.
     """
 
     def collapse(some: DataFrame) -> DataFrame:
@@ -65,10 +94,7 @@ def collapse_copies(rows: DataFrame, columns: Sequence[str], **totals: Column) -
             F.count("*").alias("copies"), *(total.alias(name) for name, total in totals.items())
         )
 
-    combinations = rows.agg(F.approx_count_distinct(F.xxhash64(*columns))).first()[0]
-    if tasks_to_hold(rows.sparkSession, combinations) == 1:
-        return collapse(rows)
-    return reduce_in_portions(rows, columns, collapse)
+    return reduce_in_portions(rows, columns, collapse, portions or Portions.fit_copies(rows, columns))
 
 
 def expand_copies(collapsed: DataFrame, number: str) -> DataFrame:

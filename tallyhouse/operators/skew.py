@@ -53,12 +53,16 @@ class HotKeys:
         return F.when(self.contains_row(), cuts_passed).otherwise(0)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], position: Column | None = None, row_count: int | None = None
+) -> HotKeys:
     """Estimate the hot keys of ``rows`` and, given a numeric ``position``, where to cut them.
 
-    This reads the key columns twice, so pass a stored table rather than the result of a shuffle.
+    This reads the key columns twice, or once if the ``row_count`` is known, so pass a stored table rather than
+    the result of a shuffle.
     """
-    spark, total = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    total = rows.count() if row_count is None else row_count
     slices = min(_SLICES_PER_TASK * usual_task_count(spark), _MAX_SLICES)
     smallest_slice = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
     slice_rows = max(smallest_slice, total // slices)

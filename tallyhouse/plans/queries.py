@@ -15,7 +15,7 @@ from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.ingest.loading import ingest
 from tallyhouse.models.daily_sales import refresh_daily_sales
 from tallyhouse.models.relations import DAILY_SALES
-from tallyhouse.operators.dedup import collapse_copies, expand_copies
+from tallyhouse.operators.dedup import Portions, collapse_copies, expand_copies
 from tallyhouse.plans.build import build_models, check_models, control_totals
 from tallyhouse.plans.drills import stopping_in
 from tallyhouse.plans.sales_run import RunSettings, run_sales
@@ -141,7 +141,7 @@ def compact_raw_table(spark: SparkSession, data_dir: str, target_bytes: int = TA
 
     def measure(stage: str) -> DataFrame:
         copies = F.col("copies")
-        totals = collapse_copies(raw.read(), LOADED_LINE.names, amount=F.sum(amount())).agg(
+        totals = collapse_copies(raw.read(), LOADED_LINE.names, portions, amount=F.sum(amount())).agg(
             F.lit(stage).alias("stage"),
             or_zero(F.sum(copies)).alias("row_count"),
             F.count(copies).alias("distinct_rows"),
@@ -151,6 +151,8 @@ def compact_raw_table(spark: SparkSession, data_dir: str, target_bytes: int = TA
         return materialize(totals)
 
     raw.append_nights(read_input(spark, data_dir, "raw_orders"))
+    # Every stage reads the stored table anew; they only share how that work is split.
+    portions = Portions.fit_copies(raw.read(), LOADED_LINE.names)
     stages = [measure("before")]
     with stopping_in(warehouse, RAW_ORDERS) as doomed:
         compact(RawTable(doomed), target_bytes)

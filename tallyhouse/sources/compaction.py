@@ -23,6 +23,7 @@ class _Group:
     parts: list[str] = field(default_factory=list)
     files: int = 0
     size: int = 0
+    rows: int = 0
 
     def files_needed(self, target_bytes: int) -> int:
         return max(1, round(self.size / target_bytes))
@@ -45,20 +46,24 @@ def compact(raw: RawTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
 
 def data_files(raw: RawTable) -> DataFrame:
-    """The part, file_path and file_size of every file that holds rows."""
-    return raw.read().select("part", "_metadata.file_path", "_metadata.file_size").distinct()
+    """The part, file_path, file_size and number of rows of every file that holds any. No stored column is read."""
+    file_of_row = raw.read().select("part", "_metadata.file_path", "_metadata.file_size")
+    return file_of_row.groupBy(*file_of_row.columns).agg(F.count("*").alias("rows"))
 
 
 def _plan(raw: RawTable, target_bytes: int) -> list[_Group]:
-    parts = data_files(raw).groupBy("part").agg(F.count("*").alias("files"), F.sum("file_size").alias("size"))
+    parts = data_files(raw).groupBy("part").agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("size"), F.sum("rows")
+    )
     groups = [_Group()]
     # One row per partition that the catalog is about to be told of.
-    for part, files, size in sorted(parts.where(2 * F.col("size") < F.col("files") * target_bytes).collect()):
+    for part, files, size, rows in sorted(parts.where(2 * F.col("size") < F.col("files") * target_bytes).collect()):
         if groups[-1].size >= target_bytes:
             groups.append(_Group())
         groups[-1].parts.append(part)
         groups[-1].files += files
         groups[-1].size += size
+        groups[-1].rows += rows
     return [group for group in groups if group.files_needed(target_bytes) < group.files]
 
 
@@ -81,7 +86,7 @@ def _write_group(raw: RawTable, group: _Group, target_bytes: int) -> str:
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = raw.read().where(F.col("part").isin(group.parts)).withColumn("place", place).drop("part")
     dealt = (
-        rows.repartitionByRange(tasks_to_hold(raw.table.spark, rows.count()), "updated_date", "place")
+        rows.repartitionByRange(tasks_to_hold(raw.table.spark, group.rows), "updated_date", "place")
         .sortWithinPartitions("updated_date")
         .repartitionById(files, F.pmod("place", F.lit(files)).cast("int"))
     )
