upsert_order_lines: compare a batch with the stored lines once

Symptom: A merge kept working out what it already knew: it recounted the batch, searched a table of unique lines for hot keys, ran the join for the kept rows just to count them, and read all winners again for every rewritten week.
Evidence: On 2.9 million lines the job read 59,420,042 rows in 76 scans and 135 stages and shuffled 609 MB, at 1,575 CPU seconds a GB; the largest task held 63 MB.
Fix: One comparison stores only the keys of the lines that the table holds already, grouped by week; winners, kept rows and the report follow from those, and the helpers are told the counts and hot keys instead of looking for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1657 -> 1138 s, shuffle 6.98 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 4.84 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6810 -> 4379 s, shuffle 46.30 -> 22.28 GB, spill 0.00 -> 0.00 GB, read 60.68 -> 29.90 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1423 -> 1088 s, shuffle 6.95 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 9.69 -> 4.85 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,18 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import any_null
 from tallyhouse.functions.times import is_among, week_of
 from tallyhouse.models.lines import latest_versions
+from tallyhouse.operators.dedup import Portions
 from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schema import LINE_KEY, VERSION_KEY
 from tallyhouse.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)
 
+# The table and a reduced batch both hold one row per line.
+_NO_HOT_KEYS = HotKeys(LINE_KEY)
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -38,22 +43,43 @@ def merge_lines(table: Table, batch: DataFrame) -> MergeReport:
     rows_per_week = dict(batch.groupBy(F.when(usable, week_of("order_ts"))).count().collect())
     set_aside = rows_per_week.pop(None, 0)
 
-    incoming = Lookup.of(latest_versions(batch.where(usable)).withColumn("order_week", week_of("order_ts")), LINE_KEY)
+    lines, usable_rows = batch.where(usable), sum(rows_per_week.values())
+    latest = latest_versions(lines, Portions.fit(lines, LINE_KEY, usable_rows))
+    incoming = Lookup.of(latest.withColumn("order_week", week_of("order_ts")), LINE_KEY)
     table.create_partitioned(incoming.rows.schema, "order_week")
-    nearby = table.read().where(is_among(week, rows_per_week)).select(*LINE_KEY, F.col("updated_at").alias("stored_at"))
-    compared = incoming.rows.join(incoming.select().join_to(nearby, "left_semi"), list(LINE_KEY), "left")
-    stored_at = F.col("stored_at")
-    wins = stored_at.isNull() | (F.col("updated_at") > stored_at)
-    # With the week in the key, a week that is written on its own is joined to its own winners only.
-    winners = Lookup.of(compared.where(wins), [*LINE_KEY, "order_week"])
-
-    changes = winners.rows.groupBy(week).agg(F.count("*").alias("won"), F.count(stored_at).alias("replaced")).collect()
+    known = _known_lines(incoming, table.read().where(is_among(week, rows_per_week)))
+
+    changes = _changes_per_week(incoming, known)
     if changes:
         changed = table.read().where(is_among(week, [change.order_week for change in changes]))
-        retained = winners.select().join_to(changed, "left_anti")
-        table.replace_partitions(winners.rows.drop("stored_at"), "order_week", retained=retained)
+        winners = known.where(~F.col("is_later")).join_to(incoming.rows, "left_anti", _NO_HOT_KEYS)
+        retained = known.where(F.col("is_later")).join_to(changed, "left_anti", _NO_HOT_KEYS)
+        table.replace_partitions(winners, "order_week", retained=retained, retained_from=changed)
 
     won, replaced = sum(change.won for change in changes), sum(change.replaced for change in changes)
-    report = MergeReport(won - replaced, replaced, sum(rows_per_week.values()) - won, set_aside)
+    report = MergeReport(won - replaced, replaced, usable_rows - won, set_aside)
     logger.info("Merged into %s: %s", table.name, report)
     return report
+
+
+def _known_lines(incoming: Lookup, stored: DataFrame) -> Lookup:
+    """The key and week of each incoming line that is stored already, and whether its new version ``is_later``."""
+    keys = (*LINE_KEY, "order_week")
+    pairs = incoming.select(F.col("updated_at").alias("incoming_at")).join_to(stored, "inner", _NO_HOT_KEYS)
+    known = pairs.select(*keys, (F.col("incoming_at") > F.col("updated_at")).alias("is_later"))
+    if stored.isEmpty():
+        return Lookup(known.limit(0), keys, size_in_bytes=0)
+    # Keyed and stored by week, so that a week that is written on its own skips the files of the others.
+    return Lookup.of(known.hint("rebalance", "order_week"), keys)
+
+
+def _changes_per_week(incoming: Lookup, known: Lookup) -> list[Row]:
+    """For each week that changes, how many lines ``won`` and how many of those ``replaced`` a stored one.
+
+    Every incoming line wins unless it is known and not later.
+    """
+    is_later = F.col("is_later")
+    both = incoming.rows.select("order_week").unionByName(known.rows, allowMissingColumns=True)
+    arrived, lost = F.count_if(is_later.isNull()), F.count_if(~is_later)
+    weeks = both.groupBy("order_week").agg((arrived - lost).alias("won"), F.count_if(is_later).alias("replaced"))
+    return weeks.where(F.col("won") > 0).collect()

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, StructField
 from tallyhouse.functions.lines import is_completed
 from tallyhouse.functions.money import amount, strict_cast
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.dedup import greatest_per_key, reduce_in_portions
+from tallyhouse.operators.dedup import Portions, greatest_per_key, reduce_in_portions
 from tallyhouse.schema import LINE_COLUMNS, LINE_KEY, ORDER_LINE, TEXT_LENGTHS, VERSION_ORDER
 from tallyhouse.sources.warehouse import Table
 
@@ -49,12 +49,14 @@ def dated_sales(lines: DataFrame) -> DataFrame:
     return dated.withColumn("sales_date", day_of("order_ts"))
 
 
-def latest_versions(lines: DataFrame, **totals: Column) -> DataFrame:
+def latest_versions(lines: DataFrame, portions: Portions | None = None, **totals: Column) -> DataFrame:
     """The current version of each line, whatever its status, with ``totals`` over all versions.
 
-    ``lines`` is read several times, so pass a stored table.
+    Without ``portions``, ``lines`` is read several times, so pass a stored table.
     """
-    return reduce_in_portions(lines, LINE_KEY, lambda some: greatest_per_key(some, LINE_KEY, VERSION_ORDER, **totals))
+    return reduce_in_portions(
+        lines, LINE_KEY, lambda some: greatest_per_key(some, LINE_KEY, VERSION_ORDER, **totals), portions
+    )
 
 
 def _staged(column: StructField) -> str:

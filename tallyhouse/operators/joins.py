@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys
 from tallyhouse.scratch import materialize_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
@@ -25,15 +25,16 @@ def on_same_days(rows: DataFrame, others: DataFrame, time: str) -> DataFrame:
 
 
 def join_around_hot_keys(
-    rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: JoinType = "inner"
+    rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: JoinType = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Shuffle-join ordinary keys and join the rows of hot keys where they lie.
 
     Only the hot keys' partners are broadcast. There is one per key, and the number of hot keys
-    has a fixed bound.
+    has a fixed bound. Unless the ``hot`` keys are given, ``rows`` is first read to find them.
     """
     on = list(keys)
-    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(one_per_key, on, how)
     for name in keys:
@@ -63,9 +64,16 @@ class Lookup:
         """The lookup narrowed to its keys and some of its other columns."""
         return replace(self, rows=self.rows.select(*self.keys, *columns))
 
-    def join_to(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
-        """Join ``rows`` to the lookup: by broadcast if it measured small, otherwise by shuffle."""
+    def where(self, condition: Column) -> "Lookup":
+        """The lookup narrowed to some of its rows."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def join_to(self, rows: DataFrame, how: JoinType = "inner", hot: HotKeys | None = None) -> DataFrame:
+        """Join ``rows`` to the lookup: by broadcast if it measured small, otherwise by shuffle.
+
+        Knowing the ``hot`` keys of ``rows``, or that they have none, spares the passes that look for them.
+        """
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         if self.size_in_bytes <= int(limit):
             return rows.join(F.broadcast(self.rows), list(self.keys), how)
-        return join_around_hot_keys(rows, self.rows, self.keys, how)
+        return join_around_hot_keys(rows, self.rows, self.keys, how, hot)

@@ -14,8 +14,9 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from tallyhouse.scratch import new_folder
 
 LAYERS = ("raw", "staging", "intermediate", "snapshots", "marts")
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _sandboxes: list["Warehouse"] = []
 
 
@@ -198,24 +201,29 @@ class Table:
         self._publish_partitions({partition_name(**values): self.warehouse.write_files(self, rows)})
 
     def write_partitions(
-        self, rows: DataFrame, *partition_by: str, retained: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        *partition_by: str,
+        retained: DataFrame | None = None,
+        retained_from: DataFrame | None = None,
     ) -> dict[str, str]:
         """Write ``rows`` without publishing them, and return the location of each partition.
 
         They are first brought together by partition, with a large one spread over several tasks. Rows
         ``retained`` from stored partitions lie together already and are written without a shuffle.
         A partitioned write sorts all that a task reads, so only a few of them are written along with ``rows``;
-        the others stream into their folders, one write per partition.
+        the others stream into their folders, one write per partition. If it takes a join to pick them, pass the
+        stored rows they are ``retained_from``, which are then counted in their place.
         """
         together, apart = rows.hint("rebalance", *partition_by), []
         partition = _partition_of_row(partition_by)
         if retained is not None:
-            apart = _beyond_one_task(retained, partition)
+            apart = _beyond_one_task(retained if retained_from is None else retained_from, partition)
             together = together.unionByName(retained.where(~partition.isin(apart)))
         folder = self.warehouse.write_files(self, together, *partition_by)
 
         def write_retained(name: str) -> None:
-            own = retained.where(partition == name).select(*rows.columns).drop(*partition_by)
+            own = retained.where(_is_in_partition(name, retained.schema)).select(*rows.columns).drop(*partition_by)
             own.write.parquet(f"{folder}/{name}", mode="append")
 
         writes = (partial(write_retained, name) for name in apart)
@@ -227,13 +235,20 @@ class Table:
         self.create_partitioned(rows.schema, *partition_by)
         self._add_partitions(self.name, self.write_partitions(rows, *partition_by))
 
-    def replace_partitions(self, rows: DataFrame, *partition_by: str, retained: DataFrame | None = None) -> None:
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        *partition_by: str,
+        retained: DataFrame | None = None,
+        retained_from: DataFrame | None = None,
+    ) -> None:
         """Replace the partitions in which ``rows`` and the ``retained`` stored rows fall.
 
         All are written first. New partitions then appear, and the others switch in the order of their names.
         """
         self.create_partitioned(rows.schema, *partition_by)
-        self._publish_partitions(self.write_partitions(rows, *partition_by, retained=retained))
+        written = self.write_partitions(rows, *partition_by, retained=retained, retained_from=retained_from)
+        self._publish_partitions(written)
 
     def partitions(self, within: str = "") -> list[str]:
         """The names of the published partitions. The catalog is asked only about those ``within`` a name."""
@@ -366,10 +381,20 @@ def new_write_id() -> str:
 
 def _partition_of_row(partition_by: Sequence[str]) -> Column:
     """The name that a partitioned write gives to a row's folder."""
-    values = (F.coalesce(F.col(column).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) for column in partition_by)
+    values = (F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)) for column in partition_by)
     return F.concat_ws("/", *(F.concat(F.lit(f"{column}="), value) for column, value in zip(partition_by, values)))
 
 
+def _is_in_partition(name: str, schema: StructType) -> Column:
+    """Whether a row belongs to the named partition, as a filter that also skips files that are not partitioned."""
+    values = (level.split("=", 1) for level in name.split("/"))
+    matches = (
+        F.col(column).eqNullSafe(F.lit(None if value == _NULL_PARTITION else value).cast(schema[column].dataType))
+        for column, value in values
+    )
+    return reduce(and_, matches)
+
+
 def _beyond_one_task(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that are left when the smallest have taken up what one task can hold."""
     sizes = dict(rows.groupBy(partition).count().collect())

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import TASK_ROWS_SETTING
+from tallyhouse.models.current_lines import MergeReport, merge_lines
+from tallyhouse.models.relations import CURRENT_LINES
 from tallyhouse.operators.dedup import Portions, collapse_copies
 from tallyhouse.plans.crosscheck import TOTALS_DURING_COMPACTION
 from tallyhouse.plans.queries import compact_raw_table
 from tallyhouse.sources.compaction import data_files
 from tallyhouse.sources.raw_table import RawTable
 from tallyhouse.sources.warehouse import Table
-from tests.support import AS_IF_LARGE, assert_matches_sql, bag, frame, lines, session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, frame, lines, march, session_settings
 
 SEVERAL_TASKS = {**AS_IF_LARGE, TASK_ROWS_SETTING: "200"}
 
@@ -71,3 +73,34 @@ def test_data_files_tell_their_rows_and_an_empty_one_is_left_out(spark, warehous
         raw.append(lines(spark, *[{"order_id": None}] * copies).coalesce(1))
     assert len(raw.read().inputFiles()) == 3
     assert bag(data_files(raw).select("rows")) == bag([(1,), (3,)])
+
+
+def test_a_merge_counts_its_batch_once_and_seeks_no_hot_keys_in_the_table(spark, warehouse, table_reads):
+    table, batch_reads = warehouse.table(CURRENT_LINES), ReadCounter(spark)
+    stored = [{"order_id": n, "order_ts": march(1 + 7 * (n % 2))} for n in range(600)]
+    merge_lines(table, lines(spark, *stored))
+    batch = lines(spark, *stored[:200], *({**line, "updated_at": march(25)} for line in stored[200:500]))
+    with session_settings(spark, SEVERAL_TASKS):
+        report = merge_lines(table, batch_reads.watch(batch))
+    assert report == MergeReport(inserted=0, replaced=300, ignored=200, set_aside=0)
+    assert 0 < batch_reads.rows.value <= 3 * 500
+    assert 0 < table_reads.rows.value < 4 * 600
+
+
+@pytest.mark.parametrize("settings", [{}, SEVERAL_TASKS], ids=["broadcast", "shuffled"])
+def test_a_merge_accounts_for_null_repeated_and_outdated_rows(spark, warehouse, settings):
+    table = warehouse.table(CURRENT_LINES)
+    tied, corrected, alone = {"order_id": 1}, {"order_id": 2}, {"order_id": 3, "order_ts": march(20)}
+    correction = {**corrected, "updated_at": march(2), "status": None, "quantity": None}
+    new = {"order_id": 3, "order_ts": march(12), "currency": None}
+    outdated = [{**tied, "country": "ZZ"}, {**alone, "updated_at": march(1)}]
+    unusable = [{name: None} for name in ("order_id", "order_line_id", "order_ts", "updated_at")]
+    with session_settings(spark, settings):
+        assert merge_lines(table, lines(spark)) == MergeReport(0, 0, 0, 0)
+        assert merge_lines(table, lines(spark, tied, corrected, alone)) == MergeReport(3, 0, 0, 0)
+        unchanged_week = {file for file in table.read().inputFiles() if "2024-03-18" in file}
+        assert merge_lines(table, lines(spark, *unusable)) == MergeReport(0, 0, 0, 4)
+        report = merge_lines(table, lines(spark, *[correction] * 300, new, new, *outdated, *unusable))
+    assert report == MergeReport(inserted=1, replaced=1, ignored=302, set_aside=4)
+    assert bag(table.read().drop("order_week")) == bag(lines(spark, tied, correction, alone, new))
+    assert unchanged_week and unchanged_week <= set(table.read().inputFiles())
